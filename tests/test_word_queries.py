@@ -1,0 +1,28 @@
+import pytest
+
+from newslens.plans import words
+from newslens.plans.oracles import reference_sql
+from tests.compare import assert_same, duck, rows_of_duck, rows_of_spark
+
+QUERIES = {
+    "archive_top_words": words.archive_top_words,
+    "documents_top_words": words.documents_top_words,
+    "top_words_unicode": words.top_words_unicode,
+    "tokenize_archive": words.tokenize_archive,
+    "remove_stopwords_archive": words.remove_stopwords_archive,
+    "normalize_archive_tokens": words.normalize_archive_tokens,
+    "clean_archive_corpus": words.clean_archive_corpus,
+    "stopword_list": words.stopword_list,
+    "archive_word_frequencies": words.archive_word_frequencies,
+    "normalization_loss_words": words.normalization_loss_words,
+    "exact_duplicate_texts_archive": words.exact_duplicate_texts_archive,
+    "top_bigrams_archive": words.top_bigrams_archive,
+    "tfidf_keywords_archive": words.tfidf_keywords_archive,
+}
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_matches_reference_sql(spark, sf001, name):
+    got = rows_of_spark(QUERIES[name](spark, sf001))
+    want = rows_of_duck(duck(sf001), reference_sql(name))
+    assert_same(got, want)
