@@ -1,8 +1,6 @@
-import pytest
+"""Name -> query function, for the tests that compare queries with their reference SQL."""
 
-from newslens.plans import words
-from newslens.plans.oracles import reference_sql
-from tests.compare import assert_same, duck, rows_of_duck, rows_of_spark
+from newslens.plans import feeds, words
 
 QUERIES = {
     "archive_top_words": words.archive_top_words,
@@ -18,11 +16,12 @@ QUERIES = {
     "exact_duplicate_texts_archive": words.exact_duplicate_texts_archive,
     "top_bigrams_archive": words.top_bigrams_archive,
     "tfidf_keywords_archive": words.tfidf_keywords_archive,
+    "forum_full_documents": feeds.forum_full_documents,
+    "all_feed_documents": feeds.all_feed_documents,
+    "dedupe_change_events": feeds.dedupe_change_events,
+    "document_lifecycle": feeds.document_lifecycle,
+    "hot_documents": feeds.hot_documents,
+    "late_events_report": feeds.late_events_report,
+    "validate_change_events": feeds.validate_change_events,
+    "feed_schema_completeness": feeds.feed_schema_completeness,
 }
-
-
-@pytest.mark.parametrize("name", sorted(QUERIES))
-def test_matches_reference_sql(spark, sf001, name):
-    got = rows_of_spark(QUERIES[name](spark, sf001))
-    want = rows_of_duck(duck(sf001), reference_sql(name))
-    assert_same(got, want)
