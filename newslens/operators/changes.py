@@ -32,7 +32,7 @@ def has_document() -> Column:
 
 
 def is_delete() -> Column:
-    return F.col("operation_type") == F.lit("delete")
+    return F.coalesce(F.col("operation_type") == F.lit("delete"), F.lit(False))
 
 
 def with_feed(events: DataFrame, feed: FeedSpec) -> DataFrame:
@@ -79,12 +79,20 @@ def full_documents(events: DataFrame, feed: FeedSpec, keep: Iterable[str] = ())
     return events.where(has_document()).select(*keep, *document_fields(feed))
 
 
-def current_versions(events: DataFrame, feed: FeedSpec, fields: Iterable[str] | None = None) -> DataFrame:
+def current_versions(
+    events: DataFrame,
+    feed: FeedSpec,
+    fields: Iterable[str] | None = None,
+    with_first_time: bool = False,
+) -> DataFrame:
     """Current document per key by the current version rule.
 
     Returns ``document_key, event_id, cluster_time`` and the document fields
-    (declared order unless ``fields`` is given). Deleted documents and keys
-    with only document-less updates have no row.
+    (declared order unless ``fields`` is given), plus ``first_time`` - the
+    smallest ``cluster_time`` of all the key's events - when asked. Deleted
+    documents and keys with only document-less updates have no row.
+    ``max_by`` skips rows whose ordering is null, so events outside the rule
+    never decide but still count for ``first_time``.
     """
     wanted = list(fields) if fields is not None else list(feed.fields)
     version = F.struct(
@@ -93,23 +101,29 @@ def current_versions(events: DataFrame, feed: FeedSpec, fields: Iterable[str] |
         is_delete().alias("deleted"),
         *document_fields(feed, wanted),
     )
-    latest = (
-        events.where(is_delete() | has_document())
-        .groupBy("document_key")
-        .agg(F.max_by(version, F.struct("cluster_time", "event_id")).alias("v"))
-    )
-    return latest.where(~F.col("v.deleted")).select(
+    considered = is_delete() | has_document()
+    source = events if with_first_time else events.where(considered)
+    aggs = [F.max_by(version, F.when(considered, F.struct("cluster_time", "event_id"))).alias("v")]
+    if with_first_time:
+        aggs.append(F.min("cluster_time").alias("first_time"))
+    latest = source.groupBy("document_key").agg(*aggs)
+    return latest.where(F.col("v").isNotNull() & ~F.col("v.deleted")).select(
         "document_key",
         F.col("v.event_id").alias("event_id"),
         F.col("v.cluster_time").alias("cluster_time"),
         *[F.col(f"v.{f}").alias(f) for f in wanted],
+        *(["first_time"] if with_first_time else []),
     )
 
 
-def all_current_documents(events_by_feed: dict[FeedSpec, DataFrame], fields: Iterable[str] = SHARED_FIELDS) -> DataFrame:
+def all_current_documents(
+    events_by_feed: dict[FeedSpec, DataFrame],
+    fields: Iterable[str] = SHARED_FIELDS,
+    with_first_time: bool = False,
+) -> DataFrame:
     """Current documents of several feeds in one shared schema with a ``feed`` column."""
     parts = [
-        current_versions(events, feed, fields).select(F.lit(feed.name).alias("feed"), "*")
+        current_versions(events, feed, fields, with_first_time).select(F.lit(feed.name).alias("feed"), "*")
         for feed, events in events_by_feed.items()
     ]
     out = parts[0]

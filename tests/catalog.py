@@ -1,6 +1,6 @@
 """Name -> query function, for the tests that compare queries with their reference SQL."""
 
-from newslens.plans import feeds, words
+from newslens.plans import feeds, judgments, reports, words
 
 QUERIES = {
     "archive_top_words": words.archive_top_words,
@@ -24,4 +24,26 @@ QUERIES = {
     "late_events_report": feeds.late_events_report,
     "validate_change_events": feeds.validate_change_events,
     "feed_schema_completeness": feeds.feed_schema_completeness,
+    "current_document_sentiment": reports.current_document_sentiment,
+    "daily_sentiment_by_feed": reports.daily_sentiment_by_feed,
+    "category_sentiment_share": reports.category_sentiment_share,
+    "weekly_sentiment_trend_by_category": reports.weekly_sentiment_trend_by_category,
+    "sentiment_flips_on_update": reports.sentiment_flips_on_update,
+    "most_negative_articles": reports.most_negative_articles,
+    "outlet_sentiment_summary": reports.outlet_sentiment_summary,
+    "linked_discussion_sentiment": reports.linked_discussion_sentiment,
+    "top_words_by_sentiment": reports.top_words_by_sentiment,
+    "top_words_per_feed": reports.top_words_per_feed,
+    "top_words_per_category": reports.top_words_per_category,
+    "stopword_share_per_feed": reports.stopword_share_per_feed,
+    "vocabulary_size_per_feed": reports.vocabulary_size_per_feed,
+    "truncation_exposure": reports.truncation_exposure,
+    "trending_words": reports.trending_words,
+    "document_length_quantiles": reports.document_length_quantiles,
+    "ingest_lag_quantiles": reports.ingest_lag_quantiles,
+    "approx_distinct_words": reports.approx_distinct_words,
+    "approx_heavy_hitter_words": reports.approx_heavy_hitter_words,
+    "judgment_consensus": judgments.judgment_consensus,
+    "annotator_reliability": judgments.annotator_reliability,
+    "lexicon_accuracy_vs_judgments": judgments.lexicon_accuracy_vs_judgments,
 }
