@@ -1,6 +1,6 @@
 """Name -> query function, for the tests that compare queries with their reference SQL."""
 
-from newslens.plans import feeds, judgments, reports, words
+from newslens.plans import feeds, judgments, reports, streams, words
 
 QUERIES = {
     "archive_top_words": words.archive_top_words,
@@ -46,4 +46,17 @@ QUERIES = {
     "judgment_consensus": judgments.judgment_consensus,
     "annotator_reliability": judgments.annotator_reliability,
     "lexicon_accuracy_vs_judgments": judgments.lexicon_accuracy_vs_judgments,
+    "german_lexicon_sentiment_stream": streams.german_lexicon_sentiment_stream,
+    "english_news_lexicon_sentiment_stream": streams.english_news_lexicon_sentiment_stream,
+    "forum_lexicon_sentiment_stream": streams.forum_lexicon_sentiment_stream,
+    "exactly_once_forum_scores": streams.exactly_once_forum_scores,
+    "forum_current_posts": streams.forum_current_posts,
+    "german_current_articles": streams.german_current_articles,
+    "english_news_current_articles": streams.english_news_current_articles,
+    "current_sentiment_upsert_forum": streams.current_sentiment_upsert_forum,
+    "hourly_change_counts_stream": streams.hourly_change_counts_stream,
+    "daily_word_counts_stream": streams.daily_word_counts_stream,
+    "running_label_counts_stream": streams.running_label_counts_stream,
+    "first_seen_urls_stream": streams.first_seen_urls_stream,
+    "forum_reactions_within_day": streams.forum_reactions_within_day,
 }
