@@ -54,14 +54,15 @@ def lexicon_class_sums(tokens: Column, lexicon: Lexicon, limit: int) -> Column:
     """Struct ``p, n, u``: per-class weight totals over the first ``limit`` tokens.
 
     Each token adds the weights of the entry whose term equals it exactly;
-    tokens without an entry add nothing. The lexicon is a literal map, so the
-    lookup is a hash probe inside the task.
+    tokens without an entry add nothing. Tokens are first filtered by a
+    literal set membership test (a hash lookup), so the term-to-weights map
+    is only consulted for the few tokens that are lexicon hits.
     """
     zero = F.struct(F.lit(0).cast("long").alias("p"), F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("u"))
-    head = F.slice(tokens, 1, limit)
     if not lexicon.weights:
         return zero
     terms = list(lexicon.weights)
+    hits = F.filter(F.slice(tokens, 1, limit), lambda t: t.isin(terms))
     weights = F.map_from_arrays(
         F.array(*[F.lit(t) for t in terms]),
         F.array(*[F.array(*[F.lit(w) for w in lexicon.weights[t]]) for t in terms]),
@@ -75,7 +76,7 @@ def lexicon_class_sums(tokens: Column, lexicon: Lexicon, limit: int) -> Column:
             (acc["u"] + F.coalesce(w[2], F.lit(0))).alias("u"),
         )
 
-    return F.aggregate(head, zero, add)
+    return F.aggregate(hits, zero, add)
 
 
 def lexicon_sentiment(

@@ -69,6 +69,19 @@ def tokenize(text: Column | str) -> Column:
     return F.regexp_extract_all(F.coalesce(_col(text), F.lit("")), F.lit(TOKEN_PATTERN), 0)
 
 
+def head_tokens(text: Column | str, n: int) -> Column:
+    """The first ``n`` tokens of ``text``, tokenizing only a prefix of it.
+
+    Every white-space-separated piece yields at least one token and pieces
+    tokenize independently, so the first ``n`` tokens lie in the first ``n``
+    pieces. Splitting with a limit stops after ``n + 1`` pieces (one spare for
+    leading white space); the unsplit rest of a long text is never scanned.
+    """
+    pieces = F.split(F.coalesce(_col(text), F.lit("")), r"[ \t\n\x0B\f\r]+", n + 2)
+    prefix = F.array_join(F.slice(pieces, 1, n + 1), " ")
+    return F.slice(tokenize(prefix), 1, n)
+
+
 def is_stopword(token: Column | str, stopwords: Sequence[str]) -> Column:
     """Membership of the token's lower case in the (already lower-cased) stop words."""
     if not stopwords:

@@ -2,8 +2,11 @@
 
 The pipeline works on the project's tokens of the raw, case-sensitive text,
 cut to the model's input limit (tokens after the limit never reach the
-model): ``HashingTF -> IDF -> multinomial LogisticRegression`` with the
-three classes in the fixed order positive, negative, neutral. Scores are
+model), hashed into term counts, with the three classes in the fixed order
+positive, negative, neutral. The default learner is multinomial naive Bayes,
+which trains in a single aggregation pass over the data; ``method="logistic"``
+fits ``IDF -> multinomial LogisticRegression`` instead, which makes one pass
+per optimizer iteration. Scores are
 the class probabilities; the label is the most probable class with ties to
 neutral, then positive, then negative. Text without tokens gets null.
 
@@ -16,14 +19,14 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import IDF, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslens.functions.sentiment import choose_label, sentiment_struct
-from newslens.functions.text import tokenize
+from newslens.functions.text import head_tokens
 from newslens.sources.feeds import FeedSpec
 
 CLASSES = ("positive", "negative", "neutral")
@@ -50,25 +53,37 @@ class TextClassifierModel:
         token_limit: int,
         text: str = "text",
         label: str = "label",
+        method: str = "naive_bayes",
         num_features: int = 1 << 16,
+        smoothing: float = 1.0,
         reg_param: float = 0.01,
-        max_iter: int = 100,
+        max_iter: int = 50,
     ) -> "TextClassifierModel":
         """Fit on rows with ``text`` and a lower-case ``label`` (positive, negative or neutral)."""
         staged = docs.select(
-            F.slice(tokenize(F.col(text)), 1, token_limit).alias(_TOKENS), _label_index(F.col(label))
+            head_tokens(F.col(text), token_limit).alias(_TOKENS), _label_index(F.col(label))
         ).where(F.col(_LABEL).isNotNull() & (F.size(_TOKENS) > 0))
-        pipeline = Pipeline(
-            stages=[
+        outputs = {"rawPredictionCol": _RAW, "probabilityCol": _PROB, "predictionCol": _PRED}
+        if method == "naive_bayes":
+            stages = [
+                HashingTF(inputCol=_TOKENS, outputCol=_FEATURES, numFeatures=num_features),
+                NaiveBayes(featuresCol=_FEATURES, labelCol=_LABEL, modelType="multinomial", smoothing=smoothing, **outputs),
+            ]
+        elif method == "logistic":
+            stages = [
                 HashingTF(inputCol=_TOKENS, outputCol=_TF, numFeatures=num_features),
                 IDF(inputCol=_TF, outputCol=_FEATURES),
                 LogisticRegression(
                     featuresCol=_FEATURES, labelCol=_LABEL, family="multinomial", regParam=reg_param,
-                    maxIter=max_iter, rawPredictionCol=_RAW, probabilityCol=_PROB, predictionCol=_PRED,
+                    maxIter=max_iter, **outputs,
                 ),
             ]
-        )
-        return cls(pipeline.fit(staged), token_limit)
+        else:
+            raise ValueError(f"unknown method {method!r}")
+        model = Pipeline(stages=stages).fit(staged)
+        if model.stages[-1].numClasses != len(CLASSES):
+            raise ValueError("training data must hold documents of all three classes")
+        return cls(model, token_limit)
 
     def save(self, path: str) -> None:
         self.pipeline.write().overwrite().save(posixpath.join(path, "pipeline"))
@@ -86,7 +101,7 @@ class TextClassifierModel:
         """Add the sentiment struct of ``text``; works on batch and streaming frames."""
         names = labels or feed.labels
         cols = df.columns
-        staged = df.withColumn(_TOKENS, F.slice(tokenize(F.col(text)), 1, self.token_limit))
+        staged = df.withColumn(_TOKENS, head_tokens(F.col(text), self.token_limit))
         predicted = self.pipeline.transform(staged)
         prob = vector_to_array(F.col(_PROB))
         with_prob = predicted.select(*cols, _TOKENS, prob.alias("__nl_p"))

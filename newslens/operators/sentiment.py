@@ -25,7 +25,7 @@ from newslens.functions.sentiment import (
     sentiment_struct,
     softmax3,
 )
-from newslens.functions.text import tokenize
+from newslens.functions.text import head_tokens
 from newslens.sources.feeds import LOWER_LABELS, FeedSpec
 from newslens.sources.lexicon import Lexicon, load_lexicon
 
@@ -50,7 +50,7 @@ class LexiconModel:
         lexicon = self.lexicons[feed.lang]
         cols = df.columns
         tmp_tok, tmp_sum = f"__{out}_tokens", f"__{out}_sums"
-        staged = df.withColumn(tmp_tok, tokenize(F.col(text)))
+        staged = df.withColumn(tmp_tok, head_tokens(F.col(text), feed.token_limit))
         staged = staged.withColumn(tmp_sum, lexicon_class_sums(F.col(tmp_tok), lexicon, feed.token_limit))
         p, n, u = (F.col(f"{tmp_sum}.{c}") for c in ("p", "n", "u"))
         sp, sn, su = softmax3(p, n, u)

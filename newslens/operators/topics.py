@@ -28,7 +28,7 @@ def topic_clusters(
     k: int = 8,
     vocab_size: int = 20_000,
     min_df: float = 2.0,
-    max_iter: int = 30,
+    max_iter: int = 20,
     seed: int = 17,
     top_words: int = 10,
     text: str = "text",

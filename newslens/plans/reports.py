@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslens.functions.text import clean_label, is_stopword, tokenize
+from newslens.functions.text import clean_label, is_blank, is_stopword, tokenize
 from newslens.functions.time import seconds_between, utc_day, utc_week_start
 from newslens.operators.changes import (
     all_current_documents,
@@ -128,7 +128,9 @@ def sentiment_flips_on_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def most_negative_articles(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` current news articles per news feed with the highest negative score."""
-    docs = scored_current_documents(spark, data_dir, NEWS_FEEDS).where(F.col("negative").isNotNull())
+    # Scores are null exactly when the text has no tokens; testing the text keeps the
+    # filter cheap (a filter on the score would be pushed below the scoring and repeat it).
+    docs = scored_current_documents(spark, data_dir, NEWS_FEEDS).where(~is_blank(F.col("text")))
     top = ranked(docs, [F.col("negative").desc(), F.col("document_key").asc()], k, ["feed"])
     return top.select("feed", "rank", "document_key", "title", "negative")
 
@@ -163,7 +165,8 @@ def linked_discussion_sentiment(spark: SparkSession, data_dir: str) -> DataFrame
 
 def top_words_by_sentiment(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` commonest cleaned words among current documents of each label."""
-    docs = scored_current_documents(spark, data_dir).where(F.col("result").isNotNull())
+    # Same rows as ``result IS NOT NULL`` without scoring twice (see most_negative_articles).
+    docs = scored_current_documents(spark, data_dir).where(~is_blank(F.col("text")))
     words = explode_clean_words(docs, stopwords(spark, data_dir), keep=["result"])
     return top_words_per_group(word_counts(words, ["result"]), ["result"], k)
 

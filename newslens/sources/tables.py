@@ -29,6 +29,23 @@ def read_changes(spark: SparkSession, data_dir: str, feed: FeedSpec) -> DataFram
     return spark.read.schema(feed.change_schema).parquet(table_path(data_dir, feed.table))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy text work at least one partition per core.
+
+    A scan of a few large row groups yields only as many tasks as row groups,
+    which leaves cores idle while text is tokenized. Such an input is spread
+    round-robin over the default parallelism. Inputs that already have that
+    many partitions (every large input) and streams are returned unchanged,
+    so at scale this adds no shuffle.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_archive(spark: SparkSession, data_dir: str, name: str = "archive_articles") -> DataFrame:
     """Batch scan of a whole collection with the schema its files carry.
 

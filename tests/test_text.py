@@ -90,3 +90,14 @@ def test_tokens_match_plain_rule(spark, batch):
         assert all(re.fullmatch(r"[a-z0-9]+", w) for w in row.n)
         # Concatenating the tokens of the text gives the text without its ASCII white space.
         assert "".join(row.t) == re.sub(r"[ \t\n\x0b\f\r]", "", row.text or "")
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.none(), texts), min_size=1, max_size=200), st.integers(min_value=1, max_value=6))
+def test_head_tokens_equal_the_first_tokens(spark, batch, n):
+    from newslens.functions.text import head_tokens
+
+    df = spark.createDataFrame([(t,) for t in batch], "text string")
+    rows = df.select("text", head_tokens(F.col("text"), n).alias("h")).collect()
+    for row in rows:
+        assert row.h == python_tokens(row.text)[:n]
