@@ -96,3 +96,24 @@ def lexicon_sentiment(
     p, n, u = sums["p"], sums["n"], sums["u"]
     sp, sn, su = softmax3(p, n, u)
     return sentiment_struct(F.size(toks) > 0, choose_label(p, n, u, labels), sp, sn, su)
+
+
+def annotation_sentiment(annotations: Column, score_keys: tuple[str, str, str]) -> Column:
+    """Sentiment struct from annotation-shaped classifier output.
+
+    ``annotations`` is an array of ``struct<result: string, metadata:
+    map<string, string>>``; the first entry holds the label and a map from
+    class name to score. ``score_keys`` name the positive, negative and
+    neutral entries (``positive`` or ``Positive`` depending on the model). An
+    empty array, a missing key or a score that is not a number gives null,
+    never an error.
+    """
+    first = F.get(annotations, 0)
+    meta = first["metadata"]
+    scores = [F.try_element_at(meta, F.lit(k)).try_cast("double") for k in score_keys]
+    return F.struct(
+        first["result"].alias("result"),
+        scores[0].alias("positive"),
+        scores[1].alias("negative"),
+        scores[2].alias("neutral"),
+    )

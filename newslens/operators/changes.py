@@ -20,6 +20,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from newslens.sources.feeds import SHARED_FIELDS, FeedSpec
 
@@ -69,6 +70,29 @@ def document_fields(feed: FeedSpec, fields: Iterable[str] | None = None) -> list
     ]
 
 
+def conform_documents(docs: DataFrame, feed: FeedSpec) -> DataFrame:
+    """Conform a flat table of documents to the feed's declared schema.
+
+    Declared fields come out in declared order as strings: strings pass
+    unchanged, nested values (an array of comments, say) become their JSON
+    text, other scalars are cast; a missing declared field is null and
+    undeclared fields are dropped.
+    """
+    types = {f.name: f.dataType for f in docs.schema.fields}
+    cols = []
+    for name in feed.fields:
+        dtype = types.get(name)
+        if dtype is None:
+            cols.append(F.lit(None).cast("string").alias(name))
+        elif isinstance(dtype, T.StringType):
+            cols.append(F.col(name))
+        elif isinstance(dtype, (T.ArrayType, T.MapType, T.StructType)):
+            cols.append(F.to_json(F.col(name)).alias(name))
+        else:
+            cols.append(F.col(name).cast("string").alias(name))
+    return docs.select(*cols)
+
+
 def full_documents(events: DataFrame, feed: FeedSpec, keep: Iterable[str] = ()) -> DataFrame:
     """The documents of a change feed: one row per event carrying a full document.
 

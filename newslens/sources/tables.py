@@ -24,6 +24,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_collection(spark: SparkSession, path: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
+    """Batch scan of a whole collection in any format Spark reads, inferring its schema.
+
+    JSON and connector sources infer (sample) the schema; Parquet carries it.
+    Only the columns a query uses are read.
+    """
+    reader = spark.read.format(fmt)
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    return reader.load(path)
+
+
 def read_changes(spark: SparkSession, data_dir: str, feed: FeedSpec) -> DataFrame:
     """Read a feed's change table in batch, under the declared change schema."""
     return spark.read.schema(feed.change_schema).parquet(table_path(data_dir, feed.table))
