@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslens.operators.judgments import consensus, with_clean_label
+from newslens.operators.judgments import consensus, split_judgments, with_clean_label
 from newslens.plans.common import changes_by_feed, union_all
 from newslens.plans.reports import scored_current_documents
 from newslens.sources.tables import read_table
@@ -35,6 +35,12 @@ def judgment_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged_consensus(spark, data_dir)
 
 
+def judgment_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judgments set aside before consensus, with the reason: invalid label or unknown document."""
+    _, quarantine = split_judgments(read_table(spark, data_dir, "sentiment_judgments"), known_documents(spark, data_dir))
+    return quarantine.select("judgment_id", "feed", "document_key", "annotator", "label", "judged_at", "reason")
+
+
 def annotator_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per annotator: valid judgments, those on a document with a consensus, and agreements."""
     judgments = read_table(spark, data_dir, "sentiment_judgments")

@@ -59,4 +59,5 @@ QUERIES = {
     "running_label_counts_stream": streams.running_label_counts_stream,
     "first_seen_urls_stream": streams.first_seen_urls_stream,
     "forum_reactions_within_day": streams.forum_reactions_within_day,
+    "judgment_quarantine": judgments.judgment_quarantine,
 }

@@ -201,3 +201,11 @@ def test_train_sentiment_classifier_reports_held_out_accuracy(spark, sf001):
     for r in rows:
         assert r.train_documents > 0 and r.test_documents > 0
         assert 0.0 <= r.accuracy <= 1.0
+
+
+def test_topic_sentiment_counts_every_current_document(spark, sf0001):
+    from newslens.plans import topics
+
+    got = topics.topic_sentiment(spark, sf0001).groupBy("feed").agg(F.sum("documents").alias("n")).collect()
+    want = reports.current_documents(spark, sf0001).groupBy("feed").count().collect()
+    assert {r.feed: r.n for r in got} == {r.feed: r["count"] for r in want}
