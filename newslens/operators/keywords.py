@@ -26,36 +26,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newslens.functions.text import clean_words
-from newslens.operators.words import bigrams
 
 DAMPING = 0.85
 
 
-def textrank(pairs: Sequence[tuple[str, str]], damping: float = DAMPING, max_iter: int = 100, tol: float = 1e-8) -> list[tuple[str, float]]:
-    """Weighted PageRank of the words of one document's neighbour pairs, best first.
+def textrank(
+    pairs: Sequence[tuple[str, str]] | None = None,
+    damping: float = DAMPING,
+    max_iter: int = 100,
+    tol: float = 1e-8,
+    words: Sequence[str] | None = None,
+    k: int | None = None,
+) -> list[tuple[str, float]]:
+    """Weighted PageRank of a document's words, best first (the first ``k`` when given).
 
-    Works on edge arrays, so one round costs O(edges).
+    Pass neighbour ``pairs``, or the document's cleaned ``words`` whose
+    neighbours form the pairs. Works on integer edge arrays, so one round
+    costs O(edges).
     """
-    if len(pairs) == 0:
-        return []
-    a = np.asarray([p[0] for p in pairs], dtype=object)
-    b = np.asarray([p[1] for p in pairs], dtype=object)
-    keep = a != b
-    a, b = a[keep], b[keep]
+    if words is not None:
+        w = np.asarray(words, dtype=object)
+        a, b = w[:-1], w[1:]
+    else:
+        a = np.asarray([p[0] for p in pairs or []], dtype=object)
+        b = np.asarray([p[1] for p in pairs or []], dtype=object)
     if len(a) == 0:
         return []
-    words, codes = np.unique(np.concatenate([a, b]), return_inverse=True)
-    n = len(words)
+    codes, vocab = pd.factorize(np.concatenate([a, b]))
     src, dst = codes[: len(a)], codes[len(a):]
+    keep = src != dst
+    src, dst = src[keep], dst[keep]
+    if len(src) == 0:
+        return []
+    n = len(vocab)
     lo, hi = np.minimum(src, dst), np.maximum(src, dst)
-    edge, weight = np.unique(lo * n + hi, return_counts=True)
+    edge, weight = np.unique(lo.astype(np.int64) * n + hi, return_counts=True)
     u, v = edge // n, edge % n
     # Both directions of every undirected edge.
     frm = np.concatenate([u, v])
     to = np.concatenate([v, u])
-    w = np.concatenate([weight, weight]).astype(float)
-    out_weight = np.bincount(frm, weights=w, minlength=n)
-    share = w / out_weight[frm]
+    wt = np.concatenate([weight, weight]).astype(float)
+    out_weight = np.bincount(frm, weights=wt, minlength=n)
+    share = wt / out_weight[frm]
     score = np.ones(n)
     for _ in range(max_iter):
         new = (1.0 - damping) + damping * np.bincount(to, weights=share * score[frm], minlength=n)
@@ -63,8 +75,15 @@ def textrank(pairs: Sequence[tuple[str, str]], damping: float = DAMPING, max_ite
         score = new
         if done:
             break
-    order = sorted(range(n), key=lambda i: (-round(float(score[i]), 12), words[i]))
-    return [(str(words[i]), float(score[i])) for i in order]
+    nodes = np.flatnonzero(np.bincount(frm, minlength=n) > 0)
+    rounded = np.round(score[nodes], 12)
+    if k is not None and len(nodes) > k:
+        cut = np.partition(rounded, len(rounded) - k)[len(rounded) - k]
+        nodes, rounded = nodes[rounded >= cut], rounded[rounded >= cut]
+    order = sorted(range(len(nodes)), key=lambda i: (-rounded[i], vocab[nodes[i]]))
+    if k is not None:
+        order = order[:k]
+    return [(str(vocab[nodes[i]]), float(score[nodes[i]])) for i in order]
 
 
 def _rank_batches(keys: Sequence[str], k: int):
@@ -72,8 +91,7 @@ def _rank_batches(keys: Sequence[str], k: int):
         for pdf in batches:
             rows = []
             for rec in pdf.itertuples(index=False):
-                pairs = [(p["first"], p["second"]) for p in rec.pairs] if rec.pairs is not None else []
-                for rank, (word, score) in enumerate(textrank(pairs)[:k], start=1):
+                for rank, (word, score) in enumerate(textrank(words=rec.words, k=k), start=1):
                     rows.append((*[getattr(rec, c) for c in keys], rank, word, score))
             yield pd.DataFrame(rows, columns=[*keys, "rank", "word", "score"])
 
@@ -82,7 +100,7 @@ def _rank_batches(keys: Sequence[str], k: int):
 
 def textrank_keywords(docs: DataFrame, stopwords: Sequence[str], keys: Sequence[str], k: int = 10, text: str = "text") -> DataFrame:
     """Top ``k`` TextRank keywords of every document: ``keys..., rank, word, score``."""
-    pairs = docs.select(*keys, bigrams(clean_words(F.col(text), stopwords)).alias("pairs")).where(F.size("pairs") > 0)
+    words = docs.select(*keys, clean_words(F.col(text), stopwords).alias("words")).where(F.size("words") > 1)
     key_fields = ", ".join(f"{c} {docs.schema[c].dataType.simpleString()}" for c in keys)
     schema = f"{key_fields}, rank int, word string, score double"
-    return pairs.mapInPandas(_rank_batches(list(keys), k), schema)
+    return words.mapInPandas(_rank_batches(list(keys), k), schema)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newslens.functions.text import clean_words
+from newslens.session import work_root
 
 
 def topic_clusters(
@@ -26,7 +27,7 @@ def topic_clusters(
     stopwords: Sequence[str],
     keys: Sequence[str],
     k: int = 8,
-    vocab_size: int = 20_000,
+    vocab_size: int = 10_000,
     min_df: float = 2.0,
     max_iter: int = 20,
     seed: int = 17,
@@ -37,7 +38,10 @@ def topic_clusters(
 
     Documents without cleaned words in the vocabulary get a null topic.
     """
-    words = docs.select(*keys, clean_words(F.col(text), stopwords).alias("__words"))
+    # The vocabulary fit and every optimizer pass read the corpus: write the cleaned word
+    # arrays once to the checkpoint folder instead of re-deriving the documents each time.
+    work_root(docs.sparkSession)
+    words = docs.select(*keys, clean_words(F.col(text), stopwords).alias("__words")).checkpoint()
     vectorizer = CountVectorizer(inputCol="__words", outputCol="__counts", vocabSize=vocab_size, minDF=min_df)
     vocab_model = vectorizer.fit(words)
     counted = vocab_model.transform(words)
