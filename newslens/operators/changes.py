@@ -36,11 +36,6 @@ def is_delete() -> Column:
     return F.coalesce(F.col("operation_type") == F.lit("delete"), F.lit(False))
 
 
-def with_feed(events: DataFrame, feed: FeedSpec) -> DataFrame:
-    """Prefix a feed name column."""
-    return events.select(F.lit(feed.name).alias("feed"), *events.columns)
-
-
 def dedupe_events(events: DataFrame, keys: Iterable[str] = ("event_id",)) -> DataFrame:
     """One row per event: redelivered copies are identical, so any copy stands for all."""
     return events.dropDuplicates(list(keys))
@@ -156,11 +151,6 @@ def all_current_documents(
     return out
 
 
-def first_seen(events: DataFrame) -> DataFrame:
-    """Smallest ``cluster_time`` of each document's events."""
-    return events.groupBy("document_key").agg(F.min("cluster_time").alias("first_time"))
-
-
 def document_lifecycle(events: DataFrame) -> DataFrame:
     """Per document: events, versions, first and last time, and whether it ends deleted.
 

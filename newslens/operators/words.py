@@ -16,7 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newslens.sources.tables import spread
 from newslens.functions.text import (
     ASCII_CLEANUP_PATTERN,
     clean_words,
@@ -28,7 +27,6 @@ from newslens.functions.text import (
 
 def explode_tokens(df: DataFrame, text: str = "text", keep: Sequence[str] = (), position: bool = False) -> DataFrame:
     """One row per token occurrence (``token``; ``pos`` 0-based when asked)."""
-    df = spread(df)
     if position:
         return df.select(*keep, F.posexplode(tokenize(F.col(text))).alias("pos", "token"))
     return df.select(*keep, F.explode(tokenize(F.col(text))).alias("token"))

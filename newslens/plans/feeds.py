@@ -102,7 +102,7 @@ def late_events_report(spark: SparkSession, data_dir: str, late_after_seconds: f
 
 
 def validate_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct events that break the feed contract, with the first rule each breaks."""
+    """Distinct events that break the feed rules, with the first rule each breaks."""
     parts = []
     for feed, events in changes_by_feed(spark, data_dir).items():
         _, quarantine = split_valid(dedupe_events(events), feed, text_required=feed in NEWS_FEEDS)

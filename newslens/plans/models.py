@@ -23,7 +23,7 @@ from newslens.plans.common import changes_by_feed, union_all, write_table
 from newslens.plans.judgments import confusion
 from newslens.plans.streams import scored_stream
 from newslens.session import new_work_dir
-from newslens.sources.feeds import ENGLISH, FEEDS, FORUM, GERMAN, FeedSpec
+from newslens.sources.feeds import ENGLISH, FORUM, GERMAN, FeedSpec
 from newslens.sources.tables import read_archive, read_table
 
 # Which feeds train (and are scored by) each language's model.
@@ -149,15 +149,3 @@ def model_accuracy_vs_judgments(spark: SparkSession, data_dir: str) -> DataFrame
     truth = consensus(read_table(spark, data_dir, "sentiment_judgments"))
     predicted = model_scored_current_documents(spark, data_dir).select("feed", "document_key", "result")
     return confusion(truth, predicted)
-
-
-__all__ = [
-    "FEEDS",
-    "archive_sentiment_backfill",
-    "english_news_sentiment_stream",
-    "forum_sentiment_stream",
-    "german_sentiment_stream",
-    "model_accuracy_vs_judgments",
-    "model_daily_sentiment",
-    "train_sentiment_classifier",
-]

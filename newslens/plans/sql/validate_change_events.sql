@@ -1,4 +1,4 @@
--- Distinct events breaking the feed contract, named by the first rule broken.
+-- Distinct events breaking the feed rules, named by the first rule broken.
 SELECT * FROM (
   SELECT DISTINCT 'german' AS feed, event_id, document_key, CASE
     WHEN operation_type IS NULL OR operation_type NOT IN ('insert', 'update', 'replace', 'delete') THEN 'bad_operation'

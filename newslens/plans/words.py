@@ -32,8 +32,9 @@ from newslens.operators.words import (
     word_counts,
 )
 from newslens.plans.common import stopwords, write_work_table
+from newslens.session import work_root
 from newslens.sources.stopwords import stopword_list as stopword_list_of
-from newslens.sources.tables import read_archive, read_table
+from newslens.sources.tables import read_archive, read_table, spread
 
 
 def most_common_words(texts: DataFrame, stop: list[str], k: int = 20, text: str = "text", cleanup_pattern: str | None = None) -> DataFrame:
@@ -50,7 +51,7 @@ def archive_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word-count job on the multilingual ``documents`` table."""
-    return most_common_words(read_table(spark, data_dir, "documents"), stopwords(spark, data_dir))
+    return most_common_words(spread(read_table(spark, data_dir, "documents")), stopwords(spark, data_dir))
 
 
 def top_words_unicode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +151,10 @@ def top_bigrams_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_keywords_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest TF-IDF words of every archive article with words."""
     words = explode_clean_words(read_archive(spark, data_dir), stopwords(spark, data_dir), keep=["doc_oid"])
-    tf = words.groupBy("doc_oid", "word").agg(F.count(F.lit(1)).alias("tf"))
+    # Term frequencies are written once to the checkpoint folder: the document count
+    # and the scores both read them instead of cleaning the text twice.
+    work_root(spark)
+    tf = words.groupBy("doc_oid", "word").agg(F.count(F.lit(1)).alias("tf")).checkpoint()
     df = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     n_docs = tf.select("doc_oid").distinct().count()
     scored = tf.join(df, "word").select(

@@ -48,7 +48,8 @@ def spread(df: DataFrame) -> DataFrame:
     which leaves cores idle while text is tokenized. Such an input is spread
     round-robin over the default parallelism. Inputs that already have that
     many partitions (every large input) and streams are returned unchanged,
-    so at scale this adds no shuffle.
+    so at scale this adds no shuffle. Apply it to a scan only: counting the
+    partitions of a plan with a shuffle would run that shuffle.
     """
     if df.isStreaming:
         return df
@@ -62,9 +63,10 @@ def read_archive(spark: SparkSession, data_dir: str, name: str = "archive_articl
     """Batch scan of a whole collection with the schema its files carry.
 
     Parquet stores the schema, so nothing is sampled; only the columns a
-    query uses are read (column pruning reaches the scan).
+    query uses are read (column pruning reaches the scan). The scan is spread
+    over the cores when it has fewer splits than cores.
     """
-    return read_table(spark, data_dir, name)
+    return spread(read_table(spark, data_dir, name))
 
 
 def read_change_stream(

@@ -1,24 +1,26 @@
 """A keyed table maintained by merging micro-batches into it.
 
-Each merge writes a complete new snapshot of the table to its own folder and
-then appends one row ``(version, snapshot)`` to a small commit log. Readers
-take the snapshot of the highest committed version, so a crash between the
-two steps leaves the previous version in place. Merges are idempotent per
-micro-batch id: a version already in the log is skipped, and a half-written
-snapshot is overwritten on replay with the same result, because it is
-computed from the same previous version and the same batch.
+Layout: a *base* snapshot plus the *deltas* written since, one folder per
+merged micro-batch, and a small commit log whose last row lists the live
+folders. A merge appends only the batch's changes (O(batch)); every
+``compact_every`` merges the base and the deltas are folded into a new base,
+so the cost of rewriting the table is spread over many batches. Readers fold
+the base and the deltas with the same rule as the compaction.
 
 Rows carry an ordering: for each key the row with the greatest (or least)
-ordering value wins, whether it comes from the table or the batch, so a late
-older event never overwrites a newer one. Deletes are kept as tombstones
+ordering value wins, whichever folder it comes from, so a late older event
+never overwrites a newer one. Deletes are kept as tombstones
 (``_deleted = true``) so that a late older insert cannot resurrect a deleted
-key; readers drop them. Without an ordering the incoming row replaces the
-stored one (counts emitted in update mode).
+key; readers drop them. Without an ordering the row of the latest merge
+replaces the stored one (counts emitted in update mode).
 
-The merge is one union and one grouped ``max_by`` (hash-partitioned by key,
-with partial aggregation), so a key updated very often is reduced map-side.
-Every merge rewrites the table; where a transactional table format with
-``MERGE`` is available it can stand in for this class.
+Merges are idempotent per micro-batch id: a version already in the log is
+skipped, and a half-written folder is overwritten on replay with the same
+content, because it is computed from the same committed state and the same
+batch. Folding is one union and one grouped ``max_by`` (hash-partitioned by
+key, with partial aggregation), so a key updated very often is reduced
+map-side. Where a transactional table format with ``MERGE`` is available it
+can stand in for this class.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DELETED = "_deleted"
-_SOURCE = "_from_batch"
+_VERSION = "_merge_version"
 
 
 class UpsertTable:
@@ -41,6 +43,7 @@ class UpsertTable:
         keys: Sequence[str],
         order: Sequence[str] = (),
         keep: str = "max",
+        compact_every: int = 8,
     ):
         if keep not in ("max", "min"):
             raise ValueError("keep must be 'max' or 'min'")
@@ -49,9 +52,10 @@ class UpsertTable:
         self.keys = list(keys)
         self.order = list(order)
         self.keep = keep
+        self.compact_every = max(1, compact_every)
         self.log = posixpath.join(self.path, "_commits")
 
-    def _versions(self) -> DataFrame | None:
+    def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.log)
         except Exception as exc:  # the log does not exist before the first commit
@@ -59,49 +63,56 @@ class UpsertTable:
                 return None
             raise
 
-    def _latest(self, before: int | None = None) -> tuple[int, str] | None:
-        log = self._versions()
+    def _latest(self, before: int | None = None):
+        """The last commit row (version, folders), optionally the last one before ``before``."""
+        log = self._log()
         if log is None:
             return None
         if before is not None:
             log = log.where(F.col("version") < before)
-        row = log.orderBy(F.col("version").desc()).select("version", "snapshot").first()
-        return (row.version, row.snapshot) if row else None
+        return log.orderBy(F.col("version").desc()).select("version", "folders").first()
 
     def committed(self, version: int) -> bool:
-        log = self._versions()
+        log = self._log()
         return log is not None and log.where(F.col("version") == version).limit(1).count() > 0
 
+    def _fold(self, frames: list[DataFrame]) -> DataFrame:
+        """One row per key: the winner by the ordering, later merges winning ties."""
+        combined = frames[0]
+        for frame in frames[1:]:
+            combined = combined.unionByName(frame)
+        payload = [c for c in combined.columns if c not in self.keys and c != _VERSION]
+        rank = F.struct(*[F.col(c) for c in self.order], F.col(_VERSION))
+        pick = F.min_by if (self.keep == "min" and self.order) else F.max_by
+        folded = combined.groupBy(*self.keys).agg(pick(F.struct(*payload, _VERSION), rank).alias("row"))
+        return folded.select(*self.keys, *[F.col(f"row.{c}").alias(c) for c in (*payload, _VERSION)])
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        return self._fold([self.spark.read.parquet(f) for f in folders])
+
     def snapshot(self, include_deleted: bool = False) -> DataFrame | None:
-        """The latest committed snapshot (tombstones dropped unless asked), or None when empty."""
+        """The table as of the last commit (tombstones dropped unless asked), or None when empty."""
         latest = self._latest()
         if latest is None:
             return None
-        table = self.spark.read.parquet(latest[1])
+        table = self._read(list(latest.folders)).drop(_VERSION)
         if not include_deleted and DELETED in table.columns:
             table = table.where(~F.col(DELETED))
         return table
 
     def merge(self, updates: DataFrame, version: int) -> None:
-        """Merge ``updates`` (at most one row per key) as ``version``; a committed version is skipped."""
+        """Merge ``updates`` as ``version``; a version already committed is skipped."""
         if self.committed(version):
             return
         previous = self._latest(before=version)
-        incoming = updates.withColumn(_SOURCE, F.lit(1))
-        if previous is not None:
-            stored = self.spark.read.parquet(previous[1]).withColumn(_SOURCE, F.lit(0))
-            combined = stored.unionByName(incoming.select(*stored.columns))
-        else:
-            combined = incoming
-        payload = [c for c in combined.columns if c not in self.keys]
-        if self.order:
-            rank = F.struct(*[F.col(c) for c in self.order], F.col(_SOURCE))
-        else:
-            rank = F.struct(F.col(_SOURCE))
-        pick = F.max_by if (self.keep == "max" or not self.order) else F.min_by
-        merged = combined.groupBy(*self.keys).agg(pick(F.struct(*payload), rank).alias("row"))
-        out = merged.select(*self.keys, *[F.col(f"row.{c}").alias(c) for c in payload]).drop(_SOURCE)
-        snapshot = posixpath.join(self.path, f"snapshot-{version:020d}")
-        out.write.mode("overwrite").parquet(snapshot)
-        commit = self.spark.createDataFrame([(int(version), snapshot)], "version long, snapshot string")
+        folders = list(previous.folders) if previous is not None else []
+        delta = self._fold([updates.withColumn(_VERSION, F.lit(int(version)).cast("long"))])
+        delta_path = posixpath.join(self.path, f"delta-{version:020d}")
+        delta.write.mode("overwrite").parquet(delta_path)
+        folders.append(delta_path)
+        if len(folders) > self.compact_every:
+            base_path = posixpath.join(self.path, f"base-{version:020d}")
+            self._read(folders).write.mode("overwrite").parquet(base_path)
+            folders = [base_path]
+        commit = self.spark.createDataFrame([(int(version), folders)], "version long, folders array<string>")
         commit.coalesce(1).write.mode("append").parquet(self.log)

@@ -170,4 +170,21 @@ def test_daily_word_counts_across_batches(spark, sf001, work):
     start_upserted_aggregate(single, one, os.path.join(work, "ckpt1"), NOW).awaitTermination()
     assert_same(rows_of_spark(table.snapshot()), rows_of_spark(one.snapshot()))
     # One version per data batch, plus possibly a no-data batch that advances the watermark.
-    assert len(glob.glob(os.path.join(work, "t", "snapshot-*"))) >= 3
+    assert len(glob.glob(os.path.join(work, "t", "delta-*"))) >= 3
+
+
+def test_upsert_table_compacts_and_keeps_the_same_content(spark, work):
+    schema = f"k string, ts long, id long, {DELETED} boolean, v string"
+    table = UpsertTable(spark, os.path.join(work, "t"), keys=["k"], order=["ts", "id"], compact_every=2)
+    batches = [
+        [("a", 1, 1, False, "a1"), ("b", 1, 2, False, "b1")],
+        [("a", 3, 3, False, "a3")],
+        [("b", 2, 4, True, None), ("c", 1, 5, False, "c1")],
+        [("a", 2, 6, False, "late a2"), ("b", 1, 7, False, "late b")],
+        [("d", 9, 8, False, "d9")],
+    ]
+    for version, rows in enumerate(batches):
+        table.merge(spark.createDataFrame(rows, schema), version)
+    rows = {r.k: r.v for r in table.snapshot().collect()}
+    assert rows == {"a": "a3", "c": "c1", "d": "d9"}
+    assert glob.glob(os.path.join(work, "t", "base-*"))
