@@ -82,7 +82,11 @@ class TextClassifierModel:
             raise ValueError(f"unknown method {method!r}")
         model = Pipeline(stages=stages).fit(staged)
         if model.stages[-1].numClasses != len(CLASSES):
-            raise ValueError("training data must hold documents of all three classes")
+            if method == "logistic":
+                raise ValueError("could not fit a three-class model on this data")
+            # Naive Bayes only knows the classes it saw; logistic regression takes the
+            # declared three classes from the label metadata, so a missing one is handled.
+            return cls.fit(docs, token_limit, text, label, "logistic", num_features, smoothing, reg_param, max_iter)
         return cls(model, token_limit)
 
     def save(self, path: str) -> None:

@@ -209,3 +209,13 @@ def test_topic_sentiment_counts_every_current_document(spark, sf0001):
     got = topics.topic_sentiment(spark, sf0001).groupBy("feed").agg(F.sum("documents").alias("n")).collect()
     want = reports.current_documents(spark, sf0001).groupBy("feed").count().collect()
     assert {r.feed: r.n for r in got} == {r.feed: r["count"] for r in want}
+
+
+def test_classifier_handles_a_class_missing_from_training(spark):
+    # Made-up texts for the test: no neutral examples at all.
+    rows = [(f"sunny bright day {i}", "positive") for i in range(20)] + [(f"storm grim night {i}", "negative") for i in range(20)]
+    model = TextClassifierModel.fit(spark.createDataFrame(rows, "text string, label string"), token_limit=128)
+    got = model.score(spark.createDataFrame([("sunny bright",), ("storm grim",)], "text string"), ENGLISH, labels=("positive", "negative", "neutral"))
+    results = [r.sentiment.result for r in got.collect()]
+    assert results == ["positive", "negative"]
+    assert all(abs(r.sentiment.positive + r.sentiment.negative + r.sentiment.neutral - 1) < 1e-6 for r in got.collect())
