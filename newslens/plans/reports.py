@@ -98,32 +98,29 @@ def weekly_sentiment_trend_by_category(spark: SparkSession, data_dir: str) -> Da
 
 
 def sentiment_flips_on_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents whose label differs between their first and latest version."""
+    """Documents whose label differs between their first and latest version.
+
+    Every version is scored where it is read (the model reads only a prefix of
+    the text), so the shuffles carry a label per event instead of texts.
+    """
     model = lexicon_model(spark, data_dir)
     parts = []
     for feed, events in changes_by_feed(spark, data_dir).items():
-        versions = dedupe_events(
-            events.where(has_document()).select("event_id", "cluster_time", "document_key", "full_document.text")
+        versions = events.where(has_document()).select("event_id", "cluster_time", "document_key", "full_document.text")
+        labelled = model.score(versions, feed).select(
+            "event_id", "cluster_time", "document_key", F.lower(F.col("sentiment.result")).alias("result")
         )
         order = F.struct("cluster_time", "event_id")
-        ends = versions.groupBy("document_key").agg(
+        ends = dedupe_events(labelled).groupBy("document_key").agg(
             F.count(F.lit(1)).alias("versions"),
-            F.min_by("text", order).alias("first_text"),
-            F.max_by("text", order).alias("last_text"),
-        ).where(F.col("versions") >= 2)
-        first = model.score(ends, feed, text="first_text", out="first")
-        both = model.score(first, feed, text="last_text", out="last")
-        parts.append(
-            both.select(
-                F.lit(feed.name).alias("feed"),
-                "document_key",
-                "versions",
-                F.lower(F.col("first.result")).alias("first_result"),
-                F.lower(F.col("last.result")).alias("last_result"),
-            )
+            F.min_by("result", order).alias("first_result"),
+            F.max_by("result", order).alias("last_result"),
         )
+        parts.append(ends.select(F.lit(feed.name).alias("feed"), "*"))
     flips = union_all(parts)
-    return flips.where(~F.col("first_result").eqNullSafe(F.col("last_result")))
+    return flips.where((F.col("versions") >= 2) & ~F.col("first_result").eqNullSafe(F.col("last_result"))).select(
+        "feed", "document_key", "versions", "first_result", "last_result"
+    )
 
 
 def most_negative_articles(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -126,10 +126,28 @@ def normalization_loss_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return top.select("token", normalize_token(F.col("token")).alias("normalized"), "count")
 
 
+# Candidate groups broadcast to the scan side up to this many rows; beyond it, a shuffle semi-join.
+MAX_BROADCAST_CANDIDATES = 2_000_000
+
+
 def exact_duplicate_texts_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Texts stored under two or more ids, with all their ids."""
+    """Texts stored under two or more ids, with all their ids.
+
+    A first pass groups only a 64-bit hash and the length of every text, a
+    narrow shuffle, to find candidate groups held by two or more rows. Only
+    rows in a candidate group are then grouped by their exact text, so the
+    texts of the (usually many) unique articles are never shuffled. The
+    candidate list is broadcast when its counted size is small, and joined
+    by a shuffle otherwise.
+    """
     archive = read_archive(spark, data_dir).select("doc_oid", "text").where(~is_blank(F.col("text")))
-    groups = archive.groupBy("text").agg(
+    keyed = archive.withColumn("h", F.xxhash64("text")).withColumn("n", F.length("text"))
+    work_root(spark)
+    candidates = keyed.groupBy("h", "n").count().where(F.col("count") >= 2).select("h", "n").checkpoint()
+    size = candidates.count()
+    side = F.broadcast(candidates) if size <= MAX_BROADCAST_CANDIDATES else candidates
+    repeated = keyed.join(side, ["h", "n"], "left_semi")
+    groups = repeated.groupBy("text").agg(
         F.min("doc_oid").alias("first_oid"),
         F.count(F.lit(1)).alias("copies"),
         F.sort_array(F.collect_list("doc_oid")).alias("doc_oids"),
