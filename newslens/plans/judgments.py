@@ -32,6 +32,7 @@ def judged_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def judgment_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One consensus label per judged document: label counts, consensus (strict majority, null on a tie), agreement, and whether the feed knows the document."""
     return judged_consensus(spark, data_dir)
 
 

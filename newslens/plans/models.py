@@ -105,14 +105,17 @@ def train_sentiment_classifier(spark: SparkSession, data_dir: str, test_fraction
 
 
 def german_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The German sentiment stream scored with the German model (512 tokens, lower-case labels); returns the results table."""
     return scored_stream(spark, data_dir, GERMAN, sentiment_models(spark, data_dir), "german_sentiment_stream")
 
 
 def english_news_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The English news sentiment stream scored with the English model (128 tokens, capitalised labels); returns the results table."""
     return scored_stream(spark, data_dir, ENGLISH, sentiment_models(spark, data_dir), "english_news_sentiment_stream")
 
 
 def forum_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forum sentiment stream scored with the English model; returns the results table."""
     return scored_stream(spark, data_dir, FORUM, sentiment_models(spark, data_dir), "forum_sentiment_stream")
 
 

@@ -67,14 +67,17 @@ def scored_stream(spark: SparkSession, data_dir: str, feed: FeedSpec, model: Sen
 
 
 def german_lexicon_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The German sentiment stream scored with the lexicon model (512 tokens, lower-case labels); returns the results table."""
     return scored_stream(spark, data_dir, GERMAN, lexicon_model(spark, data_dir), "german_lexicon_sentiment_stream")
 
 
 def english_news_lexicon_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The English news sentiment stream scored with the lexicon model (128 tokens, capitalised labels); returns the results table."""
     return scored_stream(spark, data_dir, ENGLISH, lexicon_model(spark, data_dir), "english_news_lexicon_sentiment_stream")
 
 
 def forum_lexicon_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forum sentiment stream scored with the English lexicon model; comments pass through; returns the results table."""
     return scored_stream(spark, data_dir, FORUM, lexicon_model(spark, data_dir), "forum_lexicon_sentiment_stream")
 
 
@@ -103,14 +106,17 @@ def current_state(spark: SparkSession, data_dir: str, feed: FeedSpec, name: str)
 
 
 def forum_current_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current-state table of forum posts kept from the change stream: upserts, deletes, late events never overwrite newer ones."""
     return current_state(spark, data_dir, FORUM, "forum_current_posts")
 
 
 def german_current_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current-state table of German articles kept from the change stream."""
     return current_state(spark, data_dir, GERMAN, "german_current_articles")
 
 
 def english_news_current_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current-state table of English news articles kept from the change stream."""
     return current_state(spark, data_dir, ENGLISH, "english_news_current_articles")
 
 
