@@ -219,3 +219,27 @@ def test_classifier_handles_a_class_missing_from_training(spark):
     results = [r.sentiment.result for r in got.collect()]
     assert results == ["positive", "negative"]
     assert all(abs(r.sentiment.positive + r.sentiment.negative + r.sentiment.neutral - 1) < 1e-6 for r in got.collect())
+
+
+@pytest.mark.parametrize("parts", [1, 7])
+def test_results_do_not_depend_on_partitioning(spark, sf001, parts):
+    from newslens.operators.sentiment import LexiconModel
+    from newslens.operators.words import top_words
+    from newslens.sources.tables import read_table
+
+    archive = read_table(spark, sf001, "archive_articles")
+    stop = stopwords(spark, sf001)
+    base = [tuple(r) for r in top_words(explode_clean_words_counts(archive, stop)).collect()]
+    moved = [tuple(r) for r in top_words(explode_clean_words_counts(archive.repartition(parts), stop)).collect()]
+    assert base == moved
+    model = LexiconModel.from_entries(read_table(spark, sf001, "sentiment_lexicon"))
+    docs = archive.select("doc_oid", "text")
+    one = {r.doc_oid: tuple(r.sentiment) for r in model.score(docs, GERMAN).collect()}
+    many = {r.doc_oid: tuple(r.sentiment) for r in model.score(docs.repartition(parts), GERMAN).collect()}
+    assert one == many and len(one) == archive.count()
+
+
+def explode_clean_words_counts(df, stop):
+    from newslens.operators.words import word_counts
+
+    return word_counts(explode_clean_words(df, stop))

@@ -103,3 +103,18 @@ def test_sentiment_job_with_lexicon(spark, sf001):
     want = spark.read.parquet(os.path.join(sf001, "german_news_changes.parquet")).where("full_document IS NOT NULL")
     assert got.count() == want.count()
     assert got.columns[-4:] == ["result", "positive", "negative", "neutral"]
+
+
+def test_current_state_job_end_to_end(spark, sf001):
+    from newslens.streaming.jobs import current_state_table
+
+    work = tempfile.mkdtemp(prefix="newslens-job-")
+    table_path, ckpt = os.path.join(work, "table"), os.path.join(work, "ckpt")
+    run_job([
+        "current-state", "--feed", "forum", "--source", sf001, "--file-name", "forum_post_changes.parquet",
+        "--checkpoint", ckpt, "--table", table_path, "--available-now",
+    ])
+    from newslens.sources.tables import read_changes
+
+    want = current_versions(read_changes(spark, sf001, FORUM), FORUM).count()
+    assert current_state_table(spark, table_path).snapshot().count() == want
