@@ -22,7 +22,7 @@ from newslens.plans.models import save_trained_models
 from newslens.plans.words import most_common_words
 from newslens.session import build_session
 from newslens.sources.feeds import feed_by_name
-from newslens.sources.stopwords import load_stopwords, read_stopword_file
+from newslens.sources.stopwords import default_stopwords, load_stopwords, read_stopword_file
 from newslens.sources.tables import read_change_stream, read_collection
 from newslens.streaming.jobs import current_state_table, sentiment_rows, start_current_state
 from newslens.streaming.sinks import append_stream
@@ -62,8 +62,8 @@ def run_current_state(args) -> None:
 def run_word_count(args) -> None:
     spark = build_session(app_name="newslens-word-count")
     docs = read_collection(spark, args.source, fmt=args.format)
-    lines = read_stopword_file(spark, args.stopwords) if args.stopwords else spark.createDataFrame([], "line_no long, line string")
-    top = most_common_words(docs.select(F.col(args.text_column).alias("text")), load_stopwords(lines), k=args.k)
+    stop = load_stopwords(read_stopword_file(spark, args.stopwords)) if args.stopwords else default_stopwords()
+    top = most_common_words(docs.select(F.col(args.text_column).alias("text")), stop, k=args.k)
     top.write.mode("overwrite").format(args.output_format).save(args.output)
 
 
@@ -105,7 +105,7 @@ def parser() -> argparse.ArgumentParser:
     w.add_argument("--source", required=True)
     w.add_argument("--format", default="parquet")
     w.add_argument("--text-column", default="text")
-    w.add_argument("--stopwords", help="text file, one stop word per line")
+    w.add_argument("--stopwords", help="text file, one stop word per line (default: Spark's English and German lists)")
     w.add_argument("--k", type=int, default=20)
     w.add_argument("--output", required=True)
     w.add_argument("--output-format", default="parquet")

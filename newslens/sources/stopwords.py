@@ -48,3 +48,16 @@ def load_stopwords(lines: DataFrame, max_words: int = MAX_STOPWORDS) -> list[str
     if len(words) > max_words:
         raise ValueError(f"stop-word list has more than {max_words} distinct words")
     return sorted(row.word for row in words)
+
+
+def default_stopwords(languages: tuple[str, ...] = ("english", "german")) -> list[str]:
+    """Spark's bundled stop-word lists for ``languages``, lower-cased and distinct.
+
+    The default when no stop-word file is given.
+    """
+    from pyspark.ml.feature import StopWordsRemover
+
+    words: set[str] = set()
+    for language in languages:
+        words.update(w.lower() for w in StopWordsRemover.loadDefaultStopWords(language))
+    return sorted(words)
