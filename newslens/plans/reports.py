@@ -326,3 +326,60 @@ def approx_heavy_hitter_words(spark: SparkSession, data_dir: str, support: float
     return counts.where(F.col("count") >= F.lit(support * total)).select(
         "word", "count", F.lit(total).cast("long").alias("total")
     )
+
+
+def syndicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts held by two or more current documents of the feeds, such as wire copy across outlets.
+
+    One row per such text: the first holder by ``(feed, document_key)``, the number of documents,
+    the feeds and the number of distinct cleaned outlet names holding it, and its length. Rows are
+    first narrowed to candidate (hash, length) groups with two or more documents, so the texts of
+    unique documents are not shuffled a second time.
+    """
+    docs = current_documents(spark, data_dir).where(~is_blank(F.col("text"))).select(
+        "feed", "document_key", "text", clean_label("source").alias("outlet"),
+        F.xxhash64("text").alias("h"), F.length("text").alias("n"),
+    )
+    candidates = docs.groupBy("h", "n").count().where(F.col("count") >= 2).select("h", "n")
+    repeated = docs.join(candidates, ["h", "n"], "left_semi")
+    groups = repeated.groupBy("text").agg(
+        F.min(F.struct("feed", "document_key")).alias("first"),
+        F.count(F.lit(1)).alias("documents"),
+        F.sort_array(F.collect_set("feed")).alias("feeds"),
+        F.countDistinct("outlet").alias("outlets"),
+    )
+    return groups.where(F.col("documents") >= 2).select(
+        F.col("first.feed").alias("first_feed"),
+        F.col("first.document_key").alias("first_key"),
+        "documents",
+        "feeds",
+        "outlets",
+        F.length("text").cast("long").alias("chars"),
+    )
+
+
+def distinctive_words_per_category(spark: SparkSession, data_dir: str, k: int = 10, min_count: int = 5) -> DataFrame:
+    """The ``k`` words most over-represented in each feed's cleaned category against the whole feed.
+
+    ``lift`` is ln((count in category / words in category) / (count in feed / words in feed)) over
+    current documents cleaned as in the word counts; words used fewer than ``min_count`` times in the
+    category are left out. Ranked by lift, then count descending, then word.
+    """
+    docs = current_documents(spark, data_dir).withColumn("category", clean_label("category"))
+    per_cat = word_counts(explode_clean_words(docs, stopwords(spark, data_dir), keep=["feed", "category"]), ["feed", "category"])
+    per_word = per_cat.groupBy("feed", "word").agg(F.sum("count").alias("feed_count"))
+    cat_totals = per_cat.groupBy("feed", "category").agg(F.sum("count").alias("category_words"))
+    feed_totals = per_cat.groupBy("feed").agg(F.sum("count").alias("feed_words"))
+    scored = (
+        per_cat.where(F.col("count") >= min_count)
+        .join(per_word, ["feed", "word"])
+        .join(cat_totals, ["feed", "category"])
+        # one row per feed: three rows at any size
+        .join(F.broadcast(feed_totals), "feed")
+        .withColumn(
+            "lift",
+            F.log((F.col("count") / F.col("category_words")) / (F.col("feed_count") / F.col("feed_words"))),
+        )
+    )
+    order = [F.col("lift").desc(), F.col("count").desc(), F.col("word").asc()]
+    return ranked(scored, order, k, ["feed", "category"]).select("feed", "category", "rank", "word", "count", "lift")

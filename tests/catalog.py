@@ -60,4 +60,6 @@ QUERIES = {
     "first_seen_urls_stream": streams.first_seen_urls_stream,
     "forum_reactions_within_day": streams.forum_reactions_within_day,
     "judgment_quarantine": judgments.judgment_quarantine,
+    "syndicated_texts": reports.syndicated_texts,
+    "distinctive_words_per_category": reports.distinctive_words_per_category,
 }
