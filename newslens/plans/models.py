@@ -89,6 +89,11 @@ def train_sentiment_classifier(spark: SparkSession, data_dir: str, test_fraction
         docs = judged_documents(spark, data_dir, feeds)
         train, test = docs.randomSplit([1.0 - test_fraction, test_fraction], seed=seed)
         train = train.cache()
+        train_size = train.count()
+        if train_size == 0:
+            rows.append((lang, ",".join(f.name for f in feeds), 0, test.count(), None, None, None))
+            train.unpersist()
+            continue
         model = TextClassifierModel.fit(train, MODEL_LIMITS[lang])
         path = posixpath.join(folder, f"sentiment-{lang}")
         model.save(path)
@@ -98,7 +103,7 @@ def train_sentiment_classifier(spark: SparkSession, data_dir: str, test_fraction
         ).first()
         top = train.groupBy("label").count().orderBy(F.col("count").desc(), "label").first()
         majority = predicted.agg(F.avg((F.col("label") == F.lit(top.label if top else None)).cast("double"))).first()[0]
-        rows.append((lang, ",".join(f.name for f in feeds), train.count(), stats.n, stats.acc, majority, path))
+        rows.append((lang, ",".join(f.name for f in feeds), train_size, stats.n, stats.acc, majority, path))
         train.unpersist()
     schema = "model string, feeds string, train_documents bigint, test_documents bigint, accuracy double, majority_accuracy double, model_path string"
     return spark.createDataFrame(rows, schema)

@@ -1,6 +1,7 @@
 """Queries without exact SQL: approximate results within their bounds, model laws, brute-force checks."""
 
 import math
+import os
 from collections import Counter
 
 import pytest
@@ -17,6 +18,11 @@ from newslens.plans.common import changes_by_feed, stopwords
 from newslens.sources.feeds import ENGLISH, FORUM, GERMAN
 
 
+@pytest.fixture(params=["sf0.01", "odd"])
+def scale_dir(request):
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
 def within_rank(values, returned, q, tol=0.01):
     """``returned`` is a value whose ascending rank is within tol*n of ceil(q*n)."""
     ordered = sorted(values)
@@ -26,12 +32,12 @@ def within_rank(values, returned, q, tol=0.01):
     return any(abs(r - target) <= tol * n for r in ranks)
 
 
-def test_document_length_quantiles(spark, sf001):
+def test_document_length_quantiles(spark, scale_dir):
     lengths = {}
-    docs = reports.current_documents(spark, sf001).select("feed", F.size(tokenize(F.col("text"))).alias("n"))
+    docs = reports.current_documents(spark, scale_dir).select("feed", F.size(tokenize(F.col("text"))).alias("n"))
     for row in docs.collect():
         lengths.setdefault(row.feed, []).append(row.n)
-    out = {r.feed: r for r in reports.document_length_quantiles(spark, sf001).collect()}
+    out = {r.feed: r for r in reports.document_length_quantiles(spark, scale_dir).collect()}
     assert set(out) == set(lengths)
     for feed, values in lengths.items():
         r = out[feed]
@@ -40,41 +46,41 @@ def test_document_length_quantiles(spark, sf001):
             assert within_rank(values, v, q)
 
 
-def test_ingest_lag_quantiles(spark, sf001):
+def test_ingest_lag_quantiles(spark, scale_dir):
     lags = {}
-    for feed, events in changes_by_feed(spark, sf001).items():
+    for feed, events in changes_by_feed(spark, scale_dir).items():
         rows = dedupe_events(events.select("event_id", "cluster_time", "received_at")).select(
             ((F.unix_micros("received_at") - F.unix_micros("cluster_time")) / 1e6).alias("lag")
         ).collect()
         lags[feed.name] = [r.lag for r in rows]
-    for r in reports.ingest_lag_quantiles(spark, sf001).collect():
+    for r in reports.ingest_lag_quantiles(spark, scale_dir).collect():
         values = lags[r.feed]
         assert r.events == len(values)
         for q, v in ((0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):
             assert within_rank(values, v, q)
 
 
-def test_approx_distinct_words_within_five_percent(spark, sf001):
-    stop = stopwords(spark, sf001)
+def test_approx_distinct_words_within_five_percent(spark, scale_dir):
+    stop = stopwords(spark, scale_dir)
     exact = {}
-    for feed, events in changes_by_feed(spark, sf001).items():
+    for feed, events in changes_by_feed(spark, scale_dir).items():
         docs = dedupe_events(events.where(has_document()).select("event_id", "cluster_time", "full_document.text"))
         words = explode_clean_words(docs.select(F.to_date("cluster_time").alias("day"), "text"), stop, keep=["day"])
         for r in words.groupBy("day").agg(F.countDistinct("word").alias("d")).collect():
             exact[(feed.name, r.day)] = r.d
-    got = reports.approx_distinct_words(spark, sf001).collect()
+    got = reports.approx_distinct_words(spark, scale_dir).collect()
     assert got
     for r in got:
         want = exact.get((r.feed, r.day), 0)
         assert abs(r.distinct_words - want) <= 0.05 * want
 
 
-def test_heavy_hitters_meet_their_bounds(spark, sf001):
-    events = changes_by_feed(spark, sf001, (FORUM,))[FORUM]
+def test_heavy_hitters_meet_their_bounds(spark, scale_dir):
+    events = changes_by_feed(spark, scale_dir, (FORUM,))[FORUM]
     docs = dedupe_events(events.where(has_document()).select("event_id", "full_document.text"))
-    counts = Counter(r.word for r in explode_clean_words(docs, stopwords(spark, sf001)).collect())
+    counts = Counter(r.word for r in explode_clean_words(docs, stopwords(spark, scale_dir)).collect())
     n = sum(counts.values())
-    got = {r.word: r for r in reports.approx_heavy_hitter_words(spark, sf001).collect()}
+    got = {r.word: r for r in reports.approx_heavy_hitter_words(spark, scale_dir).collect()}
     assert all(r.total == n for r in got.values())
     for word, c in counts.items():
         if c >= 0.005 * n:
