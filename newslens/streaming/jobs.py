@@ -214,22 +214,34 @@ def reactions_within(
     posts: DataFrame,
     within: str = "24 hours",
     lateness: str = DEFAULT_LATENESS,
+    salts: int = 8,
 ) -> DataFrame:
     """Stream-stream join: posts linking an article's url within ``within`` of its publication.
 
     ``articles``: ``article_feed, article_key, url, article_time, event_id``;
     ``posts``: ``post_key, post_url, post_time, event_id``. Both sides are
     deduplicated by event and watermarked, so join state is dropped once no
-    event can still match.
+    event can still match. Streams get no adaptive skew handling, so the join
+    key is salted: each post takes one of ``salts`` buckets from its event id
+    (stable across replays) and each article is repeated in every bucket. A
+    url linked by very many posts is then spread over ``salts`` tasks, and
+    every matching pair still meets exactly once.
     """
     a = (
         articles.withWatermark("article_time", lateness)
         .dropDuplicatesWithinWatermark(["article_feed", "event_id"])
         .drop("event_id")
+        .withColumn("article_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    )
+    p = (
+        posts.withWatermark("post_time", lateness)
+        .dropDuplicatesWithinWatermark(["event_id"])
+        .withColumn("post_salt", F.pmod(F.xxhash64("event_id"), F.lit(salts)).cast("int"))
+        .drop("event_id")
     )
-    p = posts.withWatermark("post_time", lateness).dropDuplicatesWithinWatermark(["event_id"]).drop("event_id")
     cond = (
         (F.col("post_url") == F.col("url"))
+        & (F.col("post_salt") == F.col("article_salt"))
         & (F.col("post_time") >= F.col("article_time"))
         & (F.col("post_time") <= F.col("article_time") + F.expr(f"INTERVAL {within}"))
     )

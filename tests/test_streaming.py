@@ -188,3 +188,41 @@ def test_upsert_table_compacts_and_keeps_the_same_content(spark, work):
     rows = {r.k: r.v for r in table.snapshot().collect()}
     assert rows == {"a": "a3", "c": "c1", "d": "d9"}
     assert glob.glob(os.path.join(work, "t", "base-*"))
+
+
+def test_reactions_join_across_batches(spark, sf001, work):
+    from newslens.sources.feeds import ENGLISH
+    from newslens.streaming.jobs import reactions_within
+
+    for feed in (GERMAN, ENGLISH, FORUM):
+        split_in_arrival_order(sf001, feed.table, 3, os.path.join(work, feed.name))
+
+    def stream(feed):
+        return feed_stream(spark, os.path.join(work, feed.name), feed, options=ONE_FILE)
+
+    def article_side(events, name):
+        inserted = (F.col("operation_type") == "insert") & has_document() & F.col("full_document.url").isNotNull()
+        return events.where(inserted).select(
+            F.lit(name).alias("article_feed"), F.col("document_key").alias("article_key"),
+            F.col("full_document.url").alias("url"), F.col("cluster_time").alias("article_time"), "event_id",
+        )
+
+    def post_side(events):
+        inserted = (F.col("operation_type") == "insert") & has_document() & F.col("full_document.url").isNotNull()
+        return events.where(inserted).select(
+            F.col("document_key").alias("post_key"), F.col("full_document.url").alias("post_url"),
+            F.col("cluster_time").alias("post_time"), "event_id",
+        )
+
+    pairs = reactions_within(
+        article_side(stream(GERMAN), "german").unionByName(article_side(stream(ENGLISH), "english")),
+        post_side(stream(FORUM)),
+    )
+    sink, ckpt = os.path.join(work, "sink"), os.path.join(work, "ckpt")
+    pairs.writeStream.format("parquet").option("checkpointLocation", ckpt).trigger(availableNow=True).start(sink).awaitTermination()
+    got = spark.read.schema(pairs.schema).parquet(sink)
+    from newslens.plans.streams import forum_reactions_within_day
+
+    want = forum_reactions_within_day(spark, sf001)
+    assert got.count() > 0
+    assert_same(rows_of_spark(got), rows_of_spark(want))
