@@ -34,10 +34,12 @@ TOKEN_PATTERN = (
     r"""|[.,;:!?*()"'-]+"""
 )
 
-# Characters deleted by the default normalisation: everything but ASCII letters and digits.
-ASCII_CLEANUP_PATTERN = "[^A-Za-z0-9]+"
-# Characters deleted by the Unicode normalisation: everything but letters and decimal digits.
-UNICODE_CLEANUP_PATTERN = r"[^\p{L}\p{Nd}]+"
+# Characters kept by the default normalisation (ASCII letters and digits) and by the
+# Unicode variant (letters and decimal digits); every other character is deleted.
+ASCII_KEEP = "A-Za-z0-9"
+UNICODE_KEEP = r"\p{L}\p{Nd}"
+ASCII_CLEANUP_PATTERN = f"[^{ASCII_KEEP}]+"
+UNICODE_CLEANUP_PATTERN = f"[^{UNICODE_KEEP}]+"
 
 BLANK_PATTERN = r"^[ \t\n\x0B\f\r]*$"
 TRIM_PATTERN = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$"
@@ -107,10 +109,26 @@ def normalize_tokens(tokens: Column | str, cleanup_pattern: str = ASCII_CLEANUP_
     return F.filter(normalized, lambda w: w != "")
 
 
+def tokens_with_words(tokens: Column | str, keep: str = ASCII_KEEP) -> Column:
+    """Array of ``struct(token, word)``: every token next to its normalised form ('' if nothing is left).
+
+    Tokens never contain ASCII white space, so the tokens of a document are
+    joined with spaces, cleaned with one regex pass and one lower-casing over
+    the whole document, and split again at the spaces; this gives the same
+    words as normalising each token on its own, with one regex call per
+    document instead of one per token.
+    """
+    toks = _col(tokens)
+    words = F.split(F.lower(F.regexp_replace(F.array_join(toks, " "), f"[^{keep} ]+", "")), " ", -1)
+    return F.arrays_zip(toks.alias("token"), words.alias("word"))
+
+
 def clean_words(
     text: Column | str,
     stopwords: Sequence[str],
-    cleanup_pattern: str = ASCII_CLEANUP_PATTERN,
+    keep: str = ASCII_KEEP,
 ) -> Column:
     """Tokenize, drop stop words, normalise: the cleaned word array of a text."""
-    return normalize_tokens(remove_stopwords(tokenize(text), stopwords), cleanup_pattern)
+    pairs = tokens_with_words(tokenize(text), keep)
+    kept = F.filter(pairs, lambda p: p["token"].isNotNull() & ~is_stopword(p["token"], stopwords) & (p["word"] != ""))
+    return F.transform(kept, lambda p: p["word"])

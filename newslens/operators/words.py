@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newslens.functions.text import (
-    ASCII_CLEANUP_PATTERN,
+    ASCII_KEEP,
     clean_words,
     is_stopword,
-    normalize_token,
     tokenize,
+    tokens_with_words,
 )
 
 
@@ -37,13 +37,17 @@ def explode_clean_words(
     stopwords: Sequence[str],
     text: str = "text",
     keep: Sequence[str] = (),
-    cleanup_pattern: str = ASCII_CLEANUP_PATTERN,
+    keep_chars: str = ASCII_KEEP,
 ) -> DataFrame:
-    """One row per cleaned word occurrence, in a single narrow stage."""
-    tokens = explode_tokens(df, text, keep)
+    """One row per cleaned word occurrence, in a single narrow stage.
+
+    Each document is normalised with one regex pass (see ``tokens_with_words``);
+    the stop-word test runs on the raw token of each exploded pair.
+    """
+    pairs = df.select(*keep, F.explode(tokens_with_words(tokenize(F.col(text)), keep_chars)).alias("p"))
     return (
-        tokens.where(~is_stopword(F.col("token"), stopwords))
-        .select(*keep, normalize_token(F.col("token"), cleanup_pattern).alias("word"))
+        pairs.where(F.col("p.token").isNotNull() & ~is_stopword(F.col("p.token"), stopwords))
+        .select(*keep, F.col("p.word").alias("word"))
         .where(F.col("word") != "")
     )
 
@@ -53,10 +57,10 @@ def with_clean_words(
     stopwords: Sequence[str],
     text: str = "text",
     out: str = "features",
-    cleanup_pattern: str = ASCII_CLEANUP_PATTERN,
+    keep_chars: str = ASCII_KEEP,
 ) -> DataFrame:
     """Add the ordered cleaned word array of each row (no shuffle, one row per input row)."""
-    return df.withColumn(out, clean_words(F.col(text), stopwords, cleanup_pattern))
+    return df.withColumn(out, clean_words(F.col(text), stopwords, keep_chars))
 
 
 def word_counts(words: DataFrame, keys: Sequence[str] = (), word: str = "word") -> DataFrame:

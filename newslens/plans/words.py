@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslens.functions.text import (
-    UNICODE_CLEANUP_PATTERN,
+    ASCII_KEEP,
+    UNICODE_KEEP,
     clean_words,
     is_blank,
     is_stopword,
@@ -37,10 +38,9 @@ from newslens.sources.stopwords import stopword_list as stopword_list_of
 from newslens.sources.tables import read_archive, read_table, spread
 
 
-def most_common_words(texts: DataFrame, stop: list[str], k: int = 20, text: str = "text", cleanup_pattern: str | None = None) -> DataFrame:
+def most_common_words(texts: DataFrame, stop: list[str], k: int = 20, text: str = "text", keep_chars: str = ASCII_KEEP) -> DataFrame:
     """The ``k`` most frequent cleaned words of a text column, ties by word."""
-    kwargs = {"cleanup_pattern": cleanup_pattern} if cleanup_pattern else {}
-    words = explode_clean_words(texts.select(text), stop, text=text, **kwargs)
+    words = explode_clean_words(texts.select(text), stop, text=text, keep_chars=keep_chars)
     return top_words(word_counts(words), k)
 
 
@@ -57,7 +57,7 @@ def documents_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_words_unicode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 20 archive words with a normalisation that keeps all letters and decimal digits."""
     return most_common_words(
-        read_archive(spark, data_dir), stopwords(spark, data_dir), cleanup_pattern=UNICODE_CLEANUP_PATTERN
+        read_archive(spark, data_dir), stopwords(spark, data_dir), keep_chars=UNICODE_KEEP
     )
 
 
