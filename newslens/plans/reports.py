@@ -295,18 +295,22 @@ def trending_words(spark: SparkSession, data_dir: str, k: int = 20, min_recent:
 
 
 def approx_distinct_words(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Exact events and HyperLogLog++ distinct cleaned words per feed and UTC day."""
-    parts = [
-        dedupe_events(events.where(has_document()).select("event_id", "cluster_time", "full_document.text")).select(
-            F.lit(feed.name).alias("feed"), utc_day("cluster_time").alias("day"), "text"
-        )
-        for feed, events in changes_by_feed(spark, data_dir).items()
-    ]
-    docs = union_all(parts)
-    events = docs.groupBy("feed", "day").agg(F.count(F.lit(1)).alias("events"))
-    words = explode_clean_words(docs, stopwords(spark, data_dir), keep=["feed", "day"])
+    """Exact events and HyperLogLog++ distinct cleaned words per feed and UTC day.
+
+    Redelivered copies repeat words already seen, so the distinct estimate
+    reads every full-document row as it is; only the event count is
+    deduplicated, on narrow columns, and texts are never shuffled.
+    """
+    docs, events = [], []
+    for feed, changes in changes_by_feed(spark, data_dir).items():
+        full = changes.where(has_document())
+        day = utc_day("cluster_time").alias("day")
+        docs.append(full.select(F.lit(feed.name).alias("feed"), day, "full_document.text"))
+        events.append(dedupe_events(full.select("event_id", "cluster_time")).select(F.lit(feed.name).alias("feed"), day))
+    counts = union_all(events).groupBy("feed", "day").agg(F.count(F.lit(1)).alias("events"))
+    words = explode_clean_words(union_all(docs), stopwords(spark, data_dir), keep=["feed", "day"])
     distinct = words.groupBy("feed", "day").agg(F.approx_count_distinct("word", rsd).alias("distinct_words"))
-    out = events.join(distinct, ["feed", "day"], "left")
+    out = counts.join(distinct, ["feed", "day"], "left")
     return out.select("feed", "day", "events", F.coalesce("distinct_words", F.lit(0)).cast("long").alias("distinct_words"))
 
 

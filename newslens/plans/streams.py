@@ -171,9 +171,10 @@ def running_label_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame
     model = lexicon_model(spark, data_dir)
     scored = {}
     for feed in FEEDS:
-        docs = deduplicated(table_stream(spark, data_dir, feed).where(has_document()))
-        docs = docs.select("event_id", "full_document.text")
-        scored[feed.name] = model.score(docs, feed).select(F.col("sentiment.result").alias("result"))
+        # Score where read (copies score alike), then drop redeliveries on narrow rows.
+        docs = table_stream(spark, data_dir, feed).where(has_document()).select("event_id", "cluster_time", "full_document.text")
+        labelled = model.score(docs, feed).select("event_id", "cluster_time", F.col("sentiment.result").alias("result"))
+        scored[feed.name] = deduplicated(labelled)
     counts = running_label_counts(scored)
     table = UpsertTable(spark, posixpath.join(work, "table"), keys=["feed", "result"])
     start_upserted_aggregate(counts, table, checkpoint, AVAILABLE_NOW).awaitTermination()

@@ -81,13 +81,17 @@ def start_exactly_once_scores(
     lateness: str = DEFAULT_LATENESS,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """One scored row per distinct full-document event, written exactly once to files."""
-    docs = deduplicated(events.where(has_document()), ["event_id"], lateness)
-    scored = model.score(docs.select("event_id", "cluster_time", "operation_type", "document_key", "full_document.text"), feed)
-    rows = scored.select(
+    """One scored row per distinct full-document event, written exactly once to files.
+
+    Copies of an event are identical, so each row is scored where it is read
+    and the deduplication shuffles ids, times and scores instead of texts.
+    """
+    docs = events.where(has_document()).select("event_id", "cluster_time", "operation_type", "document_key", "full_document.text")
+    scored = model.score(docs, feed).select(
         "event_id", "cluster_time", "operation_type", "document_key",
         *[F.col(f"sentiment.{c}").alias(c) for c in ("result", "positive", "negative", "neutral")],
     )
+    rows = deduplicated(scored, ["event_id"], lateness)
     return _start(rows.writeStream.format("parquet").outputMode("append"), checkpoint, trigger, sink)
 
 
