@@ -56,14 +56,18 @@ def work_root(spark: SparkSession) -> str:
     is configured (a local test run) does it create a temporary one and set it,
     so lineage cuts and stream checkpoints still have a home.
     """
+    try:
+        context = spark.sparkContext
+    except Exception:  # Spark Connect sessions have no SparkContext; the setting alone applies
+        context = None
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    if not root and context is not None:
+        root = context.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="newslens-")
         spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if context is not None and not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
