@@ -1,5 +1,6 @@
 """Operators on hand-made rows: conforming documents, annotation output, current versions, CLI jobs."""
 
+import datetime
 import os
 import tempfile
 
@@ -45,7 +46,9 @@ def doc(text):
 
 
 def test_current_version_rule(spark):
-    ts = lambda h: __import__("datetime").datetime(2026, 1, 5, h)
+    def ts(hour):
+        return datetime.datetime(2026, 1, 5, hour)
+
     rows = [
         # key a: insert, newer update, then a late older update arrives last
         (1, ts(1), ts(1), "insert", "a", doc("one")),

@@ -84,9 +84,11 @@ def test_replay_after_lost_commit_adds_no_rows(spark, sf001, work):
     model = lexicon_model(spark, sf001)
     parts = split_in_arrival_order(sf001, GERMAN.table, 3, os.path.join(work, "source"))
     sink, ckpt = os.path.join(work, "sink"), os.path.join(work, "ckpt")
-    run = lambda: start_sentiment_stream(
-        feed_stream(spark, os.path.join(work, "source"), GERMAN, options=ONE_FILE), GERMAN, model, sink, ckpt, trigger=NOW
-    ).awaitTermination()
+    def run():
+        start_sentiment_stream(
+            feed_stream(spark, os.path.join(work, "source"), GERMAN, options=ONE_FILE), GERMAN, model, sink, ckpt, trigger=NOW
+        ).awaitTermination()
+
     run()
     before = spark.read.parquet(sink).count()
     # Simulate a crash after the sink wrote batch 2 but before the query committed it.
@@ -113,9 +115,11 @@ def test_current_state_merges_batches_and_replays(spark, sf001, work):
     split_in_arrival_order(sf001, FORUM.table, 5, os.path.join(work, "source"))
     table = current_state_table(spark, os.path.join(work, "table"))
     ckpt = os.path.join(work, "ckpt")
-    run = lambda: start_current_state(
-        feed_stream(spark, os.path.join(work, "source"), FORUM, options=ONE_FILE), FORUM, table, ckpt, trigger=NOW
-    ).awaitTermination()
+    def run():
+        start_current_state(
+            feed_stream(spark, os.path.join(work, "source"), FORUM, options=ONE_FILE), FORUM, table, ckpt, trigger=NOW
+        ).awaitTermination()
+
     run()
     cols = ["document_key", "event_id", "cluster_time", *FORUM.fields]
     want = rows_of_spark(current_versions(read_changes(spark, sf001, FORUM), FORUM))
