@@ -27,7 +27,7 @@ from newslens.functions.sentiment import (
 )
 from newslens.functions.text import head_tokens
 from newslens.sources.feeds import FeedSpec
-from newslens.sources.lexicon import Lexicon, load_lexicon
+from newslens.sources.lexicon import Lexicon, load_lexicons
 
 
 class SentimentModel(Protocol):
@@ -42,7 +42,7 @@ class LexiconModel:
 
     @classmethod
     def from_entries(cls, entries: DataFrame, langs: tuple[str, ...] = ("de", "en")) -> "LexiconModel":
-        return cls({lang: load_lexicon(entries, lang) for lang in langs})
+        return cls(load_lexicons(entries, langs))
 
     def score(self, df: DataFrame, feed: FeedSpec, text: str = "text", labels: tuple[str, str, str] | None = None, out: str = "sentiment") -> DataFrame:
         """Add the sentiment struct of ``text``, computed in stages so each step runs once."""

@@ -60,8 +60,15 @@ def save_trained_models(spark: SparkSession, data_dir: str, folder: str) -> dict
     return paths
 
 
+_loaded: dict[tuple[int, str], TextClassifierModel] = {}
+
+
 def load_models(spark: SparkSession, paths: dict[str, str]) -> FeedModels:
-    return FeedModels({lang: TextClassifierModel.load(spark, path) for lang, path in paths.items()})
+    """Load saved models once per session; a saved model folder never changes."""
+    for path in paths.values():
+        if (id(spark), path) not in _loaded:
+            _loaded[(id(spark), path)] = TextClassifierModel.load(spark, path)
+    return FeedModels({lang: _loaded[(id(spark), path)] for lang, path in paths.items()})
 
 
 def sentiment_models(spark: SparkSession, data_dir: str) -> FeedModels:
