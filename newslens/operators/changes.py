@@ -135,14 +135,20 @@ def current_versions(
     )
 
 
-def all_current_documents(
-    events_by_feed: dict[FeedSpec, DataFrame],
-    fields: Iterable[str] = SHARED_FIELDS,
-    with_first_time: bool = False,
-) -> DataFrame:
-    """Current documents of several feeds in one shared schema with a ``feed`` column."""
+def feed_events(events_by_feed: dict[FeedSpec, DataFrame], fields: Iterable[str] = SHARED_FIELDS) -> DataFrame:
+    """Change events of several feeds in one frame.
+
+    ``feed``, the envelope, and ``full_document`` as a struct of ``fields``
+    in one shared layout (null when the event carries no document; fields a
+    feed does not declare are null).
+    """
+    wanted = list(fields)
     parts = [
-        current_versions(events, feed, fields, with_first_time).select(F.lit(feed.name).alias("feed"), "*")
+        events.select(
+            F.lit(feed.name).alias("feed"),
+            *ENVELOPE,
+            F.when(has_document(), F.struct(*document_fields(feed, wanted))).alias("full_document"),
+        )
         for feed, events in events_by_feed.items()
     ]
     out = parts[0]
@@ -151,6 +157,40 @@ def all_current_documents(
     return out
 
 
+def all_current_documents(
+    events_by_feed: dict[FeedSpec, DataFrame],
+    fields: Iterable[str] = SHARED_FIELDS,
+    with_first_time: bool = False,
+) -> DataFrame:
+    """Current documents of several feeds in one shared schema with a ``feed`` column.
+
+    The feeds' events are unioned first and the current version rule is one
+    grouped ``max_by`` by ``feed, document_key``: one shuffle for all feeds.
+    """
+    wanted = list(fields)
+    events = feed_events(events_by_feed, wanted)
+    version = F.struct(
+        F.col("event_id"),
+        F.col("cluster_time"),
+        is_delete().alias("deleted"),
+        *[F.col(f"full_document.{f}").alias(f) for f in wanted],
+    )
+    considered = is_delete() | has_document()
+    source = events if with_first_time else events.where(considered)
+    aggs = [F.max_by(version, F.when(considered, F.struct("cluster_time", "event_id"))).alias("v")]
+    if with_first_time:
+        aggs.append(F.min("cluster_time").alias("first_time"))
+    latest = source.groupBy("feed", "document_key").agg(*aggs)
+    return latest.where(F.col("v").isNotNull() & ~F.col("v.deleted")).select(
+        "feed",
+        "document_key",
+        F.col("v.event_id").alias("event_id"),
+        F.col("v.cluster_time").alias("cluster_time"),
+        *[F.col(f"v.{f}").alias(f) for f in wanted],
+        *(["first_time"] if with_first_time else []),
+    )
+
+
 def document_lifecycle(events: DataFrame) -> DataFrame:
     """Per document: events, versions, first and last time, and whether it ends deleted.
 

@@ -58,6 +58,41 @@ class LexiconModel:
         return staged.select(*cols, sentiment_struct(scored, choose_label(p, n, u, names), sp, sn, su).alias(out))
 
 
+    def score_feeds(
+        self,
+        df: DataFrame,
+        feeds: tuple[FeedSpec, ...],
+        feed_col: str = "feed",
+        text: str = "text",
+        labels: tuple[str, str, str] | None = None,
+        out: str = "sentiment",
+    ) -> DataFrame:
+        """Score rows of several feeds at once; ``feed_col`` names each row's feed.
+
+        Token limit, lexicon and label spelling follow the row's feed through
+        ``CASE`` expressions, so only the matching branch runs per row and the
+        rows stay in one plan.
+        """
+        def by_feed(make):
+            expr = None
+            for feed in feeds:
+                cond = F.col(feed_col) == F.lit(feed.name)
+                expr = F.when(cond, make(feed)) if expr is None else expr.when(cond, make(feed))
+            return expr
+
+        cols = df.columns
+        tmp_tok, tmp_sum = f"__{out}_tokens", f"__{out}_sums"
+        staged = df.withColumn(tmp_tok, by_feed(lambda f: head_tokens(F.col(text), f.token_limit)))
+        staged = staged.withColumn(
+            tmp_sum, by_feed(lambda f: lexicon_class_sums(F.col(tmp_tok), self.lexicons[f.lang], f.token_limit))
+        )
+        p, n, u = (F.col(f"{tmp_sum}.{c}") for c in ("p", "n", "u"))
+        sp, sn, su = softmax3(p, n, u)
+        label = by_feed(lambda f: choose_label(p, n, u, labels or f.labels))
+        scored = F.coalesce(F.size(F.col(tmp_tok)), F.lit(0)) > 0
+        return staged.select(*cols, sentiment_struct(scored, label, sp, sn, su).alias(out))
+
+
 def project_scored(df: DataFrame, feed: FeedSpec, sentiment: str = "sentiment") -> DataFrame:
     """The feed's output: pass-through fields in output order, then result and scores."""
     return df.select(*feed.output_fields, *[F.col(f"{sentiment}.{c}").alias(c) for c in SENTIMENT_FIELDS])

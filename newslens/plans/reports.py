@@ -42,11 +42,8 @@ def scored_current_documents(
 ) -> DataFrame:
     """Current documents of ``feeds`` with ``result`` (lower case) and the three scores."""
     model = lexicon_model(spark, data_dir)
-    parts = []
-    for feed, events in changes_by_feed(spark, data_dir, feeds).items():
-        current = current_versions(events, feed, SHARED_FIELDS, with_first_time)
-        parts.append(lower_result(model.score(current.select(F.lit(feed.name).alias("feed"), "*"), feed)))
-    return union_all(parts)
+    current = all_current_documents(changes_by_feed(spark, data_dir, feeds), SHARED_FIELDS, with_first_time)
+    return lower_result(model.score_feeds(current, feeds))
 
 
 def current_documents(spark: SparkSession, data_dir: str, feeds: tuple[FeedSpec, ...] = FEEDS) -> DataFrame:
