@@ -169,13 +169,15 @@ def running_label_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame
     """Running counts of lexicon labels per feed over distinct full-document events."""
     work, _, checkpoint = _paths(spark, "running_label_counts_stream")
     model = lexicon_model(spark, data_dir)
-    scored = {}
+    labelled = None
     for feed in FEEDS:
-        # Score where read (copies score alike), then drop redeliveries on narrow rows.
+        # Score where read (copies score alike); redeliveries are dropped once, on narrow rows.
         docs = table_stream(spark, data_dir, feed).where(has_document()).select("event_id", "cluster_time", "full_document.text")
-        labelled = model.score(docs, feed).select("event_id", "cluster_time", F.col("sentiment.result").alias("result"))
-        scored[feed.name] = deduplicated(labelled)
-    counts = running_label_counts(scored)
+        part = model.score(docs, feed).select(
+            F.lit(feed.name).alias("feed"), "event_id", "cluster_time", F.col("sentiment.result").alias("result")
+        )
+        labelled = part if labelled is None else labelled.unionByName(part)
+    counts = running_label_counts(deduplicated(labelled, ["feed", "event_id"]))
     table = UpsertTable(spark, posixpath.join(work, "table"), keys=["feed", "result"])
     start_upserted_aggregate(counts, table, checkpoint, AVAILABLE_NOW).awaitTermination()
     schema = T.StructType([T.StructField("feed", T.StringType()), T.StructField("result", T.StringType()), T.StructField("events", T.LongType())])

@@ -184,20 +184,13 @@ def daily_word_counts(events: DataFrame, stopwords: Sequence[str], lateness: str
     return counts.select(utc_day(F.col("window.start")).alias("day"), "word", "count")
 
 
-def running_label_counts(
-    scored_by_feed: dict[str, DataFrame],
-    lateness: str = DEFAULT_LATENESS,
-) -> DataFrame:
+def running_label_counts(scored: DataFrame) -> DataFrame:
     """Streaming running count of events per feed and result (null result counted too).
 
-    ``scored_by_feed`` holds deduplicated, scored full-document events with a
-    ``result`` column.
+    ``scored`` holds deduplicated, scored full-document events with ``feed``
+    and ``result`` columns.
     """
-    parts = [df.select(F.lit(name).alias("feed"), "result") for name, df in scored_by_feed.items()]
-    events = parts[0]
-    for part in parts[1:]:
-        events = events.unionByName(part)
-    return events.groupBy("feed", "result").agg(F.count(F.lit(1)).alias("events"))
+    return scored.groupBy("feed", "result").agg(F.count(F.lit(1)).alias("events"))
 
 
 def first_seen_updates(batch: DataFrame) -> DataFrame:
