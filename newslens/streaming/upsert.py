@@ -102,10 +102,12 @@ class UpsertTable:
 
     def merge(self, updates: DataFrame, version: int) -> None:
         """Merge ``updates`` as ``version``; a version already committed is skipped."""
-        if self.committed(version):
+        # One read of the log answers both questions: is this version already
+        # committed (a replay), and which commit precedes it.
+        last = self._latest(before=version + 1)
+        if last is not None and last.version == version:
             return
-        previous = self._latest(before=version)
-        folders = list(previous.folders) if previous is not None else []
+        folders = list(last.folders) if last is not None else []
         delta = self._fold([updates.withColumn(_VERSION, F.lit(int(version)).cast("long"))])
         delta_path = posixpath.join(self.path, f"delta-{version:020d}")
         delta.write.mode("overwrite").parquet(delta_path)
