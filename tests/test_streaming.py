@@ -230,3 +230,24 @@ def test_reactions_join_across_batches(spark, sf001, work):
     want = forum_reactions_within_day(spark, sf001)
     assert got.count() > 0
     assert_same(rows_of_spark(got), rows_of_spark(want))
+
+
+def test_first_seen_urls_across_batches_keep_the_earliest(spark, sf001, work):
+    from newslens.plans.streams import first_seen_urls_stream
+    from newslens.sources.feeds import ENGLISH
+    from newslens.streaming.jobs import first_seen_table, first_seen_updates, start_merge
+
+    parts = []
+    for feed in (GERMAN, ENGLISH, FORUM):
+        split_in_arrival_order(sf001, feed.table, 4, os.path.join(work, feed.name))
+        parts.append(
+            feed_stream(spark, os.path.join(work, feed.name), feed, options=ONE_FILE).where(has_document()).select(
+                F.lit(feed.name).alias("feed"), "document_key", "event_id", "cluster_time", F.col("full_document.url").alias("url")
+            )
+        )
+    events = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    table = first_seen_table(spark, os.path.join(work, "t"))
+    start_merge(events, table, first_seen_updates, os.path.join(work, "ckpt"), NOW).awaitTermination()
+    cols = ["url", "feed", "document_key", "event_id", "cluster_time"]
+    assert len(glob.glob(os.path.join(work, "t", "delta-*"))) >= 4
+    assert_same(rows_of_spark(table.snapshot().select(*cols)), rows_of_spark(first_seen_urls_stream(spark, sf001)))
