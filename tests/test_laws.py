@@ -249,3 +249,15 @@ def explode_clean_words_counts(df, stop):
     from newslens.operators.words import word_counts
 
     return word_counts(explode_clean_words(df, stop))
+
+
+def test_word_counts_sum_to_the_cleaned_array_lengths(spark, scale_dir):
+    from newslens.plans import words
+
+    corpus = words.cleaned_corpus(spark, scale_dir)
+    freqs = words.word_frequencies(spark, scale_dir)
+    total_words = corpus.select(F.sum(F.size("features"))).first()[0]
+    assert freqs.select(F.sum("count")).first()[0] == total_words
+    per_word_docs = corpus.select("doc_oid", F.explode(F.array_distinct("features")).alias("word")).groupBy("word").count()
+    got = {r.word: r.documents for r in freqs.collect()}
+    assert got == {r.word: r["count"] for r in per_word_docs.collect()}
