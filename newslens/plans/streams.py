@@ -32,6 +32,7 @@ from newslens.streaming.jobs import (
     start_current_state,
     start_exactly_once_scores,
     start_merge,
+    start_reactions,
     start_sentiment_stream,
     start_upserted_aggregate,
 )
@@ -40,6 +41,14 @@ from newslens.streaming.upsert import DELETED, UpsertTable
 AVAILABLE_NOW = {"availableNow": True}
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """State partitions for a bounded run: one per core the session has."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:  # no SparkContext (Spark Connect): keep the session's setting
+        return 0
+
+
 def table_stream(spark: SparkSession, data_dir: str, feed: FeedSpec) -> DataFrame:
     """Follow ``<data_dir>/<feed table>.parquet`` as a file stream."""
     return feed_stream(spark, data_dir.rstrip("/"), feed, file_name=f"{feed.table}.parquet")
@@ -85,7 +94,8 @@ def exactly_once_forum_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forum events scored once each despite redeliveries; returns the file sink's table."""
     _, out, checkpoint = _paths(spark, "exactly_once_forum_scores")
     query = start_exactly_once_scores(
-        table_stream(spark, data_dir, FORUM), FORUM, lexicon_model(spark, data_dir), out, checkpoint, trigger=AVAILABLE_NOW
+        table_stream(spark, data_dir, FORUM), FORUM, lexicon_model(spark, data_dir), out, checkpoint,
+        trigger=AVAILABLE_NOW, state_partitions=state_partitions(spark),
     )
     query.awaitTermination()
     schema = "event_id bigint, cluster_time timestamp, operation_type string, document_key string, result string, positive double, negative double, neutral double"
@@ -147,7 +157,7 @@ def hourly_change_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame
     work, _, checkpoint = _paths(spark, "hourly_change_counts_stream")
     counts = hourly_change_counts({feed.name: table_stream(spark, data_dir, feed) for feed in FEEDS})
     table = UpsertTable(spark, posixpath.join(work, "table"), keys=["feed", "window_start", "operation_type"])
-    start_upserted_aggregate(counts, table, checkpoint, AVAILABLE_NOW).awaitTermination()
+    start_upserted_aggregate(counts, table, checkpoint, AVAILABLE_NOW, state_partitions(spark)).awaitTermination()
     schema = T.StructType([
         T.StructField("feed", T.StringType()), T.StructField("window_start", T.TimestampType()),
         T.StructField("operation_type", T.StringType()), T.StructField("events", T.LongType()),
@@ -160,7 +170,7 @@ def daily_word_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work, _, checkpoint = _paths(spark, "daily_word_counts_stream")
     counts = daily_word_counts(table_stream(spark, data_dir, FORUM), stopwords(spark, data_dir))
     table = UpsertTable(spark, posixpath.join(work, "table"), keys=["day", "word"])
-    start_upserted_aggregate(counts, table, checkpoint, AVAILABLE_NOW).awaitTermination()
+    start_upserted_aggregate(counts, table, checkpoint, AVAILABLE_NOW, state_partitions(spark)).awaitTermination()
     schema = T.StructType([T.StructField("day", T.DateType()), T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
     return _snapshot(table, ["day", "word", "count"], schema)
 
@@ -179,7 +189,7 @@ def running_label_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame
         labelled = part if labelled is None else labelled.unionByName(part)
     counts = running_label_counts(deduplicated(labelled, ["feed", "event_id"]))
     table = UpsertTable(spark, posixpath.join(work, "table"), keys=["feed", "result"])
-    start_upserted_aggregate(counts, table, checkpoint, AVAILABLE_NOW).awaitTermination()
+    start_upserted_aggregate(counts, table, checkpoint, AVAILABLE_NOW, state_partitions(spark)).awaitTermination()
     schema = T.StructType([T.StructField("feed", T.StringType()), T.StructField("result", T.StringType()), T.StructField("events", T.LongType())])
     return _snapshot(table, ["feed", "result", "events"], schema)
 
@@ -225,6 +235,5 @@ def forum_reactions_within_day(spark: SparkSession, data_dir: str) -> DataFrame:
         "event_id",
     )
     pairs = reactions_within(articles, posts)
-    query = pairs.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint).trigger(**AVAILABLE_NOW).start(out)
-    query.awaitTermination()
+    start_reactions(pairs, out, checkpoint, AVAILABLE_NOW, state_partitions(spark)).awaitTermination()
     return spark.read.schema(pairs.schema).parquet(out)

@@ -35,11 +35,36 @@ from newslens.streaming.upsert import DELETED, UpsertTable
 DEFAULT_LATENESS = "48 hours"
 
 
-def _start(writer, checkpoint: str, trigger: dict | None, sink: str | None = None) -> StreamingQuery:
+def _start(
+    writer,
+    checkpoint: str,
+    trigger: dict | None,
+    sink: str | None = None,
+    session: SparkSession | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Start a query; ``state_partitions`` sets the partitions of its stateful operators.
+
+    A stream fixes the number of state partitions at its first start (and keeps
+    it on restart, from the checkpoint). The query clones the session when it
+    starts, so the setting is applied just for ``start()`` and then restored.
+    """
     writer = writer.option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start(sink) if sink is not None else writer.start()
+
+    def start() -> StreamingQuery:
+        return writer.start(sink) if sink is not None else writer.start()
+
+    if session is None or not state_partitions:
+        return start()
+    key = "spark.sql.shuffle.partitions"
+    previous = session.conf.get(key)
+    session.conf.set(key, str(state_partitions))
+    try:
+        return start()
+    finally:
+        session.conf.set(key, previous)
 
 
 def feed_stream(spark: SparkSession, source: str, feed: FeedSpec, fmt: str = "parquet", file_name: str | None = None, options: dict[str, str] | None = None) -> DataFrame:
@@ -80,6 +105,7 @@ def start_exactly_once_scores(
     checkpoint: str,
     lateness: str = DEFAULT_LATENESS,
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """One scored row per distinct full-document event, written exactly once to files.
 
@@ -92,7 +118,10 @@ def start_exactly_once_scores(
         *[F.col(f"sentiment.{c}").alias(c) for c in ("result", "positive", "negative", "neutral")],
     )
     rows = deduplicated(scored, ["event_id"], lateness)
-    return _start(rows.writeStream.format("parquet").outputMode("append"), checkpoint, trigger, sink)
+    return _start(
+        rows.writeStream.format("parquet").outputMode("append"), checkpoint, trigger, sink,
+        rows.sparkSession, state_partitions,
+    )
 
 
 def latest_changes(batch: DataFrame, feed: FeedSpec, fields: Sequence[str] | None = None) -> DataFrame:
@@ -151,12 +180,14 @@ def start_upserted_aggregate(
     table: UpsertTable,
     checkpoint: str,
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Run a streaming aggregate in update mode and upsert its changed rows into ``table``."""
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch, batch_id)
 
-    return _start(aggregate.writeStream.outputMode("update").foreachBatch(merge), checkpoint, trigger)
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(merge)
+    return _start(writer, checkpoint, trigger, None, aggregate.sparkSession, state_partitions)
 
 
 def hourly_change_counts(events_by_feed: dict[str, DataFrame], lateness: str = DEFAULT_LATENESS) -> DataFrame:
@@ -247,3 +278,15 @@ def reactions_within(
         "article_feed", "article_key", "post_key", "url", "article_time", "post_time",
         ((F.unix_micros("post_time") - F.unix_micros("article_time")) / F.lit(1e6)).alias("delay_seconds"),
     )
+
+
+def start_reactions(
+    pairs: DataFrame,
+    sink: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Append joined article/post pairs to files (exactly-once file sink)."""
+    writer = pairs.writeStream.format("parquet").outputMode("append")
+    return _start(writer, checkpoint, trigger, sink, pairs.sparkSession, state_partitions)
