@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
+import posixpath
 import uuid
 
 from pyspark.sql import SparkSession
@@ -52,9 +51,9 @@ def build_session(
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Uses ``spark.checkpoint.dir`` as the cluster names it. Only when no folder
-    is configured (a local test run) does it create a temporary one and set it,
-    so lineage cuts and stream checkpoints still have a home.
+    Uses ``spark.checkpoint.dir`` as the cluster names it. Where no folder is configured,
+    it takes a new one under ``/tmp`` of the session's default file system, which all
+    executors of a cluster share, and sets it for the rest of the session.
     """
     try:
         context = spark.sparkContext
@@ -64,7 +63,7 @@ def work_root(spark: SparkSession) -> str:
     if not root and context is not None:
         root = context.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="newslens-")
+        root = f"/tmp/newslens-{uuid.uuid4().hex[:12]}"
         spark.conf.set("spark.checkpoint.dir", root)
     if context is not None and not context.getCheckpointDir():
         context.setCheckpointDir(root)
@@ -73,4 +72,4 @@ def work_root(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder path under the work root for one run."""
-    return os.path.join(work_root(spark), "newslens", f"{name}-{uuid.uuid4().hex[:12]}")
+    return posixpath.join(work_root(spark), "newslens", f"{name}-{uuid.uuid4().hex[:12]}")
