@@ -17,16 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslens.llm.passages import beside_text, covered, emit, found_rows, repeated_by_hash, shared_passages
+from newslens.llm.passages import PASSAGE, beside_passages, by_document, combined, compared, covered, found_rows
 from newslens.llm.sequences import hash_at, spans_of, text_chunks, word_sequence
-from newslens.session import work_root
 from newslens.sources.tables import read_table
 
 WINDOW = 20
 #: Words whose hash picks a window's block. Longer grams leave fewer chance meetings, shorter ones fewer blocks.
 GRAM = 8
 
-_WINDOWS = "hash long, doc long, start int"
 _PARSED = "doc_id long, n_words long, n_removed long, n_factors long, kept string"
 
 
@@ -36,16 +34,17 @@ def _window_hashes(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
         ids = batch.column(0).to_numpy(zero_copy_only=False)
         for row, data, at in text_chunks(batch.column(1)):
             words = word_sequence(data, at)
-            where, found = found_rows(batch.column(2), row, row + len(at) - 1)
-            n = found["n"].astype(np.int64)
-            fits = words.at[where] + found["start"] + n + window - 1 <= words.at[where + 1]
+            where, found = found_rows([batch.column(2)], row, row + len(at) - 1)
+            n = found["n"]
+            fits = (found["ref_start"] < 0) & (words.at[where] + found["start"] + n + window - 1 <= words.at[where + 1])
             where, start, n = where[fits], found["start"][fits], n[fits]
             if not len(n):
                 continue
             start = np.repeat(start, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
             where = np.repeat(where, n)
-            hashes = hash_at(spans_of(words.symbols, window), words.at[where] + start, window)
-            yield emit(hash=hashes, doc=ids[row + where], start=start)
+            content = hash_at(spans_of(words.symbols, window), words.at[where] + start, window)
+            order = np.lexsort((start, ids[row + where]))
+            yield combined(content[order], content[order], ids[row + where][order], start[order], np.ones_like(start))
 
 
 def _parse(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -53,8 +52,9 @@ def _parse(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Record
     for batch in batches:
         for row, data, at in text_chunks(batch.column(1)):
             words = word_sequence(data, at)
-            where, found = found_rows(batch.column(2), row, row + len(at) - 1)
-            start, n = found["start"].astype(np.int64), found["n"].astype(np.int64)
+            where, found = found_rows(batch.columns[2:], row, row + len(at) - 1)
+            where, found = where[copy := found["ref_start"] >= 0], {k: v[copy] for k, v in found.items()}
+            start, n = found["start"], found["n"]
             removed = covered(words.at, where, start, n, window)
             # A factor ends where the next found window doesn't continue its place in the reference.
             order = np.lexsort((start, where))
@@ -86,23 +86,6 @@ def _joined_words(data: np.ndarray, start: np.ndarray, end: np.ndarray, at: np.n
     return text[taken], length[at]
 
 
-def repeated_passages(docs: DataFrame, window: int = WINDOW, gram: int = GRAM) -> DataFrame:
-    """Runs of ``n`` windows from ``start`` that also occur earlier, at ``ref_doc`` and ``ref_start``."""
-    shared = shared_passages(docs, word_sequence, window, gram)
-    edges = beside_text(docs, shared.where("ref_start < 0"), ["start", "n"]).mapInArrow(partial(_window_hashes, window=window), _WINDOWS)
-    found = repeated_by_hash(edges.transform(_reused))
-    return (
-        shared.where("ref_start >= 0").select("doc", "start", "n", "ref_doc", "ref_start")
-        .unionByName(found.withColumn("n", F.lit(1)))
-    )
-
-
-def _reused(df: DataFrame) -> DataFrame:
-    """Written once to the shared folder, as it is read twice."""
-    work_root(df.sparkSession)
-    return df.checkpoint()
-
-
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, gram: int = GRAM) -> DataFrame:
     """Remove each word that a run of ``window`` words covers which also starts earlier.
 
@@ -113,8 +96,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, gram: int =
     lose nothing; of equal texts the one with the smallest ``doc_id`` stays; a row without
     ``doc_id`` stays whole; other columns are ignored.
     """
-    found = repeated_passages(docs, window, gram)
-    return beside_text(docs, found, ["start", "n", "ref_doc", "ref_start"], "left").mapInArrow(partial(_parse, window=window), _PARSED)
+    texts = beside_passages(docs, word_sequence, window, gram)
+    found = compared(texts.mapInArrow(partial(_window_hashes, window=window), PASSAGE))
+    return texts.join(by_document(found, "more"), "doc_id", "left").mapInArrow(partial(_parse, window=window), _PARSED)
 
 
 def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

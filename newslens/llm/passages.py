@@ -8,8 +8,8 @@ Windows are far too many to shuffle, so neighbouring ones travel together:
    with one key is a *passage*; equal windows always lie in passages of the same key.
 2. Passages meet by key. One equal in full to an earlier passage is a copy, all its windows
    included. A key with a single passage holds no repeats. Only where different passages
-   share a key, as at the ends of a shared stretch, must the windows themselves be compared;
-   ``mixed_passages`` returns those for the caller's own method.
+   share a key, as at the ends of a shared stretch, must the windows themselves be compared,
+   which the caller does by its own method.
 
 Every task first keeps one of the equal passages in each batch, so a text that fills a third
 of the collection sends few rows to its key, and keys are read as a sorted stream.
@@ -33,7 +33,7 @@ from newslens.llm.sequences import Sequence, Words, hash_at, joined, mix, smalle
 
 Sequencer = Callable[[np.ndarray, np.ndarray], Sequence | Words]
 
-_PASSAGE = "key long, whole long, doc long, start int, n int, ref_doc long, ref_start int"
+PASSAGE = "key long, whole long, doc long, start int, n int, ref_doc long, ref_start int"
 _FOUND = "key long, doc long, start int, n int, ref_doc long, ref_start int"
 
 
@@ -86,19 +86,32 @@ def _split(batches: Iterator[pa.RecordBatch], sequencer: Sequencer, window: int,
         key, doc, start, n, whole = (np.concatenate(x) for x in zip(*found, strict=True))
         if not len(key):
             continue
-        # Of equal passages in this batch only the first travels to its key; the others are known copies.
-        same = joined(key, whole)
-        order = np.argsort(same, kind="stable")
-        new = np.concatenate(([True], same[order[1:]] != same[order[:-1]]))
-        lead = np.empty(len(order), np.int64)
-        lead[order] = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
-        known = lead != np.arange(len(lead))
-        again = known & (doc == doc[lead]) & (start == start[lead])  # a row that is there twice
-        key[known] = mix(same[known] + np.flatnonzero(known).astype(np.uint64))
-        yield emit(
-            key=key[~again], whole=whole[~again], doc=doc[~again], start=start[~again], n=n[~again],
-            ref_doc=np.where(known, doc[lead], 0)[~again], ref_start=np.where(known, start[lead], -1)[~again],
-        )
+        yield combined(key, whole, doc, start, n)
+
+
+def combined(key: np.ndarray, whole: np.ndarray, doc: np.ndarray, start: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    """Rows for ``compared``, given in order of their place.
+
+    Of equal contents only the first travels to its key. The others are known to be copies;
+    they get keys of their own, which spreads them over all tasks.
+    """
+    same = joined(key, whole)
+    order = np.argsort(same, kind="stable")
+    new = np.concatenate(([True], same[order[1:]] != same[order[:-1]]))[: len(order)]
+    lead = np.empty(len(order), np.int64)
+    lead[order] = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    known = lead != np.arange(len(lead))
+    again = known & (doc == doc[lead]) & (start == start[lead])  # a row that is there twice
+    key = np.where(known, own_key(doc, start), key)
+    return emit(
+        key=key[~again], whole=whole[~again], doc=doc[~again], start=start[~again], n=n[~again],
+        ref_doc=np.where(known, doc[lead], 0)[~again], ref_start=np.where(known, start[lead], -1)[~again],
+    )
+
+
+def own_key(doc: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """A key that no other place has."""
+    return joined(mix(doc.astype(np.uint64)), start.astype(np.uint64))
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,42 +174,39 @@ def whole_groups(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple
     yield from ((x, False) for x in held)
 
 
-def shared_passages(docs: DataFrame, sequencer: Sequencer, window: int, gram: int) -> DataFrame:
-    """Passages that may repeat: key, doc, start, n, ref_doc, ref_start.
+def compared(rows: DataFrame) -> DataFrame:
+    """Passages that may repeat, from rows of the schema ``PASSAGE``.
 
-    ``start`` is the first of ``n`` windows. Where ``ref_start`` is 0 or more, the passage
-    is a copy of the earlier one at ``ref_doc``, ``ref_start``. The other rows are the first
-    passages of their content under a key that several contents share.
+    Rows with ``ref_start`` of 0 or more are copies of an earlier passage at ``ref_doc``,
+    ``ref_start``. The others are the first of their content under a key that several contents share.
     """
-    split = docs.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(partial(_split, sequencer=sequencer, window=window, gram=gram), _PASSAGE)
-    return split.repartition("key").sortWithinPartitions("key", "whole", "doc", "start").mapInArrow(_compare, _FOUND)
+    return rows.repartition("key").sortWithinPartitions("key", "whole", "doc", "start").mapInArrow(_compare, _FOUND)
 
 
-def repeated_by_hash(windows: DataFrame) -> DataFrame:
-    """Those of the windows (hash, doc, start) that occur earlier, with ref_doc and ref_start of the first.
+def beside_passages(docs: DataFrame, sequencer: Sequencer, window: int, gram: int) -> DataFrame:
+    """doc_id and text of every row of ``docs``, and ``found``: its passages that may repeat.
 
-    Counting happens before the exchange, so a window that fills many documents sends few rows.
+    Used twice in one query, its exchanges run once.
     """
-    first = windows.groupBy("hash").agg(F.min(F.struct("doc", "start")).alias("first"), F.max(F.struct("doc", "start")).alias("last"))
-    return (
-        windows.join(first.where("first <> last"), "hash")
-        .where("first.doc <> doc OR first.start <> start")
-        .select("doc", "start", F.col("first.doc").alias("ref_doc"), F.col("first.start").alias("ref_start"))
-    )
+    split = partial(_split, sequencer=sequencer, window=window, gram=gram)
+    rows = compared(docs.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(split, PASSAGE))
+    return docs.select("doc_id", "text").join(by_document(rows, "found"), "doc_id", "left")
 
 
-def beside_text(docs: DataFrame, rows: DataFrame, columns: list[str], how: str = "inner") -> DataFrame:
-    """doc_id and text of each document with its rows as ``found``, an array of structs."""
-    per_doc = rows.groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list(F.struct(*columns)).alias("found"))
-    return docs.select("doc_id", "text").join(per_doc, "doc_id", how)
+def by_document(rows: DataFrame, name: str) -> DataFrame:
+    """The rows of each document in one array of structs."""
+    return rows.groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list(F.struct("key", "start", "n", "ref_doc", "ref_start")).alias(name))
 
 
-def found_rows(column: pa.Array, first: int, last: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """Row number and fields of the structs that the rows from first up to last hold."""
-    part = column.slice(first, last - first)
-    row = np.repeat(np.arange(len(part)), part.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-    items = part.flatten()
-    return row, {f.name: items.field(i).to_numpy(zero_copy_only=False) for i, f in enumerate(items.type)}
+def found_rows(columns: list[pa.Array], first: int, last: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """Row number and fields of all structs that the rows from first up to last hold."""
+    rows, fields = [], []
+    for column in columns:
+        part = column.slice(first, last - first)
+        rows.append(np.repeat(np.arange(len(part)), part.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)))
+        items = part.flatten()
+        fields.append({f.name: items.field(i).to_numpy(zero_copy_only=False) for i, f in enumerate(items.type)})
+    return np.concatenate(rows), {k: np.concatenate([f[k] for f in fields]).astype(np.int64) for k in fields[0]}
 
 
 def covered(at: np.ndarray, row: np.ndarray, start: np.ndarray, n: np.ndarray, window: int) -> np.ndarray:

@@ -20,9 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslens.llm.passages import beside_text, covered, emit, found_rows, repeated_by_hash, shared_passages, whole_groups
+from newslens.llm.passages import PASSAGE, beside_passages, by_document, compared, covered, emit, found_rows, own_key, whole_groups
 from newslens.llm.sequences import byte_sequence, hash_at, spans_of, text_chunks
-from newslens.session import work_root
 from newslens.sources.tables import read_table
 
 WINDOW = 100
@@ -33,7 +32,6 @@ SORTED_TOGETHER = 10_000
 
 _BITS = 21  # three names fit a 64-bit sort key
 _CUT = "key long, doc long, start int, bytes binary"
-_SORTED = "doc long, start int, n int, open long"
 _KEPT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
 
 
@@ -93,50 +91,49 @@ def _cut_out(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
     for batch in batches:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
         for row, data, at in text_chunks(batch.column(1)):
-            where, found = found_rows(batch.column(2), row, row + len(at) - 1)
-            begin, length = at[where] + found["start"], found["n"].astype(np.int64) + window - 1
-            fits = begin + length <= at[where + 1]
+            where, found = found_rows([batch.column(2)], row, row + len(at) - 1)
+            begin, length = at[where] + found["start"], found["n"] + window - 1
+            fits = (found["ref_start"] < 0) & (begin + length <= at[where + 1])
             where, begin, length = where[fits], begin[fits], length[fits]
             ends = np.concatenate(([0], np.cumsum(length)))
             taken = data[np.arange(ends[-1]) + np.repeat(begin - ends[:-1], length)]
             yield pa.record_batch({
-                "key": pa.array(found["key"][fits]), "doc": pa.array(ids[row + where]), "start": pa.array(found["start"][fits]),
+                "key": pa.array(found["key"][fits]), "doc": pa.array(ids[row + where]), "start": pa.array(found["start"][fits], pa.int32()),
                 "bytes": pa.Array.from_buffers(pa.binary(), len(where), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(taken)]),
             })
 
 
 def _sort_passages(batches: Iterator[pa.RecordBatch], window: int, together: int) -> Iterator[pa.RecordBatch]:
-    """Repeated windows as doc, start, n; windows of too large a key come with their hash instead."""
+    """Repeated windows, marked as copies; the windows of too large a key go on to a key each."""
     for group, too_large in whole_groups(batches, together):
         key, doc, start = (group.column(i).to_numpy(zero_copy_only=False) for i in range(3))
         new = np.concatenate(([True], (key[1:] != key[:-1]) | (doc[1:] != doc[:-1]) | (start[1:] != start[:-1])))
-        group, doc, start = group.filter(pa.array(new)), doc[new], start[new]
-        column = group.column(3).cast(pa.large_binary())
+        doc, start = doc[new], start[new]
+        column = group.column(3).filter(pa.array(new)).cast(pa.large_binary())
         at = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
-        data = np.frombuffer(column.buffers()[2], np.uint8)[at[0] : at[-1]]
-        at = at - at[0]
+        data, at = np.frombuffer(column.buffers()[2], np.uint8)[at[0] : at[-1]], at - at[0]
         n = np.diff(at) - window + 1
         places = np.arange(n.sum()) + np.repeat(at[:-1] - np.cumsum(n) + n, n)
+        if not too_large:
+            places = repeated_windows(data, places, window)
+        row = np.searchsorted(at, places, side="right") - 1
+        doc, start = doc[row], start[row] + places - at[row]
         if too_large:
-            row = np.repeat(np.arange(len(n)), n)
-            found = hash_at(spans_of(byte_sequence(data, at).symbols, window), places, window)
-            yield emit(doc=doc[row], start=start[row] + places - at[row], n=np.ones(len(row), np.int64), open=found)
+            content = hash_at(spans_of(byte_sequence(data, at).symbols, window), places, window)
+            yield emit(key=content, whole=content, doc=doc, start=start, n=np.ones_like(doc), ref_doc=doc, ref_start=np.full_like(doc, -1))
             continue
-        places = repeated_windows(data, places, window)
-        row = np.searchsorted(at, places, side="right") - 1
-        head = np.flatnonzero(np.concatenate(([True], (np.diff(places) != 1) | (np.diff(row) != 0))))[: len(places)]
-        n = np.diff(np.append(head, len(places)))
-        where = row[head]
-        out = emit(doc=doc[where], start=start[where] + places[head] - at[where], n=n)
-        yield out.append_column("open", pa.nulls(len(out), pa.int64()))
+        head = np.flatnonzero(np.concatenate(([True], (np.diff(places) != 1) | (np.diff(row) != 0)))[: len(places)])
+        n, doc, start = np.diff(np.append(head, len(places))), doc[head], start[head]
+        yield emit(key=own_key(doc, start), whole=n, doc=doc, start=start, n=n, ref_doc=doc, ref_start=np.zeros_like(doc))
 
 
 def _keep_rest(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """What is left of each text, and how much went."""
     for batch in batches:
         for row, data, at in text_chunks(batch.column(1)):
-            where, found = found_rows(batch.column(2), row, row + len(at) - 1)
-            removed = covered(at, where, found["start"], found["n"].astype(np.int64), window)
+            where, found = found_rows(batch.columns[2:], row, row + len(at) - 1)
+            copy = found["ref_start"] >= 0
+            removed = covered(at, where[copy], found["start"][copy], found["n"][copy], window)
             begins = removed & np.concatenate(([True], ~removed[:-1])) if len(removed) else removed
             begins[at[:-1][np.diff(at) > 0]] = removed[at[:-1][np.diff(at) > 0]]
             n_removed, n_spans = (np.diff(np.concatenate(([0], np.cumsum(x)))[at]) for x in (removed, begins))
@@ -148,21 +145,6 @@ def _keep_rest(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Re
             })
 
 
-def repeated_bytes(docs: DataFrame, window: int = WINDOW, gram: int = GRAM, together: int = SORTED_TOGETHER) -> DataFrame:
-    """Windows of ``window`` bytes that also start earlier, as runs: doc, start, n windows."""
-    work_root(docs.sparkSession)
-    shared = shared_passages(docs, byte_sequence, window, gram)
-    mixed = beside_text(docs, shared.where("ref_start < 0"), ["key", "start", "n"]).mapInArrow(partial(_cut_out, window=window), _CUT)
-    ordered = mixed.repartition("key").sortWithinPartitions("key", "doc", "start")
-    found = ordered.mapInArrow(partial(_sort_passages, window=window, together=together), _SORTED).checkpoint()
-    single = repeated_by_hash(found.where("open IS NOT NULL").select(F.col("open").alias("hash"), "doc", "start"))
-    return (
-        shared.where("ref_start >= 0").select("doc", "start", "n")
-        .union(found.where("open IS NULL").select("doc", "start", "n"))
-        .union(single.select("doc", "start", F.lit(1)))
-    )
-
-
 def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW, gram: int = GRAM, together: int = SORTED_TOGETHER) -> DataFrame:
     """Remove each byte that a ``window``-byte string covers which also starts earlier.
 
@@ -173,8 +155,10 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW, gram: int = GRA
     one with the smallest ``doc_id`` stays; a row without ``doc_id`` stays whole; other
     columns are ignored.
     """
-    found = repeated_bytes(docs, window, gram, together)
-    return beside_text(docs, found, ["start", "n"], "left").mapInArrow(partial(_keep_rest, window=window), _KEPT)
+    texts = beside_passages(docs, byte_sequence, window, gram)
+    mixed = texts.mapInArrow(partial(_cut_out, window=window), _CUT).repartition("key").sortWithinPartitions("key", "doc", "start")
+    found = compared(mixed.mapInArrow(partial(_sort_passages, window=window, together=together), PASSAGE))
+    return texts.join(by_document(found, "more"), "doc_id", "left").mapInArrow(partial(_keep_rest, window=window), _KEPT)
 
 
 def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
