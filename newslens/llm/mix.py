@@ -26,7 +26,7 @@ PERIOD = 1000
 #: Weights are the sources' sizes to this power: below 1, small sources get more than their share.
 SMOOTHING = 0.7
 #: Documents that are numbered together in one task.
-NUMBERED_TOGETHER = 50_000
+NUMBERED_TOGETHER = 10_000
 
 
 def whole_shares(weights: dict[str, float], period: int) -> dict[str, int]:
