@@ -98,6 +98,12 @@ def is_contaminated() -> Column:
     return (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
 
 
+def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` without the contaminated ones."""
+    found = find_contamination(docs, benchmark).where(is_contaminated()).select("doc_id")
+    return docs.join(write_work_table(docs.sparkSession, found, "contaminated"), "doc_id", "left_anti").select(*docs.columns)
+
+
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats items of the benchmark, and which."""
     docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")

@@ -150,6 +150,20 @@ def score_quality(docs: DataFrame, machine: Machine) -> DataFrame:
     return docs.select(*_inputs(docs)).mapInArrow(partial(_score_rows, machine=machine), "doc_id long, score double")
 
 
+def _keep_good(batches: Iterator[pa.RecordBatch], machine: Machine) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        length = batch.column("n_chars").cast(pa.float64()) if "n_chars" in batch.schema.names else pa.nulls(len(batch), pa.float64())
+        texts = pa.record_batch({"doc_id": batch.column("doc_id"), "text": batch.column("text"), "n_chars": length})
+        score = [s.column(1).to_numpy() for s in _score_rows(iter([texts]), machine)]
+        if score:
+            yield batch.filter(pa.array(np.concatenate(score) >= GOOD))
+
+
+def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that a model fitted on ``labels`` scores at least ``GOOD``, with all their columns."""
+    return docs.mapInArrow(partial(_keep_good, machine=fit_quality(docs, labels)), docs.schema)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, from a model fitted on the labelled ones."""
     docs = read_table(spark, data_dir, "documents")
