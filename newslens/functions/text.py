@@ -41,8 +41,8 @@ UNICODE_KEEP = r"\p{L}\p{Nd}"
 ASCII_CLEANUP_PATTERN = f"[^{ASCII_KEEP}]+"
 UNICODE_CLEANUP_PATTERN = f"[^{UNICODE_KEEP}]+"
 
-BLANK_PATTERN = r"^[ \t\n\x0B\f\r]*$"
-TRIM_PATTERN = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$"
+BLANK_PATTERN = r"^[ \t\n\x0B\f\r]*\z"
+TRIM_PATTERN = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+\z"
 
 
 def _col(c: Column | str) -> Column:

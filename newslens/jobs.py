@@ -3,6 +3,7 @@
 * ``sentiment``     - follow a feed's change stream, score each full document,
                       append labelled rows (one job per feed).
 * ``current-state`` - keep a feed's current-state table from its change stream.
+* ``score``         - score a whole collection in one batch run and append the rows.
 * ``word-count``    - the most common cleaned words of a collection.
 * ``train``         - fit German and English sentiment models from judgments.
 
@@ -14,41 +15,50 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from newslens.operators.changes import conform_documents
 from newslens.operators.classifier import TextClassifierModel
-from newslens.operators.sentiment import LexiconModel
+from newslens.operators.sentiment import LexiconModel, SentimentModel, score_table
 from newslens.plans.models import save_trained_models
 from newslens.plans.words import most_common_words
 from newslens.session import build_session
-from newslens.sources.feeds import feed_by_name
+from newslens.sources.feeds import FeedSpec, feed_by_name
 from newslens.sources.stopwords import default_stopwords, load_stopwords, read_stopword_file
 from newslens.sources.tables import read_change_stream, read_collection
 from newslens.streaming.jobs import current_state_table, sentiment_rows, start_current_state
-from newslens.streaming.sinks import append_stream
+from newslens.streaming.sinks import append_rows, append_stream
 
 
 def _trigger(args) -> dict | None:
     return {"availableNow": True} if args.available_now else None
 
 
+def _options(pairs: list[str] | None) -> dict[str, str]:
+    return dict(pair.split("=", 1) for pair in pairs or [])
+
+
 def _source_options(args) -> dict[str, str]:
-    opts = dict(kv.split("=", 1) for kv in args.source_option or [])
+    opts = _options(args.source_option)
     if args.max_files_per_trigger:
         opts["maxFilesPerTrigger"] = str(args.max_files_per_trigger)
     return opts
 
 
+def _model(spark: SparkSession, args, feed: FeedSpec) -> SentimentModel:
+    if args.lexicon:
+        return LexiconModel.from_entries(spark.read.parquet(args.lexicon), (feed.lang,))
+    return TextClassifierModel.load(spark, args.model)
+
+
 def run_sentiment(args) -> None:
     spark = build_session(app_name=f"newslens-sentiment-{args.feed}")
     feed = feed_by_name(args.feed)
-    if args.lexicon:
-        model = LexiconModel.from_entries(spark.read.parquet(args.lexicon), (feed.lang,))
-    else:
-        model = TextClassifierModel.load(spark, args.model)
+    model = _model(spark, args, feed)
     events = read_change_stream(spark, args.source, feed, fmt=args.format, file_name=args.file_name, options=_source_options(args))
     rows = sentiment_rows(events, feed, model)
-    append_stream(rows, args.sink, args.checkpoint, fmt=args.sink_format, trigger=_trigger(args)).awaitTermination()
+    append_stream(rows, args.sink, args.checkpoint, fmt=args.sink_format, options=_options(args.sink_option), trigger=_trigger(args)).awaitTermination()
 
 
 def run_current_state(args) -> None:
@@ -59,12 +69,20 @@ def run_current_state(args) -> None:
     start_current_state(events, feed, table, args.checkpoint, trigger=_trigger(args)).awaitTermination()
 
 
+def run_score(args) -> None:
+    spark = build_session(app_name=f"newslens-score-{args.feed}")
+    feed = feed_by_name(args.feed)
+    docs = read_collection(spark, args.source, fmt=args.format, options=_options(args.source_option))
+    rows = score_table(conform_documents(docs, feed), _model(spark, args, feed), feed)
+    append_rows(rows, args.sink, fmt=args.sink_format, options=_options(args.sink_option))
+
+
 def run_word_count(args) -> None:
     spark = build_session(app_name="newslens-word-count")
-    docs = read_collection(spark, args.source, fmt=args.format)
+    docs = read_collection(spark, args.source, fmt=args.format, options=_options(args.source_option))
     stop = load_stopwords(read_stopword_file(spark, args.stopwords)) if args.stopwords else default_stopwords()
     top = most_common_words(docs.select(F.col(args.text_column).alias("text")), stop, k=args.k)
-    top.write.mode("overwrite").format(args.output_format).save(args.output)
+    top.write.mode("overwrite").format(args.output_format).options(**_options(args.output_option)).save(args.output)
 
 
 def run_train(args) -> None:
@@ -87,15 +105,27 @@ def parser() -> argparse.ArgumentParser:
         sp.add_argument("--checkpoint", required=True)
         sp.add_argument("--available-now", action="store_true", help="process what is there, then stop")
 
+    def scoring_args(sp):
+        sp.add_argument("--sink", required=True)
+        sp.add_argument("--sink-format", default="parquet")
+        sp.add_argument("--sink-option", action="append", help="key=value writer option, repeatable")
+        model = sp.add_mutually_exclusive_group(required=True)
+        model.add_argument("--model", help="saved model folder")
+        model.add_argument("--lexicon", help="Parquet table of lexicon entries (stand-in linear model)")
+
     s = sub.add_parser("sentiment")
     stream_args(s)
-    s.add_argument("--sink", required=True)
-    s.add_argument("--sink-format", default="parquet")
-    model = s.add_mutually_exclusive_group(required=True)
-    model.add_argument("--model", help="saved model folder")
-    model.add_argument("--lexicon", help="Parquet table of lexicon entries (stand-in linear model)")
+    scoring_args(s)
     s.set_defaults(run=run_sentiment)
 
+    b = sub.add_parser("score")
+    b.add_argument("--feed", required=True, choices=["german", "english", "forum"], help="whose fields, language and output the collection has")
+    b.add_argument("--source", required=True)
+    b.add_argument("--format", default="parquet")
+    b.add_argument("--source-option", action="append", help="key=value reader option, repeatable")
+    scoring_args(b)
+    b.set_defaults(run=run_score)
+
     c = sub.add_parser("current-state")
     stream_args(c)
     c.add_argument("--table", required=True)
@@ -104,11 +134,13 @@ def parser() -> argparse.ArgumentParser:
     w = sub.add_parser("word-count")
     w.add_argument("--source", required=True)
     w.add_argument("--format", default="parquet")
+    w.add_argument("--source-option", action="append", help="key=value reader option, repeatable")
     w.add_argument("--text-column", default="text")
     w.add_argument("--stopwords", help="text file, one stop word per line (default: Spark's English and German lists)")
     w.add_argument("--k", type=int, default=20)
     w.add_argument("--output", required=True)
     w.add_argument("--output-format", default="parquet")
+    w.add_argument("--output-option", action="append", help="key=value writer option, repeatable")
     w.set_defaults(run=run_word_count)
 
     t = sub.add_parser("train")

@@ -7,7 +7,7 @@ aggregate it per feed, day, week, category, outlet or linked article.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslens.functions.text import clean_label, is_blank, is_stopword, tokenize
@@ -28,7 +28,7 @@ from newslens.plans.common import (
     write_work_table,
 )
 from newslens.session import work_root
-from newslens.sources.feeds import FEEDS, FORUM, NEWS_FEEDS, SHARED_FIELDS, FeedSpec
+from newslens.sources.feeds import FEEDS, FORUM, NEWS_FEEDS, FeedSpec
 from newslens.sources.tables import read_archive
 
 LABELS = ("positive", "negative", "neutral")
@@ -39,16 +39,19 @@ def scored_current_documents(
     data_dir: str,
     feeds: tuple[FeedSpec, ...] = FEEDS,
     with_first_time: bool = False,
+    fields: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Current documents of ``feeds`` with ``result`` (lower case) and the three scores."""
+    """Current documents of ``feeds`` with ``text``, ``fields``, ``result`` (lower case) and the three scores."""
     model = lexicon_model(spark, data_dir)
-    current = all_current_documents(changes_by_feed(spark, data_dir, feeds), SHARED_FIELDS, with_first_time)
+    current = all_current_documents(changes_by_feed(spark, data_dir, feeds), ("text", *fields), with_first_time)
     return lower_result(model.score_feeds(current, feeds))
 
 
-def current_documents(spark: SparkSession, data_dir: str, feeds: tuple[FeedSpec, ...] = FEEDS) -> DataFrame:
-    """Current documents of ``feeds`` in the shared schema, unscored."""
-    return all_current_documents(changes_by_feed(spark, data_dir, feeds))
+def current_documents(
+    spark: SparkSession, data_dir: str, feeds: tuple[FeedSpec, ...] = FEEDS, fields: tuple[str, ...] = ()
+) -> DataFrame:
+    """Current documents of ``feeds`` with ``text`` and ``fields``, unscored."""
+    return all_current_documents(changes_by_feed(spark, data_dir, feeds), ("text", *fields))
 
 
 def current_document_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +78,7 @@ def daily_sentiment_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and cleaned category: how current documents split into the labels."""
-    docs = scored_current_documents(spark, data_dir).withColumn("category", clean_label("category"))
+    docs = scored_current_documents(spark, data_dir, fields=("category",)).withColumn("category", clean_label("category"))
     out = docs.groupBy("feed", "category").agg(F.count(F.lit(1)).alias("documents"), *label_counts())
     return out.withColumn(
         "negative_share", F.when(F.col("scored") > 0, F.col("negative") / F.col("scored"))
@@ -84,7 +87,7 @@ def category_sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_sentiment_trend_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly mean tone (positive minus negative) per feed and cleaned category."""
-    docs = scored_current_documents(spark, data_dir, with_first_time=True)
+    docs = scored_current_documents(spark, data_dir, with_first_time=True, fields=("category",))
     return docs.groupBy(
         "feed", clean_label("category").alias("category"), utc_week_start("first_time").alias("week_start")
     ).agg(
@@ -124,14 +127,14 @@ def most_negative_articles(spark: SparkSession, data_dir: str, k: int = 10) -> D
     """The ``k`` current news articles per news feed with the highest negative score."""
     # Scores are null exactly when the text has no tokens; testing the text keeps the
     # filter cheap (a filter on the score would be pushed below the scoring and repeat it).
-    docs = scored_current_documents(spark, data_dir, NEWS_FEEDS).where(~is_blank(F.col("text")))
+    docs = scored_current_documents(spark, data_dir, NEWS_FEEDS, fields=("title",)).where(~is_blank(F.col("text")))
     top = ranked(docs, [F.col("negative").desc(), F.col("document_key").asc()], k, ["feed"])
     return top.select("feed", "rank", "document_key", "title", "negative")
 
 
 def outlet_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label counts per cleaned outlet name across all feeds."""
-    docs = scored_current_documents(spark, data_dir)
+    docs = scored_current_documents(spark, data_dir, fields=("source",))
     return docs.groupBy(clean_label("source").alias("source")).agg(
         F.count(F.lit(1)).alias("documents"), *label_counts()
     )
@@ -143,7 +146,7 @@ def linked_discussion_sentiment(spark: SparkSession, data_dir: str) -> DataFrame
     Posts are first reduced to one row per url (partial aggregation absorbs a
     heavily linked url), then joined to the articles on url.
     """
-    docs = scored_current_documents(spark, data_dir)
+    docs = scored_current_documents(spark, data_dir, fields=("url",))
     posts = docs.where((F.col("feed") == "forum") & F.col("url").isNotNull())
     per_url = posts.groupBy("url").agg(
         F.count(F.lit(1)).alias("posts"),
@@ -173,7 +176,7 @@ def top_words_per_feed(spark: SparkSession, data_dir: str, k: int = 20) -> DataF
 
 def top_words_per_category(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` commonest cleaned words per feed and cleaned category."""
-    docs = current_documents(spark, data_dir).withColumn("category", clean_label("category"))
+    docs = current_documents(spark, data_dir, fields=("category",)).withColumn("category", clean_label("category"))
     words = explode_clean_words(docs, stopwords(spark, data_dir), keep=["feed", "category"])
     return top_words_per_group(word_counts(words, ["feed", "category"]), ["feed", "category"], k)
 
@@ -255,11 +258,14 @@ def ingest_lag_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_
     return out.select("feed", "events", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"), F.col("q")[2].alias("p99"))
 
 
-def new_documents(spark: SparkSession, data_dir: str, feeds: tuple[FeedSpec, ...] = FEEDS) -> DataFrame:
-    """Distinct insert events with a full document: ``feed, event_id, cluster_time, text``."""
+def new_documents(
+    spark: SparkSession, data_dir: str, feeds: tuple[FeedSpec, ...] = FEEDS, after: Column | None = None
+) -> DataFrame:
+    """Distinct insert events with a full document, of ``after`` only later ones: ``feed, event_id, cluster_time, text``."""
+    later = F.lit(True) if after is None else F.col("cluster_time") > after
     parts = [
         dedupe_events(
-            events.where((F.col("operation_type") == "insert") & has_document()).select(
+            events.where((F.col("operation_type") == "insert") & has_document() & later).select(
                 "event_id", "cluster_time", "full_document.text"
             )
         ).select(F.lit(feed.name).alias("feed"), "*")
@@ -270,15 +276,16 @@ def new_documents(spark: SparkSession, data_dir: str, feeds: tuple[FeedSpec, ...
 
 def trending_words(spark: SparkSession, data_dir: str, k: int = 20, min_recent: int = 20) -> DataFrame:
     """Words whose use in new documents rose most in the last week against the week before."""
-    docs = new_documents(spark, data_dir)
-    last = docs.agg(F.unix_micros(F.max("cluster_time"))).first()[0]
+    inserted = (F.col("operation_type") == "insert") & has_document()
+    times = union_all([events.where(inserted).select("cluster_time") for events in changes_by_feed(spark, data_dir).values()])
+    last = times.agg(F.unix_micros(F.max("cluster_time"))).first()[0]
     if last is None:
         return spark.createDataFrame([], "rank int, word string, recent bigint, previous bigint, ratio double")
-    end = F.timestamp_micros(F.lit(last))
-    week = F.expr("INTERVAL 7 DAYS")
-    window = docs.where((F.col("cluster_time") > end - week - week) & (F.col("cluster_time") <= end))
+    # Whole days of 24 hours, whatever the session's clock does.
+    week = 7 * 86_400_000_000
+    window = new_documents(spark, data_dir, after=F.timestamp_micros(F.lit(last - 2 * week)))
     words = explode_clean_words(
-        window.select((F.col("cluster_time") > end - week).alias("is_recent"), "text"),
+        window.select((F.col("cluster_time") > F.timestamp_micros(F.lit(last - week))).alias("is_recent"), "text"),
         stopwords(spark, data_dir),
         keep=["is_recent"],
     )
@@ -337,7 +344,7 @@ def syndicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     first narrowed to candidate (hash, length) groups with two or more documents, so the texts of
     unique documents are not shuffled a second time.
     """
-    docs = current_documents(spark, data_dir).where(~is_blank(F.col("text"))).select(
+    docs = current_documents(spark, data_dir, fields=("source",)).where(~is_blank(F.col("text"))).select(
         "feed", "document_key", "text", clean_label("source").alias("outlet"),
         F.xxhash64("text").alias("h"), F.length("text").alias("n"),
     )
@@ -366,7 +373,7 @@ def distinctive_words_per_category(spark: SparkSession, data_dir: str, k: int =
     current documents cleaned as in the word counts; words used fewer than ``min_count`` times in the
     category are left out. Ranked by lift, then count descending, then word.
     """
-    docs = current_documents(spark, data_dir).withColumn("category", clean_label("category"))
+    docs = current_documents(spark, data_dir, fields=("category",)).withColumn("category", clean_label("category"))
     per_cat = word_counts(explode_clean_words(docs, stopwords(spark, data_dir), keep=["feed", "category"]), ["feed", "category"])
     per_word = per_cat.groupBy("feed", "word").agg(F.sum("count").alias("feed_count"))
     cat_totals = per_cat.groupBy("feed", "category").agg(F.sum("count").alias("category_words"))

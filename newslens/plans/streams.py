@@ -15,13 +15,12 @@ from pyspark.sql import types as T
 
 from newslens.operators.changes import has_document
 from newslens.operators.sentiment import SentimentModel
-from newslens.plans.common import lexicon_model, stopwords
+from newslens.plans.common import lexicon_model, stopwords, union_all
 from newslens.session import new_work_dir
 from newslens.sources.feeds import ENGLISH, FEEDS, FORUM, GERMAN, FeedSpec
 from newslens.streaming.jobs import (
     current_state_table,
     daily_word_counts,
-    deduplicated,
     feed_stream,
     first_seen_table,
     first_seen_updates,
@@ -51,7 +50,9 @@ def state_partitions(spark: SparkSession) -> int:
 
 def table_stream(spark: SparkSession, data_dir: str, feed: FeedSpec) -> DataFrame:
     """Follow ``<data_dir>/<feed table>.parquet`` as a file stream."""
-    return feed_stream(spark, data_dir.rstrip("/"), feed, file_name=f"{feed.table}.parquet")
+    # A pattern that only the table's own name matches: file streams take folders and patterns, and
+    # a table may be one file or a folder of files.
+    return feed_stream(spark, posixpath.join(data_dir.rstrip("/"), f"{feed.table}.parque[t]"), feed)
 
 
 def _paths(spark: SparkSession, name: str) -> tuple[str, str, str]:
@@ -179,15 +180,12 @@ def running_label_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame
     """Running counts of lexicon labels per feed over distinct full-document events."""
     work, _, checkpoint = _paths(spark, "running_label_counts_stream")
     model = lexicon_model(spark, data_dir)
-    labelled = None
+    labelled = []
     for feed in FEEDS:
         # Score where read (copies score alike); redeliveries are dropped once, on narrow rows.
         docs = table_stream(spark, data_dir, feed).where(has_document()).select("event_id", "cluster_time", "full_document.text")
-        part = model.score(docs, feed).select(
-            F.lit(feed.name).alias("feed"), "event_id", "cluster_time", F.col("sentiment.result").alias("result")
-        )
-        labelled = part if labelled is None else labelled.unionByName(part)
-    counts = running_label_counts(deduplicated(labelled, ["feed", "event_id"]))
+        labelled.append(model.score(docs, feed).select(F.lit(feed.name).alias("feed"), "event_id", F.col("sentiment.result").alias("result")))
+    counts = running_label_counts(union_all(labelled).dropDuplicates(["feed", "event_id"]))
     table = UpsertTable(spark, posixpath.join(work, "table"), keys=["feed", "result"])
     start_upserted_aggregate(counts, table, checkpoint, AVAILABLE_NOW, state_partitions(spark)).awaitTermination()
     schema = T.StructType([T.StructField("feed", T.StringType()), T.StructField("result", T.StringType()), T.StructField("events", T.LongType())])
@@ -218,7 +216,7 @@ def forum_reactions_within_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forum posts linking a news article within 24 hours of its first publication (stream-stream join)."""
     _, out, checkpoint = _paths(spark, "forum_reactions_within_day")
     inserted = (F.col("operation_type") == "insert") & has_document()
-    articles = None
+    articles = []
     for feed in (GERMAN, ENGLISH):
         part = table_stream(spark, data_dir, feed).where(inserted & F.col("full_document.url").isNotNull()).select(
             F.lit(feed.name).alias("article_feed"),
@@ -227,7 +225,7 @@ def forum_reactions_within_day(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("cluster_time").alias("article_time"),
             "event_id",
         )
-        articles = part if articles is None else articles.unionByName(part)
+        articles.append(part)
     posts = table_stream(spark, data_dir, FORUM).where(inserted & F.col("full_document.url").isNotNull()).select(
         F.col("document_key").alias("post_key"),
         F.col("full_document.url").alias("post_url"),

@@ -91,10 +91,3 @@ def read_change_stream(
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     return reader.load(source)
-
-
-def read_table_stream(spark: SparkSession, data_dir: str, feed: FeedSpec, **options: str) -> DataFrame:
-    """Stream one change table stored as ``<data_dir>/<table>.parquet``."""
-    return read_change_stream(
-        spark, data_dir.rstrip("/"), feed, file_name=f"{feed.table}.parquet", options=options
-    )

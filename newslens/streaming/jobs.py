@@ -12,12 +12,13 @@ the same checkpoint resumes after the last committed micro-batch.
 * Current-state tables merge each micro-batch into an ``UpsertTable``.
 * Counts use event-time windows with a watermark so that events up to the
   allowed lateness still count in their window and old state is dropped;
-  redeliveries are removed by ``dropDuplicatesWithinWatermark``.
+  redeliveries are removed by ``dropDuplicatesWithinWatermark``. Every feed has its own watermark.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,9 +93,18 @@ def start_sentiment_stream(
     return _start(writer, checkpoint, trigger, sink)
 
 
-def deduplicated(events: DataFrame, keys: Sequence[str] = ("event_id",), lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def watermarked(feeds: Sequence[DataFrame], time: str, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """The union of several feeds, each with its own watermark.
+
+    Feeds advance at their own pace. With one watermark over the union, the feed that is
+    ahead would make the events of the others late; this way the slowest feed decides.
+    """
+    return reduce(DataFrame.unionByName, [feed.withWatermark(time, lateness) for feed in feeds])
+
+
+def deduplicated(feeds: Sequence[DataFrame], keys: Sequence[str] = ("event_id",), lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Drop redelivered events across micro-batches, keeping dedup state for ``lateness``."""
-    return events.withWatermark("cluster_time", lateness).dropDuplicatesWithinWatermark(list(keys))
+    return watermarked(feeds, "cluster_time", lateness).dropDuplicatesWithinWatermark(list(keys))
 
 
 def start_exactly_once_scores(
@@ -103,12 +113,14 @@ def start_exactly_once_scores(
     model: SentimentModel,
     sink: str,
     checkpoint: str,
-    lateness: str = DEFAULT_LATENESS,
     trigger: dict | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """One scored row per distinct full-document event, written exactly once to files.
 
+    However late an event or a copy of it arrives, it counts once: the ids of all events stay in
+    the state store, which keeps them on disk.
+
     Copies of an event are identical, so each row is scored where it is read
     and the deduplication shuffles ids, times and scores instead of texts.
     """
@@ -117,7 +129,7 @@ def start_exactly_once_scores(
         "event_id", "cluster_time", "operation_type", "document_key",
         *[F.col(f"sentiment.{c}").alias(c) for c in ("result", "positive", "negative", "neutral")],
     )
-    rows = deduplicated(scored, ["event_id"], lateness)
+    rows = scored.dropDuplicates(["event_id"])
     return _start(
         rows.writeStream.format("parquet").outputMode("append"), checkpoint, trigger, sink,
         rows.sparkSession, state_partitions,
@@ -196,10 +208,7 @@ def hourly_change_counts(events_by_feed: dict[str, DataFrame], lateness: str = D
         events.select(F.lit(name).alias("feed"), "event_id", "cluster_time", "operation_type")
         for name, events in events_by_feed.items()
     ]
-    events = parts[0]
-    for part in parts[1:]:
-        events = events.unionByName(part)
-    distinct = deduplicated(events, ["feed", "event_id"], lateness)
+    distinct = deduplicated(parts, ["feed", "event_id"], lateness)
     counts = distinct.groupBy("feed", F.window("cluster_time", "1 hour"), "operation_type").agg(
         F.count(F.lit(1)).alias("events")
     )
@@ -209,7 +218,7 @@ def hourly_change_counts(events_by_feed: dict[str, DataFrame], lateness: str = D
 def daily_word_counts(events: DataFrame, stopwords: Sequence[str], lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Streaming count of cleaned words of newly published documents per UTC day."""
     inserts = events.where((F.col("operation_type") == "insert") & has_document())
-    distinct = deduplicated(inserts.select("event_id", "cluster_time", "full_document.text"), ["event_id"], lateness)
+    distinct = deduplicated([inserts.select("event_id", "cluster_time", "full_document.text")], ["event_id"], lateness)
     words = distinct.select("cluster_time", F.explode(clean_words(F.col("text"), stopwords)).alias("word"))
     counts = words.groupBy(F.window("cluster_time", "1 day"), "word").agg(F.count(F.lit(1)).alias("count"))
     return counts.select(utc_day(F.col("window.start")).alias("day"), "word", "count")
@@ -238,15 +247,15 @@ def first_seen_table(spark: SparkSession, path: str) -> UpsertTable:
 
 
 def reactions_within(
-    articles: DataFrame,
+    articles: Sequence[DataFrame],
     posts: DataFrame,
-    within: str = "24 hours",
+    hours: int = 24,
     lateness: str = DEFAULT_LATENESS,
     salts: int = 8,
 ) -> DataFrame:
-    """Stream-stream join: posts linking an article's url within ``within`` of its publication.
+    """Stream-stream join: posts linking an article's url within ``hours`` of its publication.
 
-    ``articles``: ``article_feed, article_key, url, article_time, event_id``;
+    ``articles``, one stream for each feed: ``article_feed, article_key, url, article_time, event_id``;
     ``posts``: ``post_key, post_url, post_time, event_id``. Both sides are
     deduplicated by event and watermarked, so join state is dropped once no
     event can still match. Streams get no adaptive skew handling, so the join
@@ -256,7 +265,7 @@ def reactions_within(
     every matching pair still meets exactly once.
     """
     a = (
-        articles.withWatermark("article_time", lateness)
+        watermarked(articles, "article_time", lateness)
         .dropDuplicatesWithinWatermark(["article_feed", "event_id"])
         .drop("event_id")
         .withColumn("article_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
@@ -271,7 +280,10 @@ def reactions_within(
         (F.col("post_url") == F.col("url"))
         & (F.col("post_salt") == F.col("article_salt"))
         & (F.col("post_time") >= F.col("article_time"))
-        & (F.col("post_time") <= F.col("article_time") + F.expr(f"INTERVAL {within}"))
+        # Spark drops join state by this bound. It is two hours wider, as interval arithmetic follows
+        # the session's clock changes; the next condition is exact.
+        & (F.col("post_time") <= F.col("article_time") + F.expr(f"INTERVAL {hours + 2} HOURS"))
+        & (F.unix_micros("post_time") - F.unix_micros("article_time") <= hours * 3_600_000_000)
     )
     joined = a.join(p, cond, "inner")
     return joined.select(

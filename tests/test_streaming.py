@@ -219,7 +219,7 @@ def test_reactions_join_across_batches(spark, sf001, work):
         )
 
     pairs = reactions_within(
-        article_side(stream(GERMAN), "german").unionByName(article_side(stream(ENGLISH), "english")),
+        [article_side(stream(GERMAN), "german"), article_side(stream(ENGLISH), "english")],
         post_side(stream(FORUM)),
     )
     sink, ckpt = os.path.join(work, "sink"), os.path.join(work, "ckpt")
