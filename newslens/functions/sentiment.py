@@ -79,25 +79,6 @@ def lexicon_class_sums(tokens: Column, lexicon: Lexicon, limit: int) -> Column:
     return F.aggregate(hits, zero, add)
 
 
-def lexicon_sentiment(
-    text: Column,
-    lexicon: Lexicon,
-    limit: int,
-    labels: tuple[str, str, str],
-    tokens: Column | None = None,
-) -> Column:
-    """Score ``text`` with the linear lexicon model as a sentiment struct.
-
-    Pass precomputed ``tokens`` to reuse one tokenization. The label is
-    decided on the exact integer sums, the scores are their softmax.
-    """
-    toks = tokens if tokens is not None else tokenize(text)
-    sums = lexicon_class_sums(toks, lexicon, limit)
-    p, n, u = sums["p"], sums["n"], sums["u"]
-    sp, sn, su = softmax3(p, n, u)
-    return sentiment_struct(F.size(toks) > 0, choose_label(p, n, u, labels), sp, sn, su)
-
-
 def annotation_sentiment(annotations: Column, score_keys: tuple[str, str, str]) -> Column:
     """Sentiment struct from annotation-shaped classifier output.
 

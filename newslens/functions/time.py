@@ -30,12 +30,6 @@ def utc_week_start(ts: Column | str) -> Column:
     return F.date_from_unix_date(d - F.pmod(d + F.lit(3), F.lit(7)))
 
 
-def utc_hour_start(ts: Column | str) -> Column:
-    """The timestamp truncated to its UTC hour."""
-    micros = F.unix_micros(_col(ts))
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
-
-
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """``end - start`` in seconds with microsecond precision, as a double."""
     return (F.unix_micros(_col(end)) - F.unix_micros(_col(start))) / F.lit(float(MICROS_PER_SECOND))

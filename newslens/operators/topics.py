@@ -1,11 +1,9 @@
 """Topic clusters of documents from their cleaned words (Spark ML LDA).
 
-Documents become term-count vectors over a vocabulary learned from the
-corpus (words used in at least ``min_df`` documents, at most ``vocab_size``
-words); LDA with ``k`` topics is fitted with the online optimizer, which
-samples mini-batches of documents per iteration, so it scales with the
-cluster. Each document is assigned its most probable topic, and every topic
-is described by its highest-weighted words.
+Documents become counts of hashed words, so no vocabulary is held anywhere and no word is
+left out. LDA with ``k`` topics, fitted by
+expectation maximisation, reads all of them in every pass. Each document is assigned its
+most probable topic, and every topic is described by the words its documents use most.
 """
 
 from __future__ import annotations
@@ -13,12 +11,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newslens.functions.text import clean_words
+from newslens.operators.words import top_words_per_group, word_counts
 from newslens.session import work_root
 
 
@@ -27,44 +26,33 @@ def topic_clusters(
     stopwords: Sequence[str],
     keys: Sequence[str],
     k: int = 8,
-    vocab_size: int = 10_000,
-    min_df: float = 2.0,
-    max_iter: int = 20,
+    num_features: int = 1 << 16,
+    max_iter: int = 10,
     seed: int = 17,
     top_words: int = 10,
     text: str = "text",
 ) -> DataFrame:
     """``keys..., topic, weight, topic_words``: each document's most probable topic.
 
-    Documents without cleaned words in the vocabulary get a null topic.
+    Every word counts, by its hash, and every pass of the model reads all documents. The
+    ``topic_words`` are the ones most used in the topic's documents. Documents without cleaned
+    words get a null topic.
     """
-    # The vocabulary fit and every optimizer pass read the corpus: write the cleaned word
-    # arrays once to the checkpoint folder instead of re-deriving the documents each time.
+    # Every pass reads the corpus: write the cleaned word arrays once to the checkpoint
+    # folder instead of re-deriving the documents each time.
     work_root(docs.sparkSession)
     words = docs.select(*keys, clean_words(F.col(text), stopwords).alias("__words")).checkpoint()
-    vectorizer = CountVectorizer(inputCol="__words", outputCol="__counts", vocabSize=vocab_size, minDF=min_df)
-    vocab_model = vectorizer.fit(words)
-    counted = vocab_model.transform(words)
-    lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", featuresCol="__counts", topicDistributionCol="__dist")
-    lda_model = lda.fit(counted.where(F.size("__words") > 0))
-    vocabulary = vocab_model.vocabulary
-    # k topics x top_words term indices: a small, bounded description.
-    described = lda_model.describeTopics(top_words).select("topic", "termIndices").collect()
-    topic_words = docs.sparkSession.createDataFrame(
-        [(int(r.topic), [vocabulary[i] for i in r.termIndices]) for r in described],
-        "topic int, topic_words array<string>",
-    )
+    counted = HashingTF(inputCol="__words", outputCol="__counts", numFeatures=num_features).transform(words.where(F.size("__words") > 0))
+    lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="em", featuresCol="__counts", topicDistributionCol="__dist")
     dist = vector_to_array(F.col("__dist"))
-    assigned = lda_model.transform(counted).select(
-        *keys,
-        F.size("__words").alias("__n"),
-        F.array_position(dist, F.array_max(dist)).cast("int").alias("__pos"),
-        F.array_max(dist).alias("weight"),
-    )
-    assigned = assigned.select(
-        *keys,
-        F.when(F.col("__n") > 0, F.col("__pos") - 1).alias("topic"),
-        F.when(F.col("__n") > 0, F.col("weight")).alias("weight"),
-    )
+    none = words.where(F.size("__words") == 0).select(*keys, F.lit(None).cast("int").alias("topic"), F.lit(None).cast("double").alias("weight"))
+    if counted.isEmpty():
+        return none.withColumn("topic_words", F.lit(None).cast("array<string>"))
+    assigned = lda.fit(counted).transform(counted).select(
+        *keys, "__words", (F.array_position(dist, F.array_max(dist)) - 1).cast("int").alias("topic"), F.array_max(dist).alias("weight")
+    ).checkpoint()
+    uses = word_counts(assigned.select("topic", F.explode("__words").alias("word")), ["topic"])
+    leading = top_words_per_group(uses, ["topic"], top_words).groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("rank", "word"))).alias("leading"))
+    topic_words = leading.select("topic", F.col("leading.word").alias("topic_words"))
     # k rows of topic descriptions: a bounded broadcast side.
-    return assigned.join(F.broadcast(topic_words), "topic", "left").select(*keys, "topic", "weight", "topic_words")
+    return assigned.select(*keys, "topic", "weight").union(none).join(F.broadcast(topic_words), "topic", "left").select(*keys, "topic", "weight", "topic_words")

@@ -52,17 +52,6 @@ def explode_clean_words(
     )
 
 
-def with_clean_words(
-    df: DataFrame,
-    stopwords: Sequence[str],
-    text: str = "text",
-    out: str = "features",
-    keep_chars: str = ASCII_KEEP,
-) -> DataFrame:
-    """Add the ordered cleaned word array of each row (no shuffle, one row per input row)."""
-    return df.withColumn(out, clean_words(F.col(text), stopwords, keep_chars))
-
-
 def word_counts(words: DataFrame, keys: Sequence[str] = (), word: str = "word") -> DataFrame:
     """Occurrences per (keys..., word)."""
     return words.groupBy(*keys, word).agg(F.count(F.lit(1)).alias("count"))

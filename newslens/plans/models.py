@@ -22,7 +22,7 @@ from newslens.operators.sentiment import lower_result
 from newslens.plans.common import changes_by_feed, union_all, write_table
 from newslens.plans.judgments import confusion
 from newslens.plans.streams import scored_stream
-from newslens.session import new_work_dir
+from newslens.session import new_work_dir, work_root
 from newslens.sources.feeds import ENGLISH, FORUM, GERMAN, FeedSpec
 from newslens.sources.tables import read_archive, read_table
 
@@ -138,8 +138,11 @@ def backfill_archive(spark: SparkSession, archive: DataFrame, model, path: str)
 
 
 def archive_sentiment_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch-score the archive with the German model into a label table keyed by ``doc_oid``."""
-    path = new_work_dir(spark, "archive_sentiment_backfill")
+    """Batch-score the archive with the German model into a label table keyed by ``doc_oid``.
+
+    The table has one place in the work folder, so a rerun replaces it.
+    """
+    path = posixpath.join(work_root(spark), "newslens", "archive_sentiment")
     return backfill_archive(spark, read_archive(spark, data_dir), sentiment_models(spark, data_dir), path)
 
 

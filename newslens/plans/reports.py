@@ -7,6 +7,8 @@ aggregate it per feed, day, week, category, outlet or linked article.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,7 @@ from newslens.sources.feeds import FEEDS, FORUM, NEWS_FEEDS, FeedSpec
 from newslens.sources.tables import read_archive
 
 LABELS = ("positive", "negative", "neutral")
+WITH_ARCHIVE = (*(feed.name for feed in FEEDS), "archive")
 
 
 def scored_current_documents(
@@ -188,6 +191,12 @@ def feed_and_archive_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.unionByName(archive)
 
 
+def with_every_feed(df: DataFrame, feeds: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """One row for each of ``feeds``; a feed without a row in ``df`` gets one with zero ``counts``."""
+    names = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(name) for name in feeds])).alias("feed"))
+    return names.join(df, "feed", "left").fillna(0, list(counts)).select(*df.columns)
+
+
 def stopword_share_per_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of tokens that are stop words, per feed and for the archive."""
     stop = stopwords(spark, data_dir)
@@ -196,6 +205,7 @@ def stopword_share_per_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         "feed", F.size("t").alias("n"), F.size(F.filter("t", lambda x: is_stopword(x, stop))).alias("s")
     )
     out = per_doc.groupBy("feed").agg(F.sum("n").cast("long").alias("tokens"), F.sum("s").cast("long").alias("stopwords"))
+    out = with_every_feed(out, WITH_ARCHIVE, ["tokens", "stopwords"])
     return out.withColumn("share", F.when(F.col("tokens") > 0, F.col("stopwords") / F.col("tokens")))
 
 
@@ -210,7 +220,7 @@ def vocabulary_size_per_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(F.col("count") == 1, F.lit(1))).alias("singletons"),
     )
     # One row per feed on each side: four rows at any data size.
-    out = docs.join(F.broadcast(vocab), "feed", "left")
+    out = with_every_feed(docs, WITH_ARCHIVE, ["documents"]).join(F.broadcast(vocab), "feed", "left")
     return out.select(
         "feed",
         "documents",
@@ -255,6 +265,7 @@ def ingest_lag_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_
     ]
     q = F.percentile_approx("lag", [0.5, 0.95, 0.99], accuracy)
     out = union_all(parts).groupBy("feed").agg(F.count(F.lit(1)).alias("events"), q.alias("q"))
+    out = with_every_feed(out, [feed.name for feed in FEEDS], ["events"])
     return out.select("feed", "events", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"), F.col("q")[2].alias("p99"))
 
 

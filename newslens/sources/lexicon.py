@@ -13,8 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_LEXICON_TERMS = 200_000
-
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -22,23 +20,12 @@ class Lexicon:
     weights: dict[str, tuple[int, int, int]]  # term -> (positive, negative, neutral)
 
 
-def load_lexicons(entries: DataFrame, langs: tuple[str, ...], max_terms: int = MAX_LEXICON_TERMS) -> dict[str, Lexicon]:
-    """The lexicons of ``langs``, read in one pass and bounded to ``max_terms`` entries in all."""
-    rows = (
-        entries.where(F.col("lang").isin(*langs))
-        .select("lang", "term", "positive", "negative", "neutral")
-        .limit(max_terms + 1)
-        .collect()
-    )
-    if len(rows) > max_terms:
-        raise ValueError(f"lexicon has more than {max_terms} terms for {langs}")
+def load_lexicons(entries: DataFrame, langs: tuple[str, ...]) -> dict[str, Lexicon]:
+    """The lexicons of ``langs``, read in one pass. A lexicon is a fixed word list that every task holds."""
+    rows = entries.where(F.col("lang").isin(*langs)).select("lang", "term", "positive", "negative", "neutral").collect()
     weights: dict[str, dict[str, tuple[int, int, int]]] = {lang: {} for lang in langs}
     for row in rows:
         if row.term in weights[row.lang]:
             raise ValueError(f"term {row.term!r} appears twice in the {row.lang!r} lexicon")
         weights[row.lang][row.term] = (int(row.positive), int(row.negative), int(row.neutral))
     return {lang: Lexicon(lang=lang, weights=w) for lang, w in weights.items()}
-
-
-def load_lexicon(entries: DataFrame, lang: str, max_terms: int = MAX_LEXICON_TERMS) -> Lexicon:
-    return load_lexicons(entries, (lang,), max_terms)[lang]

@@ -13,9 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Upper bound on distinct stop words held in a plan literal.
-MAX_STOPWORDS = 100_000
-
 
 def read_stopword_file(spark: SparkSession, path: str) -> DataFrame:
     """Read a stop-word text file on any Spark file system as ``line_no, line``.
@@ -32,22 +29,14 @@ def stopword_list(lines: DataFrame) -> DataFrame:
     return lines.groupBy(F.lower(F.col("line")).alias("word")).agg(F.count(F.lit(1)).alias("lines"))
 
 
-def load_stopwords(lines: DataFrame, max_words: int = MAX_STOPWORDS) -> list[str]:
-    """Distinct lower-cased lines, as a list bounded by ``max_words``.
+def load_stopwords(lines: DataFrame) -> list[str]:
+    """Distinct lower-cased lines, a fixed word list that every task holds.
 
     Lower-casing happens in Spark so that tokens and stop words are folded
     by the same function.
     """
-    words = (
-        lines.select(F.lower(F.col("line")).alias("word"))
-        .where(F.col("word").isNotNull())
-        .distinct()
-        .limit(max_words + 1)
-        .collect()
-    )
-    if len(words) > max_words:
-        raise ValueError(f"stop-word list has more than {max_words} distinct words")
-    return sorted(row.word for row in words)
+    words = lines.select(F.lower(F.col("line")).alias("word")).where(F.col("word").isNotNull()).distinct()
+    return sorted(row.word for row in words.collect())
 
 
 def default_stopwords(languages: tuple[str, ...] = ("english", "german")) -> list[str]:

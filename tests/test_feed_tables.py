@@ -10,6 +10,7 @@ from newslens import jobs
 from newslens.functions.text import is_blank
 from newslens.operators.sentiment import LexiconModel
 from newslens.plans import reports, streams
+from newslens.plans.models import backfill_archive
 from newslens.session import work_root
 from newslens.sources.feeds import FEEDS, FORUM, GERMAN
 from newslens.streaming.jobs import feed_stream, hourly_change_counts, start_exactly_once_scores
@@ -103,3 +104,19 @@ def test_jobs_pass_options_to_source_and_sink(spark, tmp_path, sf0001):
 
 def test_work_folder_is_the_one_that_the_session_names(spark):
     assert work_root(spark) == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+
+
+def test_feeds_without_events_keep_their_row(spark, sf0001, tmp_path):
+    for name in [*(f.table for f in FEEDS), "stopword_lines", "archive_articles"]:
+        table = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        (table.limit(0) if name == FORUM.table else table).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for query, count in ((reports.stopword_share_per_feed, "tokens"), (reports.vocabulary_size_per_feed, "documents"), (reports.ingest_lag_quantiles, "events")):
+        assert {r.feed: r[count] for r in query(spark, str(tmp_path)).collect()}["forum"] == 0
+
+
+def test_a_second_backfill_replaces_the_table(spark, sf0001, tmp_path):
+    model = LexiconModel.from_entries(spark.read.parquet(f"{sf0001}/sentiment_lexicon.parquet"), ("de",))
+    archive = spark.read.parquet(f"{sf0001}/archive_articles.parquet")
+    once = rows_of(backfill_archive(spark, archive, model, str(tmp_path / "labels")))
+    assert rows_of(backfill_archive(spark, archive, model, str(tmp_path / "labels"))) == once
+    assert len(once) == archive.count()

@@ -193,7 +193,7 @@ def test_topic_clusters_separate_planted_topics(spark):
         vocab = sport if i % 2 == 0 else money
         rows.append((str(i), " ".join(vocab[(i + j) % 6] for j in range(12))))
     docs = spark.createDataFrame(rows, "id string, text string")
-    out = topic_clusters(docs, [], ["id"], k=2, max_iter=50, min_df=1.0).collect()
+    out = topic_clusters(docs, [], ["id"], k=2, max_iter=50).collect()
     by_topic = {}
     for r in out:
         by_topic.setdefault(r.topic, set()).add(int(r.id) % 2)
