@@ -43,7 +43,7 @@ def item_windows(benchmark: DataFrame, window: int, shingle: int) -> DataFrame:
     return (
         windows.groupBy("window", "size").agg(F.collect_set(F.coalesce(F.col("item_id").cast("string"), F.lit(""))).alias("items"))
         .withColumn("grain", F.least(F.lit(shingle), "size"))
-    )
+    )
 
 
 def _shingles(df: DataFrame, words: str, grain: Column | str, *keep: str) -> DataFrame:
@@ -76,7 +76,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     candidates = (
         places.join(rarest, "shingle").where("at >= offset")
         .select(F.col("doc_id").alias("_doc"), F.struct((F.col("at") - F.col("offset") + 1).alias("at"), "window").alias("candidate"))
-    )
+    )
     named = windows.select("window", "items")
     candidates = candidates.join(named, F.col("candidate.window") == F.col("window")).select("_doc", F.struct("candidate.at", "window", "items").alias("candidate"))
     by_doc = candidates.groupBy("_doc").agg(F.collect_list("candidate").alias("candidates"))
@@ -110,4 +110,4 @@ def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_contamination(docs, benchmark).select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), is_contaminated().alias("contaminated"),
-    )
+    )

@@ -153,7 +153,7 @@ def _sets(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.Record
         rows = batch.take(pa.array([i for i, _ in found], pa.int64()))
         yield pa.record_batch({
             "group": rows.column(2), "content": rows.column(3), "parts": rows.column(4), "shingles": pa.array([s.tobytes() for _, s in found], pa.binary())
-        })
+        })
 
 
 def similar(sets: list[np.ndarray], threshold: float) -> np.ndarray:

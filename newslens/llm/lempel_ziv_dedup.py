@@ -68,7 +68,7 @@ def _parse(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Record
                 "doc_id": batch.column(0).slice(row, len(at) - 1), "n_words": pa.array(np.diff(words.at)),
                 "n_removed": pa.array(n_removed), "n_factors": pa.array(factors.astype(np.int64)),
                 "kept": pa.Array.from_buffers(pa.string(), len(at) - 1, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(text)]),
-            })
+            })
 
 
 def _joined_words(data: np.ndarray, start: np.ndarray, end: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

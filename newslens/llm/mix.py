@@ -86,7 +86,7 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     plan = literal_table(
         docs.sparkSession, [{"_source": k, "places": p, "blocks": blocks[k]} for k, p in place.items()],
         "_source: string, places: array<bigint>, blocks: bigint",
-    )
+    )
 
     # Numbering a source's documents in one task would not scale, so each is numbered in parts, after the parts before it.
     parts = max(1, -(-sum(count.values()) // NUMBERED_TOGETHER))
@@ -106,7 +106,7 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
         numbered.join(starts, ["_source", "_part"])
         .withColumn("_block", F.floor(number / block)).withColumn("_inside", number % block)
         .withColumn("_nth", nth).withColumn("_slot", slot).where(F.col("_slot") < end)
-    )
+    )
     return mixed.select(
         *docs.columns, (F.col("_slot") * block + F.col("_inside")).alias("position"), F.expr("_nth div blocks").alias("epoch")
     )

@@ -106,7 +106,7 @@ def combined(key: np.ndarray, whole: np.ndarray, doc: np.ndarray, start: np.ndar
     return emit(
         key=key[~again], whole=whole[~again], doc=doc[~again], start=start[~again], n=n[~again],
         ref_doc=np.where(known, doc[lead], 0)[~again], ref_start=np.where(known, start[lead], -1)[~again],
-    )
+    )
 
 
 def own_key(doc: np.ndarray, start: np.ndarray) -> np.ndarray:

@@ -31,7 +31,7 @@ FITTED_ON = 10_000
 GOOD = 0.3
 
 _CLASSES = {"upper": range(65, 91), "digit": range(48, 58), "white": (32, *range(9, 14)), "line": (10,), "mark": (33, 35, 36, 37, 38, 42, 43, 60, 61, 62, 64, 92, 94, 95, 96, 123, 124, 125, 126),
-            "stop": (44, 46, 58, 59, 63), "beyond": range(128, 256)}
+            "stop": (44, 46, 58, 59, 63), "beyond": range(128, 256)}
 _STATISTICS = len(_CLASSES) + 5
 FEATURES = WORD_BUCKETS + _STATISTICS * BINS
 

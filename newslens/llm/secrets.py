@@ -78,7 +78,7 @@ def _literals(items: parser.SubPattern) -> list[tuple[str, ...]]:
 def _spans(rule: Rule) -> Column:
     """Start and end of each match, from the lengths of the matches and of the text between them."""
     pattern = F.lit(rule.pattern)
-    size = lambda c: F.transform(c, lambda x: F.length(x))
+    size = lambda c: F.transform(c, lambda x: F.length(x))
     parts = F.arrays_zip(
         size(F.split("text", rule.pattern, -1)).alias("gap"),
         size(F.regexp_extract_all("text", pattern, F.lit(0))).alias("hit"),
@@ -94,7 +94,7 @@ def _spans(rule: Rule) -> Column:
             ))).alias("spans"),
         ),
         lambda done: done["spans"],
-    )
+    )
     return F.filter(spans, lambda x: x["size"] >= rule.least)
 
 
@@ -112,7 +112,7 @@ def rule_candidates(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFra
     wanted = literal_table(
         docs.sparkSession, [{"kind": k, "branch": i, "gram": g, "needed": n} for k, i, g, n in queries],
         "kind: string, branch: int, gram: string, needed: int",
-    )
+    )
     met = index.join(wanted, "gram").groupBy("doc_id", "kind", "branch", "needed").agg(F.count_distinct("gram").alias("met"))
     return met.where("met = needed").groupBy("doc_id").agg(F.collect_set("kind").alias("kinds"))
 
@@ -163,10 +163,10 @@ def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mark: str =
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document: how many of the base kinds, their digest, and all spans."""
     found = find_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    of = lambda *kinds: F.filter("secrets", lambda x: x["kind"].isin(*kinds))
-    told = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    of = lambda *kinds: F.filter("secrets", lambda x: x["kind"].isin(*kinds))
+    told = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
     base = ("assign", "access", "hex")
     return found.select(
         "doc_id", *[F.size(of(k)).cast("long").alias(f"n_{k}") for k in base],
         F.sha2(told(of(*base)), 256).alias("base_sha256"), told(F.col("secrets")).alias("spans"),
-    )
+    )

@@ -100,7 +100,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
             yield pa.record_batch({
                 "key": pa.array(found["key"][fits]), "doc": pa.array(ids[row + where]), "start": pa.array(found["start"][fits], pa.int32()),
                 "bytes": pa.Array.from_buffers(pa.binary(), len(where), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(taken)]),
-            })
+            })
 
 
 def _sort_passages(batches: Iterator[pa.RecordBatch], window: int, together: int) -> Iterator[pa.RecordBatch]:
@@ -142,7 +142,7 @@ def _keep_rest(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Re
                 "doc_id": batch.column(0).slice(row, len(n_spans)), "n_bytes": pa.array(np.diff(at)),
                 "n_removed": pa.array(n_removed), "n_spans": pa.array(n_spans),
                 "kept": pa.Array.from_buffers(pa.binary(), len(n_spans), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data[~removed])]),
-            })
+            })
 
 
 def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW, gram: int = GRAM, together: int = SORTED_TOGETHER) -> DataFrame:

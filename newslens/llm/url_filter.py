@@ -24,7 +24,7 @@ PATTERN_RULES = {
         "/search/*", "/tag/*", "/tags/*", "/ads/*", "/banner/*", ".doubleclick.*", ".adserver.*", ".tracker.*",
         "casino*", "poker*", "porn*", "escort*", "viagra*",
     )
-}
+}
 
 _TOKEN = "[a-z0-9]+"
 
@@ -85,7 +85,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
         F.when(~F.col("best.rule").startswith("*"), F.col("best.rule")).alias("rule"),
         F.coalesce("best.verdict", F.lit("allow")).alias("verdict"),
         F.when(F.col("best.rule").startswith("*"), F.col("best.rule")).alias("pattern"),
-    )
+    )
 
 
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

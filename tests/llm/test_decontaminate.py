@@ -29,7 +29,7 @@ def plain(text, items):
 def test_matches_a_plain_search(table):
     rng = random.Random(3)
     vocabulary = ["a", "B", "c9", "Été", "été", "ÄB", "d"] + [f"w{i}" for i in range(60)]
-    prose = lambda n: " ".join(rng.choices(vocabulary, k=n))
+    prose = lambda n: " ".join(rng.choices(vocabulary, k=n))
     items = [(i, prose(rng.randint(5, 40))) for i in range(40)] + [(40, "Unique-pair"), (41, "w1"), (42, None), (43, ".,!"), (44, prose(13)), (10, prose(20)), (45, "a a a a a a a a a a a a a a a")]
     docs = []
     for i in range(150):

@@ -31,7 +31,7 @@ def texts():
     """Made-up texts that share passages of many lengths, with odd cases among them."""
     rng = random.Random(4)
     words = ["".join(rng.choices("abcdeé", k=rng.randint(1, 7))) for _ in range(400)]
-    prose = lambda n: " ".join(rng.choices(words, k=n))
+    prose = lambda n: " ".join(rng.choices(words, k=n))
     shared = [prose(n) for n in (15, 19, 20, 21, 40, 90)]
     docs = {i: " ".join(rng.choice([prose(rng.randint(1, 40)), rng.choice(shared)]) for _ in range(rng.randint(1, 6))) for i in range(60)}
     docs |= {60: None, 61: "", 62: " \t\n", 63: docs[7], 64: docs[7], 65: "ab " * 700, 66: "x" * 900, 67: "ab " * 650, 68: "é" * 99, 69: docs[9] + " " + docs[9]}
