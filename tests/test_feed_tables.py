@@ -37,7 +37,7 @@ def as_folders(spark, sf0001, tmp_path_factory):
         streams.german_lexicon_sentiment_stream, streams.exactly_once_forum_scores, streams.forum_current_posts, streams.hourly_change_counts_stream,
         streams.daily_word_counts_stream, streams.running_label_counts_stream, streams.first_seen_urls_stream, streams.forum_reactions_within_day,
     ],
-)
+)
 def test_a_folder_of_files_is_the_same_table(spark, sf0001, as_folders, query):
     found = rows_of(query(spark, as_folders))
     assert found == rows_of(query(spark, sf0001))
@@ -95,7 +95,7 @@ def test_jobs_pass_options_to_source_and_sink(spark, tmp_path, sf0001):
     jobs.main([
         "score", "--feed", "german", "--source", source, "--format", "csv", "--source-option", "header=true", "--source-option", "sep=;",
         "--sink", sink, "--sink-format", "csv", "--sink-option", "header=true", "--sink-option", "sep=|", "--lexicon", f"{sf0001}/sentiment_lexicon.parquet",
-    ])
+    ])
     scored = spark.read.option("header", True).option("sep", "|").csv(sink)
     assert {"title", "result"} <= set(scored.columns) and scored.count() == 2
     jobs.main(["word-count", "--source", source, "--format", "csv", "--source-option", "header=true", "--source-option", "sep=;", "--output", str(tmp_path / "words")])
