@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newslens.functions.sentiment import (
@@ -103,6 +103,21 @@ def score_table(df: DataFrame, model: SentimentModel, feed: FeedSpec) -> DataFra
     return project_scored(model.score(df, feed), feed)
 
 
+def score_by_language(df: DataFrame, models: dict[str, SentimentModel], feeds: dict[str, FeedSpec], language: Column, text: str = "text") -> DataFrame:
+    """Score each row's text with the model that ``language`` names; adds ``model`` and the sentiment fields.
+
+    Every model sees only the texts of its own language, so the table is read once and no text is
+    scored twice.
+    """
+    out = df.withColumn("model", language)
+    found = []
+    for name, model in models.items():
+        own, score = f"__text_{name}", f"__score_{name}"
+        out = model.score(out.withColumn(own, F.when(F.col("model") == name, F.col(text))), feeds[name], own, out=score).drop(own)
+        found.append(score)
+    return out.select(*df.columns, "model", *[F.coalesce(*[F.col(f"{score}.{c}") for score in found]).alias(c) for c in SENTIMENT_FIELDS])
+
+
 def lower_result(df: DataFrame, sentiment: str = "sentiment") -> DataFrame:
     """Flatten a sentiment struct with the result lower-cased."""
     return df.select(

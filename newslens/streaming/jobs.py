@@ -17,16 +17,19 @@ the same checkpoint resumes after the last committed micro-batch.
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from newslens.functions.sentiment import SENTIMENT_FIELDS
 from newslens.functions.text import clean_words
 from newslens.functions.time import utc_day
-from newslens.operators.changes import document_fields, full_documents, has_document, is_delete
+from newslens.operators.changes import current_versions, document_fields, full_documents, has_document, is_delete
 from newslens.operators.sentiment import SentimentModel, project_scored
 from newslens.sources.feeds import FeedSpec
 from newslens.sources.tables import read_change_stream
@@ -136,6 +139,48 @@ def start_exactly_once_scores(
     )
 
 
+def backfill_documents(events: DataFrame, feed: FeedSpec, model: SentimentModel, until: datetime, table: str) -> None:
+    """Score every document that exists at ``until`` and write it to the results table.
+
+    Run again after a failure, it replaces its own part of the table.
+    """
+    existing = current_versions(events.where(F.col("cluster_time") <= F.lit(until)), feed, ["text"])
+    _write_part(_with_scores(existing, feed, model), table, "backfill", 0)
+
+
+def start_following(
+    events: DataFrame,
+    feed: FeedSpec,
+    model: SentimentModel,
+    after: datetime,
+    table: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Score every document version later than ``after`` into the results table that a backfill began.
+
+    Each micro-batch has its own part of the table and replaces it when replayed after a failure.
+    The ids of all events stay in the state store, so redelivered ones count once.
+    """
+    later = events.where((F.col("cluster_time") > F.lit(after)) & has_document() & ~is_delete())
+    docs = later.select("event_id", "cluster_time", "document_key", "full_document.text")
+    rows = _with_scores(docs, feed, model).dropDuplicates(["event_id"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _write_part(batch, table, "stream", batch_id)
+
+    return _start(rows.writeStream.foreachBatch(write), checkpoint, trigger, None, rows.sparkSession, state_partitions)
+
+
+def _with_scores(docs: DataFrame, feed: FeedSpec, model: SentimentModel) -> DataFrame:
+    return model.score(docs, feed).select("event_id", "cluster_time", "document_key", *[f"sentiment.{c}" for c in SENTIMENT_FIELDS])
+
+
+def _write_part(rows: DataFrame, table: str, origin: str, part: int) -> None:
+    rows.write.mode("overwrite").parquet(posixpath.join(table, f"origin={origin}", f"part={part}"))
+
+
 def latest_changes(batch: DataFrame, feed: FeedSpec, fields: Sequence[str] | None = None) -> DataFrame:
     """Per key, the batch's deciding event by the current version rule, deletes as tombstones."""
     wanted = list(fields) if fields is not None else list(feed.fields)
