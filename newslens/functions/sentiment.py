@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from newslens.functions.text import tokenize
 from newslens.sources.lexicon import Lexicon
 
 SENTIMENT_FIELDS = ("result", "positive", "negative", "neutral")

@@ -17,14 +17,16 @@ import sys
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from newslens.operators.changes import conform_documents
+from newslens.operators.quality import split_valid
 from newslens.operators.classifier import TextClassifierModel
 from newslens.operators.sentiment import LexiconModel, SentimentModel, score_table
 from newslens.plans.models import save_trained_models
 from newslens.plans.words import most_common_words
 from newslens.session import build_session
-from newslens.sources.feeds import FeedSpec, feed_by_name
+from newslens.sources.feeds import NEWS_FEEDS, FeedSpec, feed_by_name
 from newslens.sources.stopwords import default_stopwords, load_stopwords, read_stopword_file
 from newslens.sources.tables import read_change_stream, read_collection
 from newslens.streaming.jobs import current_state_table, sentiment_rows, start_current_state
@@ -52,13 +54,27 @@ def _model(spark: SparkSession, args, feed: FeedSpec) -> SentimentModel:
     return TextClassifierModel.load(spark, args.model)
 
 
+def _wait(spark: SparkSession, queries: list[StreamingQuery]) -> None:
+    """Wait for all queries, but no longer than until one fails."""
+    while any(query.isActive for query in queries):
+        spark.streams.awaitAnyTermination()
+        spark.streams.resetTerminated()
+    for query in queries:
+        query.awaitTermination()
+
+
 def run_sentiment(args) -> None:
     spark = build_session(app_name=f"newslens-sentiment-{args.feed}")
     feed = feed_by_name(args.feed)
     model = _model(spark, args, feed)
     events = read_change_stream(spark, args.source, feed, fmt=args.format, file_name=args.file_name, options=_source_options(args))
+    queries = []
+    if args.quarantine:
+        events, failing = split_valid(events, feed, text_required=feed in NEWS_FEEDS)
+        queries.append(append_stream(failing, args.quarantine, f"{args.checkpoint.rstrip('/')}-quarantine", trigger=_trigger(args)))
     rows = sentiment_rows(events, feed, model)
-    append_stream(rows, args.sink, args.checkpoint, fmt=args.sink_format, options=_options(args.sink_option), trigger=_trigger(args)).awaitTermination()
+    queries.append(append_stream(rows, args.sink, args.checkpoint, fmt=args.sink_format, options=_options(args.sink_option), trigger=_trigger(args)))
+    _wait(spark, queries)
 
 
 def run_current_state(args) -> None:
@@ -116,6 +132,7 @@ def parser() -> argparse.ArgumentParser:
     s = sub.add_parser("sentiment")
     stream_args(s)
     scoring_args(s)
+    s.add_argument("--quarantine", help="folder for events that break the feed's rules; without it they are scored too")
     s.set_defaults(run=run_sentiment)
 
     b = sub.add_parser("score")

@@ -80,14 +80,10 @@ class TextClassifierModel:
             ]
         else:
             raise ValueError(f"unknown method {method!r}")
-        model = Pipeline(stages=stages).fit(staged)
-        if model.stages[-1].numClasses != len(CLASSES):
-            if method == "logistic":
-                raise ValueError("could not fit a three-class model on this data")
-            # Naive Bayes only knows the classes it saw; logistic regression takes the
-            # declared three classes from the label metadata, so a missing one is handled.
-            return cls.fit(docs, token_limit, text, label, "logistic", num_features, smoothing, reg_param, max_iter)
-        return cls(model, token_limit)
+        # One empty word for each class: learners only know the classes that they have seen.
+        every_class = docs.sparkSession.createDataFrame([([""], name) for name in CLASSES], f"{_TOKENS} array<string>, name string")
+        seen = staged.unionByName(every_class.select(_TOKENS, _label_index(F.col("name"))))
+        return cls(Pipeline(stages=stages).fit(seen), token_limit)
 
     def save(self, path: str) -> None:
         self.pipeline.write().overwrite().save(posixpath.join(path, "pipeline"))

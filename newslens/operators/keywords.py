@@ -33,7 +33,7 @@ DAMPING = 0.85
 def textrank(
     pairs: Sequence[tuple[str, str]] | None = None,
     damping: float = DAMPING,
-    max_iter: int = 100,
+    max_iter: int = 300,
     tol: float = 1e-8,
     words: Sequence[str] | None = None,
     k: int | None = None,
@@ -45,6 +45,8 @@ def textrank(
     costs O(edges).
     """
     if words is not None:
+        if len(set(words)) == 1:  # a word without neighbours keeps what the formula gives any word
+            return [(str(words[0]), 1.0 - damping)]
         w = np.asarray(words, dtype=object)
         a, b = w[:-1], w[1:]
     else:
@@ -100,7 +102,7 @@ def _rank_batches(keys: Sequence[str], k: int):
 
 def textrank_keywords(docs: DataFrame, stopwords: Sequence[str], keys: Sequence[str], k: int = 10, text: str = "text") -> DataFrame:
     """Top ``k`` TextRank keywords of every document: ``keys..., rank, word, score``."""
-    words = docs.select(*keys, clean_words(F.col(text), stopwords).alias("words")).where(F.size("words") > 1)
+    words = docs.select(*keys, clean_words(F.col(text), stopwords).alias("words")).where(F.size("words") > 0)
     key_fields = ", ".join(f"{c} {docs.schema[c].dataType.simpleString()}" for c in keys)
     schema = f"{key_fields}, rank int, word string, score double"
     return words.mapInPandas(_rank_batches(list(keys), k), schema)

@@ -44,17 +44,21 @@ def split_valid(events: DataFrame, feed: FeedSpec, text_required: bool) -> tuple
     return valid, quarantine
 
 
-def field_completeness(documents: DataFrame, fields: tuple[str, ...]) -> DataFrame:
-    """Per declared field: documents, nulls, and blanks (not null, empty after ASCII trim).
+def fill_state(field: Column) -> Column:
+    """``null``, ``blank`` (empty after ASCII trim) or ``filled``: all that completeness needs of a text."""
+    return F.when(field.isNull(), "null").when(is_blank(field), "blank").otherwise("filled")
+
+
+def field_completeness(states: DataFrame, fields: tuple[str, ...]) -> DataFrame:
+    """Per field: documents, nulls and blanks, from a column of fill states for each field.
 
     One wide aggregate over the documents, then the small result is unpivoted.
     """
     aggs = [F.count(F.lit(1)).alias("documents")]
     for f in fields:
-        c = F.col(f)
-        aggs.append(F.count(F.when(c.isNull(), F.lit(1))).alias(f"{f}__nulls"))
-        aggs.append(F.count(F.when(c.isNotNull() & is_blank(c), F.lit(1))).alias(f"{f}__blanks"))
-    wide = documents.agg(*aggs)
+        aggs.append(F.count_if(F.col(f) == "null").alias(f"{f}__nulls"))
+        aggs.append(F.count_if(F.col(f) == "blank").alias(f"{f}__blanks"))
+    wide = states.agg(*aggs)
     rows = F.explode(
         F.array(
             *[

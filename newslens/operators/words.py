@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from newslens.functions.text import (
     ASCII_KEEP,
-    clean_words,
     is_stopword,
     tokenize,
     tokens_with_words,

@@ -14,7 +14,7 @@ from newslens.operators.changes import (
     full_documents,
     has_document,
 )
-from newslens.operators.quality import field_completeness, split_valid
+from newslens.operators.quality import field_completeness, fill_state, split_valid
 from newslens.operators.words import ranked, top_k
 from newslens.plans.common import changes_by_feed, union_all, write_work_table
 from newslens.sources.feeds import FORUM, NEWS_FEEDS, SHARED_FIELDS
@@ -102,18 +102,24 @@ def late_events_report(spark: SparkSession, data_dir: str, late_after_seconds: f
 
 
 def validate_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct events that break the feed rules, with the first rule each breaks."""
+    """Write the distinct events that break the feed rules, with the first rule each breaks, to a quarantine table and return it.
+
+    The scoring jobs take the other side of the same split (``--quarantine`` of ``newslens.jobs``).
+    """
     parts = []
     for feed, events in changes_by_feed(spark, data_dir).items():
-        _, quarantine = split_valid(dedupe_events(events), feed, text_required=feed in NEWS_FEEDS)
-        parts.append(quarantine.select(F.lit(feed.name).alias("feed"), "event_id", "document_key", "reason"))
-    return union_all(parts)
+        _, failing = split_valid(events, feed, text_required=feed in NEWS_FEEDS)
+        # Events are judged where they are read, so no text is shuffled to drop redelivered copies.
+        narrow = dedupe_events(failing.select("event_id", "document_key", "reason"))
+        parts.append(narrow.select(F.lit(feed.name).alias("feed"), "event_id", "document_key", "reason"))
+    return write_work_table(spark, union_all(parts), "quarantined_events")
 
 
 def feed_schema_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and declared field: documents, nulls and blanks among distinct full-document events."""
     parts = []
     for feed, events in changes_by_feed(spark, data_dir).items():
-        docs = dedupe_events(events.where(has_document())).select(*document_fields(feed))
+        states = [fill_state(F.col(f"full_document.{field}")).alias(field) for field in feed.fields]
+        docs = dedupe_events(events.where(has_document()).select("event_id", *states))
         parts.append(field_completeness(docs, feed.fields).select(F.lit(feed.name).alias("feed"), "*"))
     return union_all(parts)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslens.operators.judgments import consensus, split_judgments, with_clean_label
-from newslens.plans.common import changes_by_feed, union_all
+from newslens.plans.common import changes_by_feed, union_all, write_work_table
 from newslens.plans.reports import scored_current_documents
 from newslens.sources.tables import read_table
 
@@ -32,7 +32,11 @@ def judged_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def judgment_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One consensus label per judged document: label counts, consensus (strict majority, null on a tie), agreement, and whether the feed knows the document."""
+    """One consensus label per judged document: label counts, consensus (strict majority, null on a tie), agreement, and whether the feed knows the document.
+
+    Judgments with an invalid label or of an unknown document are written to a quarantine table.
+    """
+    write_work_table(spark, judgment_quarantine(spark, data_dir), "quarantined_judgments")
     return judged_consensus(spark, data_dir)
 
 

@@ -30,7 +30,7 @@ from newslens.sources.tables import read_archive, read_table
 MODEL_FEEDS = {"de": (GERMAN,), "en": (ENGLISH, FORUM)}
 MODEL_LIMITS = {"de": GERMAN.token_limit, "en": ENGLISH.token_limit}
 
-_trained: dict[tuple[str, str], str] = {}
+_trained: dict[tuple, dict[str, str]] = {}
 
 
 class FeedModels:
@@ -60,26 +60,23 @@ def save_trained_models(spark: SparkSession, data_dir: str, folder: str) -> dict
     return paths
 
 
-_loaded: dict[tuple[int, str], TextClassifierModel] = {}
-
-
 def load_models(spark: SparkSession, paths: dict[str, str]) -> FeedModels:
-    """Load saved models once per session; a saved model folder never changes."""
-    for path in paths.values():
-        if (id(spark), path) not in _loaded:
-            _loaded[(id(spark), path)] = TextClassifierModel.load(spark, path)
-    return FeedModels({lang: _loaded[(id(spark), path)] for lang, path in paths.items()})
+    return FeedModels({lang: TextClassifierModel.load(spark, path) for lang, path in paths.items()})
 
 
 def sentiment_models(spark: SparkSession, data_dir: str) -> FeedModels:
-    """The German and English models for ``data_dir``, trained once per process and loaded from disk."""
-    paths = {}
-    for lang in MODEL_FEEDS:
-        key = (data_dir, lang)
-        if key not in _trained:
-            _trained.update({(data_dir, k): v for k, v in save_trained_models(spark, data_dir, new_work_dir(spark, "models")).items()})
-        paths[lang] = _trained[key]
-    return load_models(spark, paths)
+    """The German and English models for ``data_dir``, trained again whenever a file of its tables is new."""
+    files = union_all(
+        [
+            read_table(spark, data_dir, table).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+            for table in ("sentiment_judgments", *(feed.table for feeds in MODEL_FEEDS.values() for feed in feeds))
+        ]
+    )
+    state = files.distinct().agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0]
+    key = (work_root(spark), data_dir, state)
+    if key not in _trained:
+        _trained[key] = save_trained_models(spark, data_dir, new_work_dir(spark, "models"))
+    return load_models(spark, _trained[key])
 
 
 def train_sentiment_classifier(spark: SparkSession, data_dir: str, test_fraction: float = 0.2, seed: int = 7) -> DataFrame:
@@ -94,7 +91,9 @@ def train_sentiment_classifier(spark: SparkSession, data_dir: str, test_fraction
     rows = []
     for lang, feeds in MODEL_FEEDS.items():
         docs = judged_documents(spark, data_dir, feeds)
-        train, test = docs.randomSplit([1.0 - test_fraction, test_fraction], seed=seed)
+        # By document, so that no document is on both sides however often its rows are read.
+        held_out = F.pmod(F.xxhash64(F.lit(seed), "feed", "document_key"), F.lit(1000)) < round(1000 * test_fraction)
+        train, test = docs.where(~held_out), docs.where(held_out)
         train = train.cache()
         train_size = train.count()
         if train_size == 0:

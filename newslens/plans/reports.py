@@ -7,6 +7,7 @@ aggregate it per feed, day, week, category, outlet or linked article.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,7 +30,6 @@ from newslens.plans.common import (
     union_all,
     write_work_table,
 )
-from newslens.session import work_root
 from newslens.sources.feeds import FEEDS, FORUM, NEWS_FEEDS, FeedSpec
 from newslens.sources.tables import read_archive
 
@@ -332,19 +332,17 @@ def approx_distinct_words(spark: SparkSession, data_dir: str, rsd: float = 0.01)
 def approx_heavy_hitter_words(spark: SparkSession, data_dir: str, support: float = 0.005) -> DataFrame:
     """Forum words making up at least ``support`` of all cleaned forum words.
 
-    Counts come from a distributed hash aggregate with map-side partial
-    counts, which is exact and keeps per-task memory bounded (it spills).
-    The count table is checkpointed once, then the total and the threshold
-    are read from it, so the text is scanned and cleaned a single time.
+    One pass with a sketch of bounded size in every task. The sketch tracks enough words
+    for a count to be wrong by less than a tenth of ``support``, so words are reported from
+    nine tenths of it: none that reaches ``support`` is missing.
     """
     events = changes_by_feed(spark, data_dir, (FORUM,))[FORUM]
     docs = dedupe_events(events.where(has_document()).select("event_id", "full_document.text"))
-    work_root(spark)
-    counts = word_counts(explode_clean_words(docs, stopwords(spark, data_dir))).checkpoint()
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    return counts.where(F.col("count") >= F.lit(support * total)).select(
-        "word", "count", F.lit(total).cast("long").alias("total")
-    )
+    words = explode_clean_words(docs, stopwords(spark, data_dir))
+    reported, tracked = math.ceil(1.25 / support), math.ceil(50 / support)
+    found = words.agg(F.expr(f"approx_top_k(word, {reported}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total"))
+    rows = found.select(F.explode("top").alias("t"), "total").select(F.col("t.item").alias("word"), "t.count", "total")
+    return rows.where(F.col("count") >= 0.9 * support * F.col("total"))
 
 
 def syndicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -144,7 +144,9 @@ def current_sentiment_upsert_forum(spark: SparkSession, data_dir: str) -> DataFr
             *[F.col(f"sentiment.{c}").alias(c) for c in ("result", "positive", "negative", "neutral")],
         )
 
-    start_current_state(table_stream(spark, data_dir, FORUM), FORUM, table, checkpoint, transform=score, trigger=AVAILABLE_NOW).awaitTermination()
+    start_current_state(
+        table_stream(spark, data_dir, FORUM), FORUM, table, checkpoint, transform=score, trigger=AVAILABLE_NOW, fields=["text"]
+    ).awaitTermination()
     schema = T.StructType([
         T.StructField("document_key", T.StringType()), T.StructField("event_id", T.LongType()),
         T.StructField("result", T.StringType()), T.StructField("positive", T.DoubleType()),

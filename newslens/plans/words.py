@@ -99,11 +99,11 @@ def stopword_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned archive word with its occurrences and the number of rows using it."""
-    words = explode_clean_words(read_archive(spark, data_dir), stopwords(spark, data_dir), keep=["doc_oid"])
-    per_doc = words.groupBy("doc_oid", "word").agg(F.count(F.lit(1)).alias("n"))
-    return per_doc.groupBy("word").agg(
-        F.sum("n").alias("count"), F.count(F.lit(1)).alias("documents")
-    )
+    # A row is a document, so its distinct words are found within the row and one shuffle by word is enough.
+    uses = F.transform("features", lambda w: F.struct(w.alias("word"), F.lit(1).alias("use"), F.lit(0).alias("document")))
+    documents = F.transform(F.array_distinct("features"), lambda w: F.struct(w.alias("word"), F.lit(0).alias("use"), F.lit(1).alias("document")))
+    words = cleaned_corpus(spark, data_dir).select(F.explode(F.concat(uses, documents)).alias("w")).select("w.*")
+    return words.groupBy("word").agg(F.sum("use").alias("count"), F.sum("document").alias("documents"))
 
 
 def archive_word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,27 +126,18 @@ def normalization_loss_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return top.select("token", normalize_token(F.col("token")).alias("normalized"), "count")
 
 
-# Candidate groups broadcast to the scan side up to this many rows; beyond it, a shuffle semi-join.
-MAX_BROADCAST_CANDIDATES = 2_000_000
-
-
 def exact_duplicate_texts_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Texts stored under two or more ids, with all their ids.
 
     A first pass groups only a 64-bit hash and the length of every text, a
     narrow shuffle, to find candidate groups held by two or more rows. Only
     rows in a candidate group are then grouped by their exact text, so the
-    texts of the (usually many) unique articles are never shuffled. The
-    candidate list is broadcast when its counted size is small, and joined
-    by a shuffle otherwise.
+    texts of the (usually many) unique articles are never grouped.
     """
     archive = read_archive(spark, data_dir).select("doc_oid", "text").where(~is_blank(F.col("text")))
     keyed = archive.withColumn("h", F.xxhash64("text")).withColumn("n", F.length("text"))
-    work_root(spark)
-    candidates = keyed.groupBy("h", "n").count().where(F.col("count") >= 2).select("h", "n").checkpoint()
-    size = candidates.count()
-    side = F.broadcast(candidates) if size <= MAX_BROADCAST_CANDIDATES else candidates
-    repeated = keyed.join(side, ["h", "n"], "left_semi")
+    candidates = keyed.groupBy("h", "n").count().where(F.col("count") >= 2).select("h", "n")
+    repeated = keyed.join(candidates, ["h", "n"], "left_semi")
     groups = repeated.groupBy("text").agg(
         F.min("doc_oid").alias("first_oid"),
         F.count(F.lit(1)).alias("copies"),

@@ -219,14 +219,16 @@ def start_current_state(
     checkpoint: str,
     transform: Callable[[DataFrame], DataFrame] | None = None,
     trigger: dict | None = None,
+    fields: Sequence[str] | None = None,
 ) -> StreamingQuery:
     """Merge each micro-batch's latest versions into ``table``; deletes remove rows.
 
     ``transform`` may enrich the batch's winners before the merge (scoring,
-    say), so each winning version is processed once.
+    say), so each winning version is processed once. ``fields`` names the
+    document fields to carry; all of them where it is unset.
     """
     def updates(batch: DataFrame) -> DataFrame:
-        latest = latest_changes(batch, feed)
+        latest = latest_changes(batch, feed, fields)
         return transform(latest) if transform is not None else latest
 
     return start_merge(events, table, updates, checkpoint, trigger)

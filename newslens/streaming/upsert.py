@@ -1,11 +1,12 @@
 """A keyed table maintained by merging micro-batches into it.
 
-Layout: a *base* snapshot plus the *deltas* written since, one folder per
-merged micro-batch, and a small commit log whose last row lists the live
-folders. A merge appends only the batch's changes (O(batch)); every
-``compact_every`` merges the base and the deltas are folded into a new base,
-so the cost of rewriting the table is spread over many batches. Readers fold
-the base and the deltas with the same rule as the compaction.
+Layout: *base* folders that each hold many merges, the *deltas* written since,
+one folder per merged micro-batch, and a small commit log whose last row lists the live
+folders. A merge appends only the batch's changes (O(batch)). As soon as
+``compact_every`` folders have one level they are folded into a folder of the
+next, so a row is rewritten once for each level and not every few batches.
+Readers fold all live folders with the same rule. Superseded folders stay, as
+running queries may still read them.
 
 Rows carry an ordering: for each key the row with the greatest (or least)
 ordering value wins, whichever folder it comes from, so a late older event
@@ -35,6 +36,12 @@ DELETED = "_deleted"
 _VERSION = "_merge_version"
 
 
+def _level(folder: str) -> int:
+    """0 for the changes of one merge, n + 1 for folders of level n folded together."""
+    kind, *numbers = posixpath.basename(folder).split("-")
+    return int(numbers[0]) if kind == "base" else 0
+
+
 class UpsertTable:
     def __init__(
         self,
@@ -52,7 +59,7 @@ class UpsertTable:
         self.keys = list(keys)
         self.order = list(order)
         self.keep = keep
-        self.compact_every = max(1, compact_every)
+        self.compact_every = max(2, compact_every)
         self.log = posixpath.join(self.path, "_commits")
 
     def _log(self) -> DataFrame | None:
@@ -72,10 +79,6 @@ class UpsertTable:
             log = log.where(F.col("version") < before)
         return log.orderBy(F.col("version").desc()).select("version", "folders").first()
 
-    def committed(self, version: int) -> bool:
-        log = self._log()
-        return log is not None and log.where(F.col("version") == version).limit(1).count() > 0
-
     def _fold(self, frames: list[DataFrame]) -> DataFrame:
         """One row per key: the winner by the ordering, later merges winning ties."""
         combined = frames[0]
@@ -112,9 +115,11 @@ class UpsertTable:
         delta_path = posixpath.join(self.path, f"delta-{version:020d}")
         delta.write.mode("overwrite").parquet(delta_path)
         folders.append(delta_path)
-        if len(folders) > self.compact_every:
-            base_path = posixpath.join(self.path, f"base-{version:020d}")
-            self._read(folders).write.mode("overwrite").parquet(base_path)
-            folders = [base_path]
+        level = 0
+        while len(alike := [f for f in folders if _level(f) == level]) >= self.compact_every:
+            level += 1
+            base_path = posixpath.join(self.path, f"base-{level:02d}-{version:020d}")
+            self._read(alike).write.mode("overwrite").parquet(base_path)
+            folders = [f for f in folders if f not in alike] + [base_path]
         commit = self.spark.createDataFrame([(int(version), folders)], "version long, folders array<string>")
         commit.coalesce(1).write.mode("append").parquet(self.log)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from newslens import jobs
 from newslens.functions.text import is_blank
+from newslens.operators.keywords import textrank
 from newslens.operators.sentiment import LexiconModel
 from newslens.plans import reports, streams
 from newslens.plans.models import backfill_archive
@@ -120,3 +121,17 @@ def test_a_second_backfill_replaces_the_table(spark, sf0001, tmp_path):
     once = rows_of(backfill_archive(spark, archive, model, str(tmp_path / "labels")))
     assert rows_of(backfill_archive(spark, archive, model, str(tmp_path / "labels"))) == once
     assert len(once) == archive.count()
+
+
+def test_failing_events_go_to_quarantine_and_valid_ones_are_scored(spark, tmp_path):
+    good, early, bare = (1, START, START, "insert", "a", {"text": "gut", "url": "u"}), (2, START, START - timedelta(hours=1), "insert", "b", {"text": "gut", "url": "u"}), (3, START, START, "insert", "c", None)
+    spark.createDataFrame([good, early, bare], GERMAN.change_schema).write.parquet(str(tmp_path / "in"))
+    spark.createDataFrame([("de", "gut", 1, 0, 0)], "lang string, term string, positive int, negative int, neutral int").write.parquet(str(tmp_path / "lexicon"))
+    places = {name: str(tmp_path / name) for name in ("sink", "quarantine", "checkpoint", "lexicon")}
+    jobs.main(["sentiment", "--feed", "german", "--source", str(tmp_path / "in"), "--available-now", *[a for name, path in places.items() for a in (f"--{name}", path)]])
+    assert spark.read.parquet(places["sink"]).count() == 1
+    assert {r.event_id: r.reason for r in spark.read.parquet(places["quarantine"]).collect()} == {2: "arrived_early", 3: "missing_document"}
+
+
+def test_one_word_is_its_own_keyword():
+    assert textrank(words=["only", "only"]) == [("only", pytest.approx(0.15))]
