@@ -7,9 +7,9 @@ Windows are far too many to shuffle, so neighbouring ones travel together:
    the window's content alone, and neighbouring windows mostly share it. A run of windows
    with one key is a *passage*; equal windows always lie in passages of the same key.
 2. Passages meet by key. One equal in full to an earlier passage is a copy, all its windows
-   included. A key with a single passage holds no repeats. Only where different passages
-   share a key, as at the ends of a shared stretch, must the windows themselves be compared,
-   which the caller does by its own method.
+   included. Only where different passages share a key, as at the ends of a shared stretch,
+   or where a passage may repeat windows of its own, as in "ha ha ha", must the windows
+   themselves be compared, which the caller does by its own method.
 
 Every task first keeps one of the equal passages in each batch, so a text that fills a third
 of the collection sends few rows to its key, and keys are read as a sorted stream.
@@ -36,15 +36,19 @@ Sequencer = Callable[[np.ndarray, np.ndarray], Sequence | Words]
 PASSAGE = "key long, whole long, doc long, start int, n int, ref_doc long, ref_start int"
 _FOUND = "key long, doc long, start int, n int, ref_doc long, ref_start int"
 
+#: Values of ``ref_start`` for passages that aren't known to be copies.
+_DISTINCT, _REPETITIVE = -1, -2
+
 
 def passages(sequence: Sequence | Words, window: int, gram: int) -> tuple[np.ndarray, ...]:
-    """Key, document, first window, number of windows and content hash of each passage."""
+    """Key, document, first window, number of windows, content hash of each passage, and whether it may repeat its own windows."""
     symbols, at = sequence.symbols, sequence.at
     count = len(symbols) - window + 1
     if count <= 0:
-        return tuple(np.zeros(0, t) for t in (np.uint64, np.int64, np.int64, np.int64, np.uint64))
+        return tuple(np.zeros(0, t) for t in (np.uint64, np.int64, np.int64, np.int64, np.uint64, bool))
     spans = spans_of(symbols, window)
-    key = smallest_in(mix(spans[gram] + np.uint64(1)), window - gram + 1)
+    grams = mix(spans[gram] + np.uint64(1))
+    key = smallest_in(grams, window - gram + 1)
     last = at[1:] - window
     long_enough = last >= at[:-1]
     cut = np.concatenate(([0, count], np.flatnonzero(key[1:] != key[:-1]) + 1, at[:-1][long_enough], last[long_enough] + 1))
@@ -61,7 +65,10 @@ def passages(sequence: Sequence | Words, window: int, gram: int) -> tuple[np.nda
         start, n, doc = np.repeat(start, pieces) + piece * most, np.repeat(n, pieces) - piece * most, np.repeat(doc, pieces)
         n = np.minimum(n, most)
     whole = joined(joined(hash_at(spans, start, window), hash_at(spans, start + n - 1, window)), n.astype(np.uint64))
-    return key[start], doc, start - at[doc], n, whole
+    # Equal windows of one passage hold its smallest gram at two places, so a window that begins with it is followed by another of that key.
+    again = np.flatnonzero((grams[: count - 1] == key[:-1]) & (key[1:] == key[:-1]))
+    repetitive = np.searchsorted(again, start + n - 1) > np.searchsorted(again, start)
+    return key[start], doc, start - at[doc], n, whole, repetitive
 
 
 def emit(**columns: np.ndarray) -> pa.RecordBatch:
@@ -79,17 +86,19 @@ def _split(batches: Iterator[pa.RecordBatch], sequencer: Sequencer, window: int,
             batch, ids = batch.take(pa.array(order)), ids[order]
         found = []
         for row, data, at in text_chunks(batch.column(1)):
-            key, doc, start, n, whole = passages(sequencer(data, at), window, gram)
-            found.append((key, ids[row + doc], start, n, whole))
+            key, doc, start, n, whole, repetitive = passages(sequencer(data, at), window, gram)
+            found.append((key, ids[row + doc], start, n, whole, repetitive))
         if not found:
             continue
-        key, doc, start, n, whole = (np.concatenate(x) for x in zip(*found, strict=True))
+        key, doc, start, n, whole, repetitive = (np.concatenate(x) for x in zip(*found, strict=True))
         if not len(key):
             continue
-        yield combined(key, whole, doc, start, n)
+        yield combined(key, whole, doc, start, n, repetitive)
 
 
-def combined(key: np.ndarray, whole: np.ndarray, doc: np.ndarray, start: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+def combined(
+    key: np.ndarray, whole: np.ndarray, doc: np.ndarray, start: np.ndarray, n: np.ndarray, repetitive: np.ndarray | bool = False
+) -> pa.RecordBatch:
     """Rows for ``compared``, given in order of their place.
 
     Of equal contents only the first travels to its key. The others are known to be copies;
@@ -105,7 +114,7 @@ def combined(key: np.ndarray, whole: np.ndarray, doc: np.ndarray, start: np.ndar
     key = np.where(known, own_key(doc, start), key)
     return emit(
         key=key[~again], whole=whole[~again], doc=doc[~again], start=start[~again], n=n[~again],
-        ref_doc=np.where(known, doc[lead], 0)[~again], ref_start=np.where(known, start[lead], -1)[~again],
+        ref_doc=np.where(known, doc[lead], 0)[~again], ref_start=np.where(known, start[lead], np.where(repetitive, _REPETITIVE, _DISTINCT))[~again],
     )
 
 
@@ -115,7 +124,7 @@ def own_key(doc: np.ndarray, start: np.ndarray) -> np.ndarray:
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Copies, and the passages whose key has others, from rows sorted by key, content and place."""
+    """Copies, and the passages whose windows must be compared, from rows sorted by key, content and place."""
     held: list[np.ndarray] | None = None  # the latest first passage of its content
     mixed_before = False
 
@@ -137,10 +146,10 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = np.flatnonzero(new)
         alike = key[first[1:]] == key[first[:-1]]
         mixed = np.concatenate((alike, [False])) | np.concatenate(([mixed_before], alike))
-        wanted = mixed | (ref_start[first] >= 0)
+        wanted = mixed | (ref_start[first] != _DISTINCT)
         yield rows(c, np.sort(np.concatenate((np.flatnonzero(copy), first[:-1][wanted[:-1]]))))
         held, mixed_before = [x[first[-1:]] for x in c], bool(mixed[-1])
-    if held is not None and (mixed_before or held[-1][0] >= 0):
+    if held is not None and (mixed_before or held[-1][0] != _DISTINCT):
         yield rows(held, np.array([0]))
 
 
@@ -178,7 +187,7 @@ def compared(rows: DataFrame) -> DataFrame:
     """Passages that may repeat, from rows of the schema ``PASSAGE``.
 
     Rows with ``ref_start`` of 0 or more are copies of an earlier passage at ``ref_doc``,
-    ``ref_start``. The others are the first of their content under a key that several contents share.
+    ``ref_start``. The others are the first of their content, and share windows with other contents or within themselves.
     """
     return rows.repartition("key").sortWithinPartitions("key", "whole", "doc", "start").mapInArrow(_compare, _FOUND)
 

@@ -36,6 +36,8 @@ def texts():
     docs = {i: " ".join(rng.choice([prose(rng.randint(1, 40)), rng.choice(shared)]) for _ in range(rng.randint(1, 6))) for i in range(60)}
     docs |= {60: None, 61: "", 62: " \t\n", 63: docs[7], 64: docs[7], 65: "ab " * 700, 66: "x" * 900, 67: "ab " * 650, 68: "é" * 99, 69: docs[9] + " " + docs[9]}
     docs |= {i: f"{shared[4]} {prose(12)}" for i in range(70, 110)}
+    # Short texts that repeat only themselves, and no other text.
+    docs |= {110: "lonely words which repeat themselves " * 4, 111: "short phrases return again today " * 5, 112: "no " * 24, 113: "u" * 120}
     return docs
 
 
