@@ -27,6 +27,8 @@ PATTERN_RULES = {
 }
 
 _TOKEN = "[a-z0-9]+"
+#: Stands once among the tokens of every row, to count rows; no rule has it.
+_ROW = "."
 
 
 def url_host(url: Column) -> Column:
@@ -65,12 +67,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     and is returned in ``rule``. Where none fits, rules that begin with ``*`` decide, again the
     longest first, and without any the verdict is ``allow``. Of equally long rules the last in
     alphabetical order decides. A url that is null or has no ``://`` has an empty host and path.
-    Rows equal in ``page_id`` and ``url`` give one row; other columns are ignored.
+    Every row of ``pages`` gives one row, also where rows are equal; other columns are ignored.
     """
     urls = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     urls = urls.withColumns({"host": F.coalesce("host", F.lit("")), "path": F.coalesce("path", F.lit(""))})
     site = F.concat("host", "path")
-    tokens = F.array_distinct(F.concat(F.array(F.lit("")), F.regexp_extract_all(F.lower(site), F.lit(_TOKEN), F.lit(0))))
+    tokens = F.array_distinct(F.concat(F.array(F.lit(""), F.lit(_ROW)), F.regexp_extract_all(F.lower(site), F.lit(_TOKEN), F.lit(0))))
     tokens = urls.withColumn("token", F.explode(tokens))
 
     rule_tokens = rules.select("rule", F.explode(_rule_tokens(F.col("rule"))).alias("token"))
@@ -79,8 +81,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     indexed = rules.join(rarest, "rule").select("rule", "verdict", F.col("rarest.token").alias("token"), _expression(F.col("rule")).alias("expression"))
 
     fits = F.when(F.expr("host || path RLIKE expression"), F.struct(~F.col("rule").startswith("*"), F.length("rule"), "rule", "verdict"))
-    best = tokens.join(indexed, "token", "left").groupBy("page_id", "host", "path").agg(F.max(fits).alias("best"))
-    return best.select(
+    judged = tokens.join(indexed, "token", "left").groupBy("page_id", "host", "path")
+    best = judged.agg(F.max(fits).alias("best"), F.count_if(F.col("token") == _ROW).alias("rows"))
+    return best.withColumn("row", F.explode(F.sequence(F.lit(1), "rows"))).select(
         "page_id", "host", "path",
         F.when(~F.col("best.rule").startswith("*"), F.col("best.rule")).alias("rule"),
         F.coalesce("best.verdict", F.lit("allow")).alias("verdict"),

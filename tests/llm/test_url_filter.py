@@ -37,6 +37,12 @@ def test_matches_a_plain_loop(table):
     assert len(got) == len(rows)
 
 
+def test_equal_rows_and_pages_without_an_id_are_judged_each(table):
+    rows = [(1, "http://a.net/x"), (1, "http://a.net/x"), (1, "http://a.net/x?y"), (None, None), (None, None)]
+    got = judge_urls(table(rows, "page_id long, url string"), table(RULES, "rule string, verdict string")).collect()
+    assert sorted((r.page_id or 0, r.verdict) for r in got) == [(0, "allow")] * 2 + [(1, "block")] * 3
+
+
 def test_without_pages_or_rules(table):
     rules, none = table(RULES, "rule string, verdict string"), table([], "rule string, verdict string")
     assert judge_urls(table([], "page_id long, url string"), rules).count() == 0
