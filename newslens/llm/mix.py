@@ -5,59 +5,69 @@ with weight w may stand at position i/w or later (rounded down) and must stand b
 (i+1)/w (rounded up). Serving the earliest deadline among the blocks that may stand keeps every
 source within one block of its weight at every point of the mixture.
 
-With weights that are multiples of 1/period, the order repeats after ``period`` blocks. Only
-that one period is scheduled; every document then finds its positions by arithmetic.
+Releases and deadlines are computed from the exact weights in whole numbers, so nothing drifts
+however long the mixture and however many its sources. Only blocks are scheduled, not documents;
+every document then looks up the places of its block.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from fractions import Fraction
 from heapq import heappop, heappush
+from math import lcm
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from newslens.llm.literals import literal_table
 from newslens.sources.tables import read_table
 
 #: Documents in a block.
 BLOCK = 100
-#: Blocks after which the order repeats, which is also how finely weights are kept.
-PERIOD = 1000
 #: Weights are the sources' sizes to this power: below 1, small sources get more than their share.
 SMOOTHING = 0.7
 #: Documents that are numbered together in one task.
 NUMBERED_TOGETHER = 10_000
 
 
-def whole_shares(weights: dict[str, float], period: int) -> dict[str, int]:
-    """Blocks of each source in a period: at least one, by largest remainder."""
-    period = max(period, len(weights))
-    total = sum(weights.values())
-    exact = {k: w / total * (period - len(weights)) for k, w in weights.items()}
-    shares = {k: 1 + int(x) for k, x in exact.items()}
-    for k in sorted(exact, key=lambda k: (int(exact[k]) - exact[k], k))[: period - sum(shares.values())]:
-        shares[k] += 1
-    return shares
+def whole_weights(weights: dict[str, float]) -> dict[str, int]:
+    """Whole numbers in exactly the proportions of the weights, each taken as the decimal that it is written as."""
+    exact = {k: Fraction(str(w)) for k, w in weights.items()}
+    unit = lcm(*[w.denominator for w in exact.values()])
+    return {k: int(w * unit) for k, w in exact.items()}
 
 
-def pfair_order(shares: dict[str, int]) -> list[str]:
-    """The source at each position of a period: earliest deadline first among released blocks."""
-    period = sum(shares.values())
-    waiting = [(0, k, 0) for k in sorted(shares)]
+def pfair_order(weights: dict[str, int], length: int) -> Iterator[str]:
+    """The source at each of the first ``length`` positions: earliest deadline first among released blocks."""
+    total = sum(weights.values())
+    waiting = [(0, k, 0) for k in sorted(weights)]
     released: list[tuple[int, str, int]] = []
-    order = []
-    for position in range(period):
+    for position in range(length):
         while waiting and waiting[0][0] <= position:
             _, k, i = heappop(waiting)
-            heappush(released, (-(-(i + 1) * period // shares[k]), k, i))
+            heappush(released, (-(-(i + 1) * total // weights[k]), k, i))
         _, k, i = heappop(released)
-        order.append(k)
-        if i + 1 < shares[k]:
-            heappush(waiting, ((i + 1) * period // shares[k], k, i + 1))
-    return order
+        yield k
+        heappush(waiting, ((i + 1) * total // weights[k], k, i + 1))
 
 
-def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, block: int = BLOCK, period: int = PERIOD) -> DataFrame:
+def block_places(weights: dict[str, int], blocks: dict[str, int]) -> pa.Table:
+    """Source, block and slot of every place in the mixture, which ends when each source has used all its blocks."""
+    total = sum(weights.values())
+    length = max((-(-blocks[k] * total // weights[k]) for k in weights), default=0)
+    names = sorted(weights)
+    number = {k: i for i, k in enumerate(names)}
+    source = np.fromiter((number[k] for k in pfair_order(weights, length)), np.int32, length)
+    slot = np.argsort(source, kind="stable")
+    uses = np.bincount(source, minlength=len(names))
+    nth = np.arange(length) - np.repeat(np.cumsum(uses) - uses, uses)
+    held = np.repeat(np.array([blocks[k] for k in names], np.int64), uses)
+    return pa.table({"_source": pa.array(names, pa.string()).take(pa.array(source[slot])), "_block": pa.array(nth % held), "_slot": pa.array(slot)})
+
+
+def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, block: int = BLOCK) -> DataFrame:
     """All columns of ``docs`` with ``position`` in the mixture and ``epoch``.
 
     ``weights`` gives each source's share of the mixture in any unit; sources it doesn't name, or all
@@ -65,7 +75,7 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     document has been used once. Until then a source that ran out begins again, which ``epoch`` counts from 0.
     Positions leave gaps after a source's last, shorter block. A null source is a source of its own, equal rows
     are separate documents, and an empty table gives an empty mixture. Columns ``position`` and ``epoch`` that
-    were there before are replaced. One row for each source comes to the driver.
+    were there before are replaced. One row for each source comes to the driver, which schedules the blocks.
     """
     docs = docs.drop("position", "epoch")
     source = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
@@ -75,18 +85,7 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     left_out = sorted(k for k, w in weight.items() if not w > 0)
     if left_out:
         raise ValueError(f"weights must be above 0: {left_out}")
-    shares = whole_shares(weight, period) if weight else {}
-    period = sum(shares.values())
-    blocks = {k: -(-n // block) for k, n in count.items()}
-    end = max((-(-blocks[k] * period // shares[k]) for k in shares), default=0)
-
-    place: dict[str, list[int]] = {k: [] for k in shares}
-    for position, k in enumerate(pfair_order(shares)):
-        place[k].append(position)
-    plan = literal_table(
-        docs.sparkSession, [{"_source": k, "places": p, "blocks": blocks[k]} for k, p in place.items()],
-        "_source: string, places: array<bigint>, blocks: bigint",
-    )
+    places = docs.sparkSession.createDataFrame(block_places(whole_weights(weight), {k: -(-n // block) for k, n in count.items()}))
 
     # Numbering a source's documents in one task would not scale, so each is numbered in parts, after the parts before it.
     parts = max(1, -(-sum(count.values()) // NUMBERED_TOGETHER))
@@ -95,21 +94,22 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     part = F.pmod("_row", F.lit(parts))
     sizes = docs.select(*[v.alias(k) for k, v in keys.items()]).groupBy("_source", part.alias("_part")).count()
     before = F.coalesce(F.sum("count").over(Window.partitionBy("_source").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    starts = sizes.select("_source", "_part", before.alias("_before")).join(plan, "_source")
+    # Places join the few rows of parts, so that texts cross no further exchange. A block's slots in order are its epochs.
+    slots = places.groupBy("_source", "_block").agg(F.array_sort(F.collect_list("_slot")).alias("_slots"))
+    starts = (
+        sizes.select("_source", "_part", "count", before.alias("_before"))
+        .withColumn("_block", F.explode(F.expr(f"sequence(_before div {block}, (_before + count - 1) div {block})")))
+        .join(slots, ["_source", "_block"]).groupBy("_source", "_part", "_before")
+        .agg(F.map_from_entries(F.collect_list(F.struct("_block", "_slots"))).alias("_places"))
+    )
     numbered = docs.withColumns(keys).withColumn("_part", part)
     numbered = numbered.withColumn("_number", F.row_number().over(Window.partitionBy("_source", "_part").orderBy("_row")) - 1)
 
     number = F.col("_before") + F.col("_number")
-    nth = F.explode(F.expr(f"sequence(bigint(_block), greatest(bigint(_block), bigint({end}) * size(places) div {max(period, 1)} + 1), blocks)"))
-    slot = F.expr(f"_nth div size(places) * {period} + places[int(_nth % size(places))]")
-    mixed = (
-        numbered.join(starts, ["_source", "_part"])
-        .withColumn("_block", F.floor(number / block)).withColumn("_inside", number % block)
-        .withColumn("_nth", nth).withColumn("_slot", slot).where(F.col("_slot") < end)
-    )
-    return mixed.select(
-        *docs.columns, (F.col("_slot") * block + F.col("_inside")).alias("position"), F.expr("_nth div blocks").alias("epoch")
+    mixed = numbered.join(starts, ["_source", "_part"]).select(
+        *docs.columns, (number % block).alias("_inside"), F.posexplode(F.col("_places")[F.floor(number / block)]).alias("_epoch", "_slot")
     )
+    return mixed.select(*docs.columns, (F.col("_slot") * block + F.col("_inside")).alias("position"), F.col("_epoch").cast("long").alias("epoch"))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
