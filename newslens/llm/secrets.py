@@ -31,11 +31,23 @@ class Rule(NamedTuple):
     least: int = 1
 
 
+#: A private key from its first line on: header fields, then all up to the END line if only key characters stand
+#: between, or else the long base64 runs and one shorter last line. Line breaks may be escaped, as in JSON. Possessive
+#: repeats keep the expression engine from recursing once for each line.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"
+    r"(?:(?:[\s>#*|\x22',;]|\\++[nr])++[A-Za-z]++-[A-Za-z]++:\x20[^\s\\]*+)*+"
+    r"(?:[A-Za-z0-9+/=\s\\>#*|\x22',;]*+-----END [A-Z ]{0,40}PRIVATE KEY-----"
+    r"|(?:(?:[\s>#*|\x22',;]|\\++[nr])++[A-Za-z0-9+/=]{16,}+)*+"
+    r"(?:(?:\r|\\++r)?+(?:\n|\\++n)[\x20\t>#*|\x22']*+[A-Za-z0-9+/=]++(?![\x20\t\x22',;]*+[^\s\x22',;\\])"
+    r"|(?<=[A-Za-z0-9+/=]{16})\x20++[A-Za-z]*+[0-9+/=][A-Za-z0-9+/=]*+)?+)"
+)
+
 RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("forge_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("payment_key", r"[rs]k_live_[A-Za-z0-9]{16,}"),
