@@ -9,7 +9,9 @@ left out before, by element name or by the words of their class, id and role.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +37,9 @@ STOP_WORDS = frozenset(
 NEVER_TEXT = frozenset("script style template noscript svg math canvas iframe object audio video head title select option textarea button".split())
 LEFT_OUT = frozenset("nav footer aside form menu dialog fieldset figcaption".split()) | NEVER_TEXT
 CONTAINERS = frozenset("div section article main header body html ul ol dl table tbody thead tfoot tr figure details".split()) | LEFT_OUT
+#: Elements that the start of another one ends, if no element of SCOPES stands between.
+ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",)}
+SCOPES = frozenset("ul ol dl menu table".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr img".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in a class, id or role that name a part of the page beside its article.
@@ -55,60 +60,122 @@ _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|
 _WORD = re.compile(r"[^\W\d_]+")
 
 
-def _beside_article(name: str, attributes: str, in_article: bool) -> bool:
-    if name in LEFT_OUT or name == "header" and not in_article:
-        return True
-    if not attributes or name in ("html", "body", "main"):
-        return False
+class Block(NamedTuple):
+    text: str
+    #: Share of link text.
+    links: float
+    #: Whether it stands in an article or main element, and in an article element.
+    inside: bool
+    article: bool
+    #: The elements around it, from the outermost, whose class, id or role names a part beside the article.
+    marks: tuple[int, ...]
+
+    @property
+    def prose(self) -> bool:
+        words = _WORD.findall(self.text.lower())
+        dense = sum(w in STOP_WORDS for w in words) >= STOP_DENSITY * max(1, len(words))
+        return self.links <= LINK_DENSITY and len(self.text) >= SHORT and dense
+
+
+class Element(NamedTuple):
+    name: str
+    left_out: bool = False
+    inside: bool = False
+    article: bool = False
+    marks: tuple[int, ...] = ()
+
+
+def _never_article(name: str, attributes: str, inside: bool) -> bool:
+    return name in LEFT_OUT or name == "header" and not inside or name not in ("html", "body", "main") and bool(_HIDDEN.search(attributes))
+
+
+def _named_beside(attributes: str) -> bool:
     words = {w.lower() for m in _NAMED.finditer(attributes) for w in _PART.findall(m[1] or m[2] or m[3] or "")}
-    return not words.isdisjoint(ROLES) or bool(_HIDDEN.search(attributes))
+    return not words.isdisjoint(ROLES)
+
 
+def _close_implied(open_: list[Element], name: str) -> None:
+    """Close the paragraph, list item or table cell that the start of the block element ``name`` ends."""
+    for closed, scope in ((("p",), CONTAINERS), (ENDED_BY.get(name, ()), SCOPES)):
+        for i in range(len(open_) - 1, -1, -1):
+            if open_[i].name in closed:
+                del open_[i:]
+                break
+            if open_[i].name in scope:
+                break
 
-def blocks(html: str) -> list[tuple[str, float, bool]]:
-    """Text, share of link text, and whether it stands in an article element, of each block in page order."""
-    found: list[tuple[str, float, bool]] = []
+
+def blocks(html: str) -> tuple[list[Block], set[int]]:
+    """The blocks of a page in order, and which of their marks hold an article or main element."""
+    found: list[Block] = []
+    holders: set[int] = set()
     text: list[str] = []
     linked = 0
     in_link = False
-    open_: list[tuple[str, bool, bool]] = []  # name, left out, in article
+    open_ = [Element("")]
     at = 0
 
     def close() -> None:
         nonlocal linked
         block = " ".join(unescape("".join(text)).split())
         if block:
-            found.append((block, linked / max(1, len("".join(text))), bool(open_) and open_[-1][2]))
+            found.append(Block(block, linked / max(1, len("".join(text))), open_[-1].inside, open_[-1].article, open_[-1].marks))
         text.clear()
         linked = 0
 
     for match in _MARKUP.finditer(html + "<end>"):
-        if match.start() > at and not (open_ and open_[-1][1]):
+        if match.start() > at and not open_[-1].left_out:
             text.append(html[at : match.start()])
             linked += in_link * (match.start() - at)
         at = match.end()
         name = (match[3] or match[6] or "").lower()
         attributes = match[4] or match[7] or ""
         ends = bool(match[2] or match[5])
-        in_article = bool(open_) and open_[-1][2]
-        beside = not ends and bool(name) and _beside_article(name, attributes, in_article)
+        starts = bool(name) and not ends
         if name == "a":
             in_link = not ends
         if name == "br":
             text.append(" ")
         inside_line = not name or name == "br" or name in INLINE
-        if inside_line and not beside and not (ends and any(name == o[0] for o in open_)):
+        if starts and not inside_line:
+            close()
+            _close_implied(open_, name)
+        around = open_[-1]
+        never = starts and _never_article(name, attributes, around.inside)
+        # An article in another one is a comment or a teaser, if its class says so.
+        named = starts and name not in ("html", "body", "main") and (name != "article" or around.article) and _named_beside(attributes)
+        if inside_line and not never and not named and not (ends and any(name == o.name for o in open_)):
             continue
         close()
         if ends:
-            depth = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == name), None)
+            depth = next((i for i in range(len(open_) - 1, 0, -1) if open_[i].name == name), None)
             if depth is not None:
                 del open_[depth:]
-        elif name not in VOID:
-            out = bool(open_) and open_[-1][1]
-            if (name in CONTAINERS or beside) and not attributes.endswith("/"):
-                open_.append((name, out or beside, in_article or name in ("article", "main")))
+        elif name not in VOID and (name in CONTAINERS or never or named) and not attributes.endswith("/"):
+            if name in ("article", "main"):
+                holders.update(around.marks)
+            marks = (*around.marks, at) if named else around.marks
+            open_.append(Element(name, around.left_out or never, around.inside or name in ("article", "main"), around.article or name == "article", marks))
     close()
-    return found
+    return found, holders
+
+
+def _without_marked(page: list[Block], holders: set[int]) -> list[Block]:
+    """The blocks outside marked elements, of which those that turn out to hold the article don't count."""
+    has_article = any(b.inside for b in page)
+    wrappers: set[int] = set()
+    while True:
+        left = [b for b in page if wrappers.issuperset(b.marks)]
+        if any(b.article or (b.inside or not has_article) and b.prose for b in left):
+            return left
+        size: Counter[int] = Counter()
+        for block in page:
+            outer = next((m for m in block.marks if m not in wrappers), None)
+            if outer is not None and (outer in holders and block.inside or not has_article and block.prose):
+                size[outer] += len(block.text)
+        if not size:
+            return left
+        wrappers.add(size.most_common(1)[0][0])
 
 
 def main_text(html: str | None) -> str:
@@ -116,32 +183,25 @@ def main_text(html: str | None) -> str:
 
     White space inside a block becomes one space and character references are decoded. Where the page
     marks an article, only blocks inside it count, and they are kept unless they are mostly links.
+    An element that holds the article is never left out for the words of its class, id or role.
     """
-    page = blocks(html or "")
-    marked = any(inside for _, _, inside in page)
-    labels: list[bool | None] = []
-    for text, links, inside in page:
-        words = _WORD.findall(text.lower())
-        dense = sum(w in STOP_WORDS for w in words) >= STOP_DENSITY * max(1, len(words))
-        if links > LINK_DENSITY or marked and not inside:
-            labels.append(False)
-        elif len(text) >= (SHORT if dense else LONG):
-            labels.append(True if dense or marked else None)
-        else:
-            labels.append(None)
-    decided = [i for i, label in enumerate(labels) if label is not None and (not marked or page[i][2])]
+    page = _without_marked(*blocks(html or ""))
+    if any(b.inside for b in page):
+        return "\n".join(b.text for b in page if b.inside and b.links <= LINK_DENSITY)
+    labels = [False if b.links > LINK_DENSITY else b.prose or None for b in page]
+    decided = [i for i, label in enumerate(labels) if label is not None]
     kept = []
     before, after = None, 0
-    for i, (text, _, _) in enumerate(page):
+    for i, block in enumerate(page):
         while after < len(decided) and decided[after] < i:
             before, after = decided[after], after + 1
         label = labels[i]
         if label is None:
             near = [d for d in (before, decided[after] if after < len(decided) else None) if d is not None]
             least = min((abs(d - i) for d in near), default=0)
-            label = any(labels[d] for d in near if abs(d - i) == least) or not near or marked
+            label = any(labels[d] for d in near if abs(d - i) == least) or not near
         if label:
-            kept.append(text)
+            kept.append(block.text)
     return "\n".join(kept)
 
 

@@ -24,6 +24,12 @@ PROSE = "The cat and the dog were in the house when it began to rain, and they h
         (f"<ul><li><a>One</a></li><li><a>Two</a></li><li>x</li><li><a>Three</a></li></ul><div><p>{PROSE}</p><p>End</p></div>", f"{PROSE}\nEnd"),
         (f"<main><div class=ad>{PROSE}</div><b>Bold</b> and&nbsp;\n <i>more</i><!-- <p>no</p> --></main><!-- open {PROSE}", "Bold and more"),
         ("<p title='a > b'>1 &lt; 2</p>", "1 < 2"),
+        (f"<div id=page class='has-sidebar'><article class='post category-social'><p>{PROSE}</p></article><div class=sidebar>{PROSE}</div></div>", PROSE),
+        (f"<div id=page class='has-sidebar'><div><p>{PROSE}</p></div><div class=sidebar>Short</div></div>", PROSE),
+        (f"<main><h1>Title</h1><div class=social-page><article>{PROSE}</article></div></main>", f"Title\n{PROSE}"),
+        (f"<article>{PROSE}</article><div id=comments><article class=comment>{PROSE}</article></div>", PROSE),
+        (f"<article><p class=ad>Buy<p>{PROSE}<ul><li class=ad>Buy<li>One</ul></article>", f"{PROSE}\nOne"),
+        ("<div class=ad>Buy</div><nav>Home</nav>", ""),
     ],
 )
 def test_small_pages(html, text):
