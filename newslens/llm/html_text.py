@@ -2,7 +2,8 @@
 
 The first pass decides blocks by length, by how many of their words are stop words, and by how
 much of them is link text. Blocks too short to tell are then labelled like their nearest decided
-neighbours. Elements that never hold an article (menus, forms, scripts, comments and so on) are
+neighbours. Pages in other languages have hardly any of the stop words; there, length and links
+decide. Elements that never hold an article (menus, forms, scripts, comments and so on) are
 left out before, by element name or by the words of their class, id and role.
 """
 
@@ -70,12 +71,6 @@ class Block(NamedTuple):
     #: The elements around it, from the outermost, whose class, id or role names a part beside the article.
     marks: tuple[int, ...]
 
-    @property
-    def prose(self) -> bool:
-        words = _WORD.findall(self.text.lower())
-        dense = sum(w in STOP_WORDS for w in words) >= STOP_DENSITY * max(1, len(words))
-        return self.links <= LINK_DENSITY and len(self.text) >= SHORT and dense
-
 
 class Element(NamedTuple):
     name: str
@@ -160,18 +155,39 @@ def blocks(html: str) -> tuple[list[Block], set[int]]:
     return found, holders
 
 
-def _without_marked(page: list[Block], holders: set[int]) -> list[Block]:
+def _prose(page: list[Block]) -> set[Block]:
+    """Blocks that are long enough, hold few links and read like prose.
+
+    Where the long blocks together have too few stop words, the page is in another language, and all of them
+    are prose. Their length is then taken in bytes, as scripts with more bytes a letter say more with each.
+    """
+    known, long = set(), set()
+    stops = total = 0
+    for block in page:
+        if block.links > LINK_DENSITY or len(block.text.encode()) < SHORT:
+            continue
+        words = _WORD.findall(block.text.lower())
+        common = sum(w in STOP_WORDS for w in words)
+        if len(block.text) >= SHORT and common >= STOP_DENSITY * max(1, len(words)):
+            known.add(block)
+        if len(block.text.encode()) >= LONG:
+            long.add(block)
+            stops, total = stops + common, total + len(words)
+    return known | long if stops < STOP_DENSITY * total else known
+
+
+def _without_marked(page: list[Block], holders: set[int], prose: set[Block]) -> list[Block]:
     """The blocks outside marked elements, of which those that turn out to hold the article don't count."""
     has_article = any(b.inside for b in page)
     wrappers: set[int] = set()
     while True:
         left = [b for b in page if wrappers.issuperset(b.marks)]
-        if any(b.article or (b.inside or not has_article) and b.prose for b in left):
+        if any(b.article or (b.inside or not has_article) and b in prose for b in left):
             return left
         size: Counter[int] = Counter()
         for block in page:
             outer = next((m for m in block.marks if m not in wrappers), None)
-            if outer is not None and (outer in holders and block.inside or not has_article and block.prose):
+            if outer is not None and (outer in holders and block.inside or not has_article and block in prose):
                 size[outer] += len(block.text)
         if not size:
             return left
@@ -185,10 +201,12 @@ def main_text(html: str | None) -> str:
     marks an article, only blocks inside it count, and they are kept unless they are mostly links.
     An element that holds the article is never left out for the words of its class, id or role.
     """
-    page = _without_marked(*blocks(html or ""))
+    page, holders = blocks(html or "")
+    prose = _prose(page)
+    page = _without_marked(page, holders, prose)
     if any(b.inside for b in page):
         return "\n".join(b.text for b in page if b.inside and b.links <= LINK_DENSITY)
-    labels = [False if b.links > LINK_DENSITY else b.prose or None for b in page]
+    labels = [False if b.links > LINK_DENSITY else b in prose or None for b in page]
     decided = [i for i, label in enumerate(labels) if label is not None]
     kept = []
     before, after = None, 0

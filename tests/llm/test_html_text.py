@@ -9,6 +9,12 @@ from newslens.llm.html_text import extract_text, main_text, page_texts
 from newslens.sources.tables import read_table
 
 PROSE = "The cat and the dog were in the house when it began to rain, and they had to stay there for the night."
+FOREIGN = [
+    "Wczoraj wieczorem nad miastem przeszła gwałtowna burza, która zerwała dachy kilkunastu domów i powaliła drzewa przy głównej ulicy. "
+    "Strażacy pracowali przez całą noc, a mieszkańcy pomagali sobie nawzajem usuwać gałęzie.",
+    "Вчера вечером над городом прошла сильная гроза, которая сорвала крыши с нескольких домов и повалила деревья на главной улице.",
+    "昨天晚上一场强烈的雷暴袭击了这座城市，掀翻了十几栋房屋的屋顶，并刮倒了主要街道两旁的许多树木。消防员整夜都在工作，居民们互相帮助清理倒下的树枝，直到第二天早上道路才恢复通行。",
+]
 
 
 @pytest.mark.parametrize(
@@ -30,6 +36,7 @@ PROSE = "The cat and the dog were in the house when it began to rain, and they h
         (f"<article>{PROSE}</article><div id=comments><article class=comment>{PROSE}</article></div>", PROSE),
         (f"<article><p class=ad>Buy<p>{PROSE}<ul><li class=ad>Buy<li>One</ul></article>", f"{PROSE}\nOne"),
         ("<div class=ad>Buy</div><nav>Home</nav>", ""),
+        *[(f"<ul><li><a>{PROSE}</a></li></ul><div><h1>1</h1><p>{text}</p><p>{text}</p></div>", f"1\n{text}\n{text}") for text in FOREIGN],
     ],
 )
 def test_small_pages(html, text):
