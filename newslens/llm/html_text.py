@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from html import unescape
+from itertools import groupby
 from typing import NamedTuple
 
 import pandas as pd
@@ -25,6 +27,9 @@ from newslens.sources.tables import read_table
 SHORT, LONG = 70, 200
 #: Share of stop words in prose, and of link text in menus.
 STOP_DENSITY, LINK_DENSITY = 0.15, 0.5
+#: Successive blocks of link text that make a menu inside an article.
+MENU = 3
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 #: Common words of English, German, French and Spanish prose.
 STOP_WORDS = frozenset(
@@ -36,7 +41,7 @@ STOP_WORDS = frozenset(
     "fue ha hasta la las lo los más me muy no nos o para pero por porque que se sin sobre su sus también tiene todo una y ya".split()
 )
 NEVER_TEXT = frozenset("script style template noscript svg math canvas iframe object audio video head title select option textarea button".split())
-LEFT_OUT = frozenset("nav footer aside form menu dialog fieldset figcaption".split()) | NEVER_TEXT
+LEFT_OUT = frozenset("nav footer aside form menu dialog fieldset".split()) | NEVER_TEXT
 CONTAINERS = frozenset("div section article main header body html ul ol dl table tbody thead tfoot tr figure details".split()) | LEFT_OUT
 #: Elements that the start of another one ends, if no element of SCOPES stands between.
 ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",)}
@@ -70,6 +75,7 @@ class Block(NamedTuple):
     article: bool
     #: The elements around it, from the outermost, whose class, id or role names a part beside the article.
     marks: tuple[int, ...]
+    heading: bool
 
 
 class Element(NamedTuple):
@@ -108,13 +114,14 @@ def blocks(html: str) -> tuple[list[Block], set[int]]:
     linked = 0
     in_link = False
     open_ = [Element("")]
+    begun = ""  # the block element that started last, until one ends
     at = 0
 
     def close() -> None:
         nonlocal linked
         block = " ".join(unescape("".join(text)).split())
         if block:
-            found.append(Block(block, linked / max(1, len("".join(text))), open_[-1].inside, open_[-1].article, open_[-1].marks))
+            found.append(Block(block, linked / max(1, len("".join(text))), open_[-1].inside, open_[-1].article, open_[-1].marks, begun in HEADINGS))
         text.clear()
         linked = 0
 
@@ -134,6 +141,7 @@ def blocks(html: str) -> tuple[list[Block], set[int]]:
         inside_line = not name or name == "br" or name in INLINE
         if starts and not inside_line:
             close()
+            begun = name
             _close_implied(open_, name)
         around = open_[-1]
         never = starts and _never_article(name, attributes, around.inside)
@@ -143,6 +151,7 @@ def blocks(html: str) -> tuple[list[Block], set[int]]:
             continue
         close()
         if ends:
+            begun = begun if inside_line else ""
             depth = next((i for i in range(len(open_) - 1, 0, -1) if open_[i].name == name), None)
             if depth is not None:
                 del open_[depth:]
@@ -194,18 +203,26 @@ def _without_marked(page: list[Block], holders: set[int], prose: set[Block]) ->
         wrappers.add(size.most_common(1)[0][0])
 
 
+def _without_menus(article: list[Block]) -> Iterator[Block]:
+    """Drop runs of blocks that are mostly links; headings and single linked blocks stay."""
+    for linked, run in groupby(article, lambda b: b.links > LINK_DENSITY and not b.heading):
+        found = list(run)
+        if not linked or len(found) < MENU:
+            yield from found
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, one to a line.
 
     White space inside a block becomes one space and character references are decoded. Where the page
-    marks an article, only blocks inside it count, and they are kept unless they are mostly links.
+    marks an article, only blocks inside it count, and they are kept but for runs of links.
     An element that holds the article is never left out for the words of its class, id or role.
     """
     page, holders = blocks(html or "")
     prose = _prose(page)
     page = _without_marked(page, holders, prose)
     if any(b.inside for b in page):
-        return "\n".join(b.text for b in page if b.inside and b.links <= LINK_DENSITY)
+        return "\n".join(b.text for b in _without_menus([b for b in page if b.inside]))
     labels = [False if b.links > LINK_DENSITY else b in prose or None for b in page]
     decided = [i for i, label in enumerate(labels) if label is not None]
     kept = []

@@ -36,6 +36,9 @@ FOREIGN = [
         (f"<article>{PROSE}</article><div id=comments><article class=comment>{PROSE}</article></div>", PROSE),
         (f"<article><p class=ad>Buy<p>{PROSE}<ul><li class=ad>Buy<li>One</ul></article>", f"{PROSE}\nOne"),
         ("<div class=ad>Buy</div><nav>Home</nav>", ""),
+        (f"<article><h1><a>Title</a></h1><figure><img><figcaption>A cat</figcaption></figure><p>{PROSE}<ul><li><a>Source</a><li>Book</ul></article>",
+         f"Title\nA cat\n{PROSE}\nSource\nBook"),
+        (f"<article><p>{PROSE}</p><ul><li><a>One</a><li><a>Two</a><li><a>Three</a></ul><h2><a>More</a></h2></article>", f"{PROSE}\nMore"),
         *[(f"<ul><li><a>{PROSE}</a></li></ul><div><h1>1</h1><p>{text}</p><p>{text}</p></div>", f"1\n{text}\n{text}") for text in FOREIGN],
     ],
 )
