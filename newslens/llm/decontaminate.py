@@ -61,11 +61,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     words and no hits; an item without words matches nothing, and one without an id is listed as an
     empty string. Rows that share a ``doc_id`` are judged each on its own text. Other columns are ignored.
     """
+    return _judged(docs, benchmark, window, shingle).drop("text_hash")
+
+
+def _judged(docs: DataFrame, benchmark: DataFrame, window: int, shingle: int) -> DataFrame:
+    """What ``find_contamination`` returns, with a hash of each row's text."""
     spark = docs.sparkSession
     windows = write_work_table(spark, item_windows(benchmark, window, shingle), "benchmark-windows")
     known = _shingles(windows, "window", "grain", "window")
     used = write_work_table(spark, known.select("shingle").distinct(), "benchmark-shingles")
-    words = docs.select("doc_id", spoken_words(F.col("text")).alias("words"))
+    words = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), spoken_words(F.col("text")).alias("words"))
     grains = sorted(r.grain for r in windows.select("grain").distinct().collect())  # at most SHINGLE of them
     places = [_shingles(words, "words", F.lit(g), "doc_id") for g in grains or [shingle]]
     places = write_work_table(spark, reduce(DataFrame.union, places).join(used, "shingle"), "shingle-places")
@@ -89,7 +94,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     hit = F.array_distinct(F.flatten(F.transform("found", lambda c: F.sequence(c["at"], c["at"] + F.size(c["window"]) - 1))))
     items = F.array_sort(F.array_distinct(F.flatten(F.transform("found", lambda c: c["items"]))))
     return joined.withColumn("found", found).select(
-        "doc_id", F.size("words").cast("long").alias("n_words"), F.size(hit).cast("long").alias("n_hit"), items.alias("items")
+        "doc_id", F.size("words").cast("long").alias("n_words"), F.size(hit).cast("long").alias("n_hit"), items.alias("items"), "text_hash"
     )
 
 
@@ -99,9 +104,10 @@ def is_contaminated() -> Column:
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the contaminated ones."""
-    found = find_contamination(docs, benchmark).where(is_contaminated()).select("doc_id")
-    return docs.join(write_work_table(docs.sparkSession, found, "contaminated"), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the contaminated ones. Rows with equal or null ``doc_id`` are judged each on its own text."""
+    found = _judged(docs, benchmark, WINDOW, SHINGLE).where(is_contaminated()).select(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"))
+    found = write_work_table(docs.sparkSession, found, "contaminated")
+    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_hash")), "left_anti").select(*docs.columns)
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

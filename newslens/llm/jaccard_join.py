@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from newslens.llm.groups import connected_groups
 from newslens.llm.passages import whole_groups
 from newslens.llm.sequences import SPOKEN, hash_at, joined, mix, spans_of, text_chunks, word_sequence
+from newslens.plans.common import write_work_table
 from newslens.session import work_root
 from newslens.sources.tables import read_table
 
@@ -233,9 +234,19 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, shingle: int
 
 
 def one_of_each(docs: DataFrame, **how: float) -> DataFrame:
-    """``docs`` without near duplicates: of every class the document with the smallest ``doc_id`` stays."""
-    classes = near_duplicates(docs, **how).where("doc_id <> class_id").select("doc_id").distinct()
-    return docs.join(classes, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without near duplicates: of every class the document with the smallest ``doc_id`` stays.
+
+    One without an id stays only where no other has one. Rows with equal or null ``doc_id`` are judged each on its own text.
+    """
+    # Written, so that every later read finds the same numbers.
+    rows = write_work_table(docs.sparkSession, docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    classes = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), **how).select(F.col("doc_id").alias("_row"), "class_id")
+    # Only classes of several rows are looked at again.
+    several = classes.where("_row <> class_id")
+    several = several.union(several.select(F.col("class_id").alias("_row"), "class_id").distinct()).join(rows.select("_row", "doc_id"), "_row").checkpoint()
+    stays = several.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_stays"))
+    dropped = several.join(stays, "class_id").where("_row <> _stays").select("_row")
+    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:

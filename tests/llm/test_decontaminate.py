@@ -3,7 +3,7 @@
 import random
 import re
 
-from newslens.llm.decontaminate import find_contamination
+from newslens.llm.decontaminate import clean_documents, find_contamination
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -49,3 +49,10 @@ def test_empty_tables(table):
     docs, none = table([(1, "some words")], "doc_id long, text string"), table([], "item_id long, text string")
     assert [tuple(r) for r in find_contamination(docs, none).collect()] == [(1, 2, 0, [])]
     assert find_contamination(table([], "doc_id long, text string"), none).count() == 0
+
+
+def test_cleaning_judges_every_row_on_its_own_text(table):
+    item, clean = " ".join(f"w{i}" for i in range(20)), "nothing of that kind"
+    docs = table([(None, item), (None, clean), (1, item), (1, clean), (2, None)], "doc_id long, text string")
+    left = clean_documents(docs, table([(1, item)], "item_id long, text string")).collect()
+    assert sorted((str(r.doc_id), str(r.text)) for r in left) == [("1", clean), ("2", "None"), ("None", clean)]

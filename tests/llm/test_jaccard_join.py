@@ -84,3 +84,10 @@ def test_connected_groups(table):
     chain = [(ids[i], ids[i + 1]) for i in range(59)] + [(ids[60], x) for x in ids[61:100]] + [(ids[100], ids[100]), (None, ids[3])]
     got = {r.node: r.group for r in connected_groups(table(chain, "a long, b long")).collect()}
     assert got == {x: min(part) for part in (ids[:60], ids[60:100]) for x in part}
+
+
+def test_one_of_each_without_unique_ids(table):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    docs = table([(None, a), (None, a + " end"), (7, b), (3, b), (None, b), (3, c)], "doc_id long, text string")
+    left = [(r.doc_id, r.text[0]) for r in one_of_each(docs).collect()]
+    assert sorted(left, key=str) == [(3, "b"), (3, "c"), (None, "a")]
