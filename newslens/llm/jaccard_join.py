@@ -6,8 +6,8 @@ picks, one or two of them. Two similar sets pick the same shingle at most steps,
 Sets that end on one path form a small bucket and are compared there by short signatures. Runs
 repeat until a pair at the threshold is missed no more often than the target recall allows.
 
-Buckets give candidates. They are joined into groups, and within each group all sets are
-compared exactly, in blocks. Equal sets are one node throughout, so copies cost nothing, and no
+Buckets give candidates. A bucket only says which of its sets belong together, with one link less
+than it has sets. Buckets are joined into groups, and within each group all sets are compared exactly, in blocks. Equal sets are one node throughout, so copies cost nothing, and no
 pairs are written: each task returns how many links a set has, and which sets they connect.
 """
 
@@ -78,7 +78,7 @@ def _contents(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.Re
         some = np.zeros(len(batch), bool)
         for row, shingles in shingle_sets(batch.column(1), shingle):
             content[row], some[row] = _content(shingles), True
-        yield pa.record_batch({"doc_id": batch.column(0), "content": pa.array(content, mask=~some)})
+        yield pa.record_batch({"doc_id": batch.column(0), "text_hash": batch.column(2), "content": pa.array(content, mask=~some)})
 
 
 def chosen_paths(shingles: np.ndarray, runs: int) -> np.ndarray:
@@ -115,8 +115,11 @@ def _paths(batches: Iterator[pa.RecordBatch], shingle: int, runs: int) -> Iterat
 
 
 def _link_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link each set of a bucket to the first that it resembles, from rows sorted by path."""
-    leaders: tuple[list[int], list[np.ndarray], int] | None = None  # of a bucket that comes in several pieces
+    """Link each set of a bucket to the first that it resembles, from rows sorted by path.
+
+    That one leads. Leaders that resemble each other are linked only where no other links connect them yet.
+    """
+    leaders: tuple[list[int], list[np.ndarray], np.ndarray, int] | None = None  # of a bucket that comes in several pieces
     for rows, continues in whole_groups(batches, 10_000):
         path, content = rows.column(0).to_numpy(), rows.column(2).to_numpy()
         signature = np.frombuffer(b"".join(rows.column(3).to_pylist()), np.uint8).reshape(-1, SIGNATURE)
@@ -126,8 +129,8 @@ def _link_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             if end - start < 2 and not continues:
                 continue
             ids, signs = content[start:end], signature[start:end]
-            held = leaders if continues and leaders is not None and leaders[2] == path[start] else None
-            lead_ids, lead_signs = (list(held[0]), list(held[1])) if held else ([], [])
+            held = leaders if continues and leaders is not None and leaders[3] == path[start] else None
+            lead_ids, lead_signs, part = held[:3] if held else ([], [], np.zeros(0, np.int64))
             for known_id, known in zip(list(lead_ids), list(lead_signs), strict=True):
                 follows = (signs == known).mean(axis=1) >= FOLLOWS
                 links.append((ids[follows], np.full(follows.sum(), known_id)))
@@ -135,13 +138,16 @@ def _link_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             while len(ids):
                 if lead_ids:
                     touches = (np.array(lead_signs) == signs[0]).mean(axis=1) >= TOUCHES
-                    links.append((np.full(touches.sum(), ids[0]), np.array(lead_ids)[touches]))
+                    parts, one = np.unique(part[touches], return_index=True)
+                    links.append((np.full(len(parts), ids[0]), np.array(lead_ids)[touches][one]))
+                    part[np.isin(part, parts)] = len(lead_ids)
+                part = np.append(part, len(lead_ids))
                 lead_ids.append(ids[0])
                 lead_signs.append(signs[0])
                 follows = (signs == signs[0]).mean(axis=1) >= FOLLOWS
                 links.append((ids[follows], np.full(follows.sum(), ids[0])))
                 ids, signs = ids[~follows], signs[~follows]
-            leaders = (lead_ids, lead_signs, path[start]) if continues else None
+            leaders = (lead_ids, lead_signs, part, path[start]) if continues else None
         if links:
             a, b = (np.concatenate(x).astype(np.int64) for x in zip(*links, strict=True))
             pair = np.unique(np.stack((np.minimum(a, b), np.maximum(a, b)))[:, a != b], axis=1)
@@ -179,7 +185,8 @@ def similar(sets: list[np.ndarray], threshold: float) -> np.ndarray:
 
 def _compare(table: pa.Table, threshold: float) -> pa.Table:
     """For sets of one or two parts of a group: links of each, and the smallest content that they connect it to."""
-    table = table.combine_chunks()
+    # Rows that are equal in id and text come several times.
+    table = table.take(np.unique(table["content"].to_numpy(), return_index=True)[1])
     content, part, other = (table[c].to_numpy() for c in ("content", "part", "other"))
     sets = [np.frombuffer(s, _U) for s in table["shingles"].to_pylist()]
     alike = similar(sets, threshold)
@@ -200,11 +207,12 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, shingle: int
     Words are runs of ASCII letters and digits and of characters beyond ASCII, A-Z lower-cased.
     Returns for every row of ``docs``: doc_id, class_id and n_links. Documents that links connect, directly or
     through others, have the smallest ``doc_id`` among them as class_id; n_links counts the different texts (as
-    sets) that a document is linked to. Copies share both. A text without words is its own class; other columns are ignored.
+    sets) that a document is linked to. Copies share both. Every row is judged on its own text, also where ids
+    are null or repeat. A text without words is its own class; other columns are ignored.
     """
     work_root(docs.sparkSession)
-    texts = docs.select("doc_id", "text")
-    contents = texts.mapInArrow(partial(_contents, shingle=shingle), "doc_id long, content long").checkpoint()
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
+    contents = texts.mapInArrow(partial(_contents, shingle=shingle), "doc_id long, text_hash long, content long").checkpoint()
     paths = texts.select("text").mapInArrow(
         partial(_paths, shingle=shingle, runs=runs_needed(recall, threshold)), "path long, turn long, content long, signature binary"
     )
@@ -212,9 +220,11 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, shingle: int
     groups = connected_groups(buckets)
 
     parts = groups.groupBy("group").count().select("group", F.ceil(F.col("count") / COMPARED_TOGETHER).cast("int").alias("parts"))
-    one_each = contents.groupBy("content").agg(F.min("doc_id").alias("doc_id"))
-    chosen = groups.join(parts, "group").join(one_each, groups.node == one_each.content).select("doc_id", "group", "content", "parts")
-    sets = texts.join(chosen, "doc_id").mapInArrow(partial(_sets, shingle=shingle), "group long, content long, parts int, shingles binary")
+    one_each = contents.groupBy("content").agg(F.min(F.struct("text_hash", "doc_id")).alias("one"))
+    chosen = groups.join(parts, "group").join(one_each, groups.node == one_each.content)
+    chosen = chosen.select(F.col("one.text_hash").alias("_hash"), F.col("one.doc_id").alias("_id"), "group", "content", "parts")
+    own_text = (F.col("text_hash") == F.col("_hash")) & F.col("doc_id").eqNullSafe(F.col("_id"))
+    sets = texts.join(chosen, own_text).select("doc_id", "text", "group", "content", "parts").mapInArrow(partial(_sets, shingle=shingle), "group long, content long, parts int, shingles binary")
     own = F.pmod("content", "parts").cast("int")
     pairs = sets.select("group", "content", "shingles", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("with"))
     pairs = pairs.select("group", "content", "shingles", F.col("own").alias("part"), F.least("own", "with").alias("one"), F.greatest("own", "with").alias("two"))

@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from newslens.llm import jaccard_join
@@ -91,3 +93,19 @@ def test_one_of_each_without_unique_ids(table):
     docs = table([(None, a), (None, a + " end"), (7, b), (3, b), (None, b), (3, c)], "doc_id long, text string")
     left = [(r.doc_id, r.text[0]) for r in one_of_each(docs).collect()]
     assert sorted(left, key=str) == [(3, "b"), (3, "c"), (None, "a")]
+
+
+def test_rows_are_judged_on_their_own_text(table):
+    a, b = (" ".join(f"{x}{i}" for i in range(60)) for x in "ab")
+    rows = [(1, a), (1, b), (2, a + " end"), (None, b + " end"), (None, b + " end")]
+    got = near_duplicates(table(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.class_id, r.n_links) for r in got) == [(0, 1, 1), (0, 1, 1), (1, 1, 1), (1, 1, 1), (2, 1, 1)]
+
+
+def test_links_of_a_bucket_are_fewer_than_its_sets():
+    rng = np.random.default_rng(3)
+    base = rng.integers(0, 255, jaccard_join.SIGNATURE, dtype=np.uint8)
+    signs = [np.where(rng.random(len(base)) < 0.2, rng.integers(0, 255, len(base), dtype=np.uint8), base).tobytes() for _ in range(400)]
+    rows = {"path": pa.array([5] * 400), "turn": pa.array(range(400)), "content": pa.array(range(400)), "signature": pa.array(signs)}
+    links = pa.Table.from_batches(jaccard_join._link_buckets(iter([pa.record_batch(rows)])))
+    assert 300 < links.num_rows < 400
