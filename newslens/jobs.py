@@ -29,7 +29,7 @@ from newslens.session import build_session
 from newslens.sources.feeds import NEWS_FEEDS, FeedSpec, feed_by_name
 from newslens.sources.stopwords import default_stopwords, load_stopwords, read_stopword_file
 from newslens.sources.tables import read_change_stream, read_collection
-from newslens.streaming.jobs import current_state_table, sentiment_rows, start_current_state
+from newslens.streaming.jobs import sentiment_rows, start_current_state
 from newslens.streaming.sinks import append_rows, append_stream
 
 
@@ -81,8 +81,7 @@ def run_current_state(args) -> None:
     spark = build_session(app_name=f"newslens-current-{args.feed}")
     feed = feed_by_name(args.feed)
     events = read_change_stream(spark, args.source, feed, fmt=args.format, file_name=args.file_name, options=_source_options(args))
-    table = current_state_table(spark, args.table)
-    start_current_state(events, feed, table, args.checkpoint, trigger=_trigger(args)).awaitTermination()
+    start_current_state(events, feed, args.table, args.checkpoint, trigger=_trigger(args)).awaitTermination()
 
 
 def run_score(args) -> None:

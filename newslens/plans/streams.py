@@ -19,23 +19,22 @@ from newslens.plans.common import lexicon_model, stopwords, union_all
 from newslens.session import new_work_dir
 from newslens.sources.feeds import ENGLISH, FEEDS, FORUM, GERMAN, FeedSpec
 from newslens.streaming.jobs import (
-    current_state_table,
+    current_rows,
     daily_word_counts,
     feed_stream,
-    first_seen_table,
+    first_seen,
     first_seen_updates,
     hourly_change_counts,
     reactions_within,
     running_label_counts,
     sentiment_rows,
+    start_batches,
     start_current_state,
     start_exactly_once_scores,
-    start_merge,
     start_reactions,
     start_sentiment_stream,
-    start_upserted_aggregate,
 )
-from newslens.streaming.upsert import DELETED, UpsertTable
+from newslens.streaming.batches import DELETED, newest_rows, read_batches
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -60,13 +59,6 @@ def _paths(spark: SparkSession, name: str) -> tuple[str, str, str]:
     return work, posixpath.join(work, "output"), posixpath.join(work, "checkpoint")
 
 
-def _snapshot(table: UpsertTable, columns: list[str], schema: T.StructType) -> DataFrame:
-    snap = table.snapshot()
-    if snap is None:
-        return table.spark.createDataFrame([], schema).select(*columns)
-    return snap.select(*columns)
-
-
 def scored_stream(spark: SparkSession, data_dir: str, feed: FeedSpec, model: SentimentModel, name: str) -> DataFrame:
     """Run the sentiment stream of ``feed`` over its table and return the results table."""
     _, out, checkpoint = _paths(spark, name)
@@ -104,16 +96,15 @@ def exactly_once_forum_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_state(spark: SparkSession, data_dir: str, feed: FeedSpec, name: str) -> DataFrame:
-    """Maintain the current-state table of ``feed`` from its change stream and return it."""
-    work, _, checkpoint = _paths(spark, name)
-    table = current_state_table(spark, posixpath.join(work, "table"))
-    start_current_state(table_stream(spark, data_dir, feed), feed, table, checkpoint, trigger=AVAILABLE_NOW).awaitTermination()
-    columns = ["document_key", "event_id", "cluster_time", *feed.fields]
-    schema = T.StructType(
-        [T.StructField("document_key", T.StringType()), T.StructField("event_id", T.LongType()), T.StructField("cluster_time", T.TimestampType())]
-        + [T.StructField(f, T.StringType()) for f in feed.fields]
-    )
-    return _snapshot(table, columns, schema)
+    """Maintain the current-state table of ``feed`` from its change stream and return what it holds."""
+    _, out, checkpoint = _paths(spark, name)
+    start_current_state(table_stream(spark, data_dir, feed), feed, out, checkpoint, trigger=AVAILABLE_NOW).awaitTermination()
+    fields = ", ".join(f"{f} string" for f in feed.fields)
+    return current_rows(_batches(spark, out, f"document_key string, event_id bigint, cluster_time timestamp, {DELETED} boolean, {fields}"))
+
+
+def _batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return read_batches(spark, path, T.StructType.fromDDL(schema))
 
 
 def forum_current_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,55 +123,41 @@ def english_news_current_articles(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def current_sentiment_upsert_forum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One lexicon-scored row per live forum post, upserted as posts change."""
-    work, _, checkpoint = _paths(spark, "current_sentiment_upsert_forum")
+    """One lexicon-scored row per live forum post, replaced as posts change."""
+    _, out, checkpoint = _paths(spark, "current_sentiment_upsert_forum")
     model = lexicon_model(spark, data_dir)
-    table = current_state_table(spark, posixpath.join(work, "table"))
 
     def score(latest: DataFrame) -> DataFrame:
-        scored = model.score(latest, FORUM)
-        return scored.select(
-            "document_key", "event_id", "cluster_time", DELETED,
-            *[F.col(f"sentiment.{c}").alias(c) for c in ("result", "positive", "negative", "neutral")],
-        )
+        return model.score(latest, FORUM).select("document_key", "event_id", "cluster_time", DELETED, "sentiment.*")
 
     start_current_state(
-        table_stream(spark, data_dir, FORUM), FORUM, table, checkpoint, transform=score, trigger=AVAILABLE_NOW, fields=["text"]
+        table_stream(spark, data_dir, FORUM), FORUM, out, checkpoint, transform=score, trigger=AVAILABLE_NOW, fields=["text"]
     ).awaitTermination()
-    schema = T.StructType([
-        T.StructField("document_key", T.StringType()), T.StructField("event_id", T.LongType()),
-        T.StructField("result", T.StringType()), T.StructField("positive", T.DoubleType()),
-        T.StructField("negative", T.DoubleType()), T.StructField("neutral", T.DoubleType()),
-    ])
-    return _snapshot(table, [f.name for f in schema.fields], schema)
+    scores = "result string, positive double, negative double, neutral double"
+    return current_rows(_batches(spark, out, f"document_key string, event_id bigint, cluster_time timestamp, {DELETED} boolean, {scores}")).drop("cluster_time")
+
+
+def counted_stream(spark: SparkSession, counts: DataFrame, name: str, keys: list[str]) -> DataFrame:
+    """Run a streaming count to the end of its input and return the latest count of each key."""
+    _, out, checkpoint = _paths(spark, name)
+    start_batches(counts, out, checkpoint, mode="update", trigger=AVAILABLE_NOW, state_partitions=state_partitions(spark)).awaitTermination()
+    return newest_rows(read_batches(spark, out, counts.schema), keys)
 
 
 def hourly_change_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct change events per feed, UTC hour and operation, counted as a stream."""
-    work, _, checkpoint = _paths(spark, "hourly_change_counts_stream")
     counts = hourly_change_counts({feed.name: table_stream(spark, data_dir, feed) for feed in FEEDS})
-    table = UpsertTable(spark, posixpath.join(work, "table"), keys=["feed", "window_start", "operation_type"])
-    start_upserted_aggregate(counts, table, checkpoint, AVAILABLE_NOW, state_partitions(spark)).awaitTermination()
-    schema = T.StructType([
-        T.StructField("feed", T.StringType()), T.StructField("window_start", T.TimestampType()),
-        T.StructField("operation_type", T.StringType()), T.StructField("events", T.LongType()),
-    ])
-    return _snapshot(table, [f.name for f in schema.fields], schema)
+    return counted_stream(spark, counts, "hourly_change_counts_stream", ["feed", "window_start", "operation_type"])
 
 
 def daily_word_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned words of newly published forum posts per UTC day, counted as a stream."""
-    work, _, checkpoint = _paths(spark, "daily_word_counts_stream")
     counts = daily_word_counts(table_stream(spark, data_dir, FORUM), stopwords(spark, data_dir))
-    table = UpsertTable(spark, posixpath.join(work, "table"), keys=["day", "word"])
-    start_upserted_aggregate(counts, table, checkpoint, AVAILABLE_NOW, state_partitions(spark)).awaitTermination()
-    schema = T.StructType([T.StructField("day", T.DateType()), T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
-    return _snapshot(table, ["day", "word", "count"], schema)
+    return counted_stream(spark, counts, "daily_word_counts_stream", ["day", "word"])
 
 
 def running_label_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of lexicon labels per feed over distinct full-document events."""
-    work, _, checkpoint = _paths(spark, "running_label_counts_stream")
     model = lexicon_model(spark, data_dir)
     labelled = []
     for feed in FEEDS:
@@ -188,30 +165,20 @@ def running_label_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame
         docs = table_stream(spark, data_dir, feed).where(has_document()).select("event_id", "cluster_time", "full_document.text")
         labelled.append(model.score(docs, feed).select(F.lit(feed.name).alias("feed"), "event_id", F.col("sentiment.result").alias("result")))
     counts = running_label_counts(union_all(labelled).dropDuplicates(["feed", "event_id"]))
-    table = UpsertTable(spark, posixpath.join(work, "table"), keys=["feed", "result"])
-    start_upserted_aggregate(counts, table, checkpoint, AVAILABLE_NOW, state_partitions(spark)).awaitTermination()
-    schema = T.StructType([T.StructField("feed", T.StringType()), T.StructField("result", T.StringType()), T.StructField("events", T.LongType())])
-    return _snapshot(table, ["feed", "result", "events"], schema)
+    return counted_stream(spark, counts, "running_label_counts_stream", ["feed", "result"])
 
 
 def first_seen_urls_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every url in any feed, the earliest full-document event that carried it."""
-    work, _, checkpoint = _paths(spark, "first_seen_urls_stream")
+    _, out, checkpoint = _paths(spark, "first_seen_urls_stream")
     parts = [
         table_stream(spark, data_dir, feed).where(has_document()).select(
             F.lit(feed.name).alias("feed"), "document_key", "event_id", "cluster_time", F.col("full_document.url").alias("url")
         )
         for feed in FEEDS
     ]
-    events = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    table = first_seen_table(spark, posixpath.join(work, "table"))
-    start_merge(events, table, first_seen_updates, checkpoint, AVAILABLE_NOW).awaitTermination()
-    schema = T.StructType([
-        T.StructField("url", T.StringType()), T.StructField("feed", T.StringType()),
-        T.StructField("document_key", T.StringType()), T.StructField("event_id", T.LongType()),
-        T.StructField("cluster_time", T.TimestampType()),
-    ])
-    return _snapshot(table, [f.name for f in schema.fields], schema)
+    start_batches(union_all(parts), out, checkpoint, first_seen_updates, trigger=AVAILABLE_NOW).awaitTermination()
+    return first_seen(_batches(spark, out, "url string, feed string, document_key string, event_id bigint, cluster_time timestamp"))
 
 
 def forum_reactions_within_day(spark: SparkSession, data_dir: str) -> DataFrame:

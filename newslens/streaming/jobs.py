@@ -9,7 +9,7 @@ the same checkpoint resumes after the last committed micro-batch.
   transform) and append to Spark's file sink, whose commit log makes output
   exactly-once: a batch replayed after a crash between write and commit does
   not add rows for readers of the sink.
-* Current-state tables merge each micro-batch into an ``UpsertTable``.
+* Current-state tables and running counts write each micro-batch to its own partition (``newslens.streaming.batches``).
 * Counts use event-time windows with a watermark so that events up to the
   allowed lateness still count in their window and old state is dropped;
   redeliveries are removed by ``dropDuplicatesWithinWatermark``. Every feed has its own watermark.
@@ -33,7 +33,7 @@ from newslens.operators.changes import current_versions, document_fields, full_d
 from newslens.operators.sentiment import SentimentModel, project_scored
 from newslens.sources.feeds import FeedSpec
 from newslens.sources.tables import read_change_stream
-from newslens.streaming.upsert import DELETED, UpsertTable
+from newslens.streaming.batches import DELETED, newest_rows, write_batch
 
 # Events may reach the reader up to this long after they happened.
 DEFAULT_LATENESS = "48 hours"
@@ -193,60 +193,50 @@ def latest_changes(batch: DataFrame, feed: FeedSpec, fields: Sequence[str] | Non
     return latest.select("document_key", *[F.col(f"v.{c}").alias(c) for c in ("event_id", "cluster_time", DELETED, *wanted)])
 
 
-def current_state_table(spark: SparkSession, path: str) -> UpsertTable:
-    """The current-state table of a feed: one row per key, latest event wins."""
-    return UpsertTable(spark, path, keys=["document_key"], order=["cluster_time", "event_id"], keep="max")
-
-
-def start_merge(
-    stream: DataFrame,
-    table: UpsertTable,
-    updates: Callable[[DataFrame], DataFrame],
+def start_batches(
+    rows: DataFrame,
+    table: str,
     checkpoint: str,
+    updates: Callable[[DataFrame], DataFrame] | None = None,
+    mode: str = "append",
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Reduce each micro-batch with ``updates`` and merge the result into ``table``."""
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(updates(batch), batch_id)
+    """Write each micro-batch to its own partition of ``table``, reduced with ``updates`` where given.
+
+    With ``mode="update"`` a streaming aggregate writes the rows that a batch changed.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(updates(batch) if updates else batch, table, batch_id)
 
-    return _start(stream.writeStream.foreachBatch(merge), checkpoint, trigger)
+    return _start(rows.writeStream.outputMode(mode).foreachBatch(write), checkpoint, trigger, None, rows.sparkSession, state_partitions)
 
 
 def start_current_state(
     events: DataFrame,
     feed: FeedSpec,
-    table: UpsertTable,
+    table: str,
     checkpoint: str,
     transform: Callable[[DataFrame], DataFrame] | None = None,
     trigger: dict | None = None,
     fields: Sequence[str] | None = None,
 ) -> StreamingQuery:
-    """Merge each micro-batch's latest versions into ``table``; deletes remove rows.
+    """Write each micro-batch's latest version or delete of every document to ``table``.
 
-    ``transform`` may enrich the batch's winners before the merge (scoring,
-    say), so each winning version is processed once. ``fields`` names the
+    ``current_rows`` gives what holds now. ``transform`` may enrich the batch's winners before they are
+    written (scoring, say), so each winning version is processed once. ``fields`` names the
     document fields to carry; all of them where it is unset.
     """
     def updates(batch: DataFrame) -> DataFrame:
         latest = latest_changes(batch, feed, fields)
         return transform(latest) if transform is not None else latest
 
-    return start_merge(events, table, updates, checkpoint, trigger)
-
+    return start_batches(events, table, checkpoint, updates, trigger=trigger)
 
-def start_upserted_aggregate(
-    aggregate: DataFrame,
-    table: UpsertTable,
-    checkpoint: str,
-    trigger: dict | None = None,
-    state_partitions: int | None = None,
-) -> StreamingQuery:
-    """Run a streaming aggregate in update mode and upsert its changed rows into ``table``."""
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, batch_id)
 
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(merge)
-    return _start(writer, checkpoint, trigger, None, aggregate.sparkSession, state_partitions)
+def current_rows(batches: DataFrame) -> DataFrame:
+    """One row per document that exists, from the batches of ``start_current_state``: late older events never win."""
+    return newest_rows(batches, ["document_key"], ["cluster_time", "event_id"])
 
 
 def hourly_change_counts(events_by_feed: dict[str, DataFrame], lateness: str = DEFAULT_LATENESS) -> DataFrame:
@@ -289,8 +279,9 @@ def first_seen_updates(batch: DataFrame) -> DataFrame:
     return first.select("url", "e.feed", "e.document_key", "e.event_id", "e.cluster_time")
 
 
-def first_seen_table(spark: SparkSession, path: str) -> UpsertTable:
-    return UpsertTable(spark, path, keys=["url"], order=["cluster_time", "feed", "event_id"], keep="min")
+def first_seen(batches: DataFrame) -> DataFrame:
+    """Per url, the earliest event of all batches of ``first_seen_updates``."""
+    return newest_rows(batches, ["url"], ["cluster_time", "feed", "event_id"], first=True)
 
 
 def reactions_within(

@@ -1,6 +1,5 @@
 """Streaming jobs: multi-batch runs equal batch results, restarts resume, replays add nothing."""
 
-import glob
 import os
 import tempfile
 
@@ -13,17 +12,17 @@ from newslens.plans.common import lexicon_model, stopwords
 from newslens.sources.feeds import FORUM, GERMAN
 from newslens.sources.tables import read_changes
 from newslens.streaming.jobs import (
-    current_state_table,
+    current_rows,
     daily_word_counts,
     feed_stream,
     hourly_change_counts,
     sentiment_rows,
+    start_batches,
     start_current_state,
     start_exactly_once_scores,
     start_sentiment_stream,
-    start_upserted_aggregate,
 )
-from newslens.streaming.upsert import DELETED, UpsertTable
+from newslens.streaming.batches import BATCH, DELETED, newest_rows, write_batch
 from tests.compare import assert_same, rows_of_spark
 
 NOW = {"availableNow": True}
@@ -113,8 +112,7 @@ def test_empty_micro_batch_writes_nothing(spark, sf001, work):
 
 def test_current_state_merges_batches_and_replays(spark, sf001, work):
     split_in_arrival_order(sf001, FORUM.table, 5, os.path.join(work, "source"))
-    table = current_state_table(spark, os.path.join(work, "table"))
-    ckpt = os.path.join(work, "ckpt")
+    table, ckpt = os.path.join(work, "table"), os.path.join(work, "ckpt")
     def run():
         start_current_state(
             feed_stream(spark, os.path.join(work, "source"), FORUM, options=ONE_FILE), FORUM, table, ckpt, trigger=NOW
@@ -123,21 +121,29 @@ def test_current_state_merges_batches_and_replays(spark, sf001, work):
     run()
     cols = ["document_key", "event_id", "cluster_time", *FORUM.fields]
     want = rows_of_spark(current_versions(read_changes(spark, sf001, FORUM), FORUM))
-    assert_same(rows_of_spark(table.snapshot().select(*cols)), want)
+    assert_same(rows_of_spark(current_rows(spark.read.parquet(table)).select(*cols)), want)
     # Lose the last commit and replay it: the table must not change.
+    written = spark.read.parquet(table).groupBy(BATCH).count().collect()
     lose_commit(ckpt, 4)
     run()
-    assert_same(rows_of_spark(table.snapshot().select(*cols)), want)
+    assert sorted(spark.read.parquet(table).groupBy(BATCH).count().collect()) == sorted(written) and len(written) == 5
+    assert_same(rows_of_spark(current_rows(spark.read.parquet(table)).select(*cols)), want)
 
 
 def test_late_older_event_never_overwrites_and_deletes_stick(spark, work):
-    table = UpsertTable(spark, os.path.join(work, "t"), keys=["k"], order=["ts", "id"])
-    schema = f"k string, ts long, id long, {DELETED} boolean, v string"
-    table.merge(spark.createDataFrame([("a", 5, 1, False, "new"), ("b", 5, 2, True, None)], schema), 0)
-    table.merge(spark.createDataFrame([("a", 3, 9, False, "old"), ("b", 1, 3, False, "resurrected")], schema), 1)
-    table.merge(spark.createDataFrame([("c", 1, 4, False, "x")], schema), 1)  # replayed id: ignored
-    rows = {r.k: r.v for r in table.snapshot().collect()}
-    assert rows == {"a": "new"}
+    table = os.path.join(work, "t")
+    schema = f"document_key string, cluster_time long, event_id long, {DELETED} boolean, v string"
+    write_batch(spark.createDataFrame([("a", 5, 1, False, "new"), ("b", 5, 2, True, None)], schema), table, 0)
+    write_batch(spark.createDataFrame([("a", 7, 9, False, "withdrawn")], schema), table, 1)
+    write_batch(spark.createDataFrame([("a", 3, 9, False, "old"), ("b", 1, 3, False, "resurrected")], schema), table, 1)  # runs again
+    assert {r.document_key: r.v for r in current_rows(spark.read.parquet(table)).collect()} == {"a": "new"}
+
+
+def test_latest_batch_decides_without_an_order(spark, work):
+    table = os.path.join(work, "t")
+    for batch, rows in enumerate([[("a", 1), (None, 5)], [("a", 3)], [("b", 2), (None, 6)]]):
+        write_batch(spark.createDataFrame(rows, "k string, n long"), table, batch)
+    assert {tuple(r) for r in newest_rows(spark.read.parquet(table), ["k"]).collect()} == {("a", 3), ("b", 2), (None, 6)}
 
 
 def test_exactly_once_scores_drop_redeliveries_across_batches(spark, sf001, work):
@@ -156,42 +162,25 @@ def test_exactly_once_scores_drop_redeliveries_across_batches(spark, sf001, work
 def test_hourly_counts_across_batches_with_late_events(spark, sf001, work):
     split_in_arrival_order(sf001, GERMAN.table, 4, os.path.join(work, "source"))
     counts = hourly_change_counts({"german": feed_stream(spark, os.path.join(work, "source"), GERMAN, options=ONE_FILE)})
-    table = UpsertTable(spark, os.path.join(work, "t"), keys=["feed", "window_start", "operation_type"])
-    start_upserted_aggregate(counts, table, os.path.join(work, "ckpt"), NOW).awaitTermination()
+    table = os.path.join(work, "t")
+    start_batches(counts, table, os.path.join(work, "ckpt"), mode="update", trigger=NOW).awaitTermination()
     events = dedupe_events(read_changes(spark, sf001, GERMAN).select("event_id", "cluster_time", "operation_type"))
     want = events.groupBy(F.lit("german").alias("feed"), F.window("cluster_time", "1 hour").start.alias("window_start"), "operation_type").count()
-    assert_same(rows_of_spark(table.snapshot()), rows_of_spark(want))
+    assert_same(rows_of_spark(newest_rows(spark.read.parquet(table), ["feed", "window_start", "operation_type"])), rows_of_spark(want))
 
 
 def test_daily_word_counts_across_batches(spark, sf001, work):
     split_in_arrival_order(sf001, FORUM.table, 3, os.path.join(work, "source"))
     stop = stopwords(spark, sf001)
     counts = daily_word_counts(feed_stream(spark, os.path.join(work, "source"), FORUM, options=ONE_FILE), stop)
-    table = UpsertTable(spark, os.path.join(work, "t"), keys=["day", "word"])
-    start_upserted_aggregate(counts, table, os.path.join(work, "ckpt"), NOW).awaitTermination()
     single = daily_word_counts(feed_stream(spark, os.path.join(work, "source"), FORUM), stop)
-    one = UpsertTable(spark, os.path.join(work, "t1"), keys=["day", "word"])
-    start_upserted_aggregate(single, one, os.path.join(work, "ckpt1"), NOW).awaitTermination()
-    assert_same(rows_of_spark(table.snapshot()), rows_of_spark(one.snapshot()))
-    # One version per data batch, plus possibly a no-data batch that advances the watermark.
-    assert len(glob.glob(os.path.join(work, "t", "delta-*"))) >= 3
-
-
-def test_upsert_table_compacts_and_keeps_the_same_content(spark, work):
-    schema = f"k string, ts long, id long, {DELETED} boolean, v string"
-    table = UpsertTable(spark, os.path.join(work, "t"), keys=["k"], order=["ts", "id"], compact_every=2)
-    batches = [
-        [("a", 1, 1, False, "a1"), ("b", 1, 2, False, "b1")],
-        [("a", 3, 3, False, "a3")],
-        [("b", 2, 4, True, None), ("c", 1, 5, False, "c1")],
-        [("a", 2, 6, False, "late a2"), ("b", 1, 7, False, "late b")],
-        [("d", 9, 8, False, "d9")],
-    ]
-    for version, rows in enumerate(batches):
-        table.merge(spark.createDataFrame(rows, schema), version)
-    rows = {r.k: r.v for r in table.snapshot().collect()}
-    assert rows == {"a": "a3", "c": "c1", "d": "d9"}
-    assert glob.glob(os.path.join(work, "t", "base-*"))
+    found = []
+    for name, stream in (("many", counts), ("one", single)):
+        table = os.path.join(work, name)
+        start_batches(stream, table, os.path.join(work, f"ckpt-{name}"), mode="update", trigger=NOW).awaitTermination()
+        found.append(spark.read.parquet(table))
+    assert_same(*[rows_of_spark(newest_rows(batches, ["day", "word"])) for batches in found])
+    assert found[0].select(BATCH).distinct().count() >= 3
 
 
 def test_reactions_join_across_batches(spark, sf001, work):
@@ -235,7 +224,7 @@ def test_reactions_join_across_batches(spark, sf001, work):
 def test_first_seen_urls_across_batches_keep_the_earliest(spark, sf001, work):
     from newslens.plans.streams import first_seen_urls_stream
     from newslens.sources.feeds import ENGLISH
-    from newslens.streaming.jobs import first_seen_table, first_seen_updates, start_merge
+    from newslens.streaming.jobs import first_seen, first_seen_updates
 
     parts = []
     for feed in (GERMAN, ENGLISH, FORUM):
@@ -246,8 +235,8 @@ def test_first_seen_urls_across_batches_keep_the_earliest(spark, sf001, work):
             )
         )
     events = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    table = first_seen_table(spark, os.path.join(work, "t"))
-    start_merge(events, table, first_seen_updates, os.path.join(work, "ckpt"), NOW).awaitTermination()
+    table = os.path.join(work, "t")
+    start_batches(events, table, os.path.join(work, "ckpt"), first_seen_updates, trigger=NOW).awaitTermination()
     cols = ["url", "feed", "document_key", "event_id", "cluster_time"]
-    assert len(glob.glob(os.path.join(work, "t", "delta-*"))) >= 4
-    assert_same(rows_of_spark(table.snapshot().select(*cols)), rows_of_spark(first_seen_urls_stream(spark, sf001)))
+    assert spark.read.parquet(table).select(BATCH).distinct().count() >= 4
+    assert_same(rows_of_spark(first_seen(spark.read.parquet(table)).select(*cols)), rows_of_spark(first_seen_urls_stream(spark, sf001)))
