@@ -15,10 +15,11 @@ from newslens.operators.changes import (
     has_document,
 )
 from newslens.operators.quality import field_completeness, fill_state, split_valid
+from newslens.operators.undeclared import weekly_undeclared_fields
 from newslens.operators.words import ranked, top_k
 from newslens.plans.common import changes_by_feed, union_all, write_work_table
-from newslens.sources.feeds import FORUM, NEWS_FEEDS, SHARED_FIELDS
-from newslens.sources.tables import read_changes
+from newslens.sources.feeds import FEEDS, FORUM, NEWS_FEEDS, SHARED_FIELDS
+from newslens.sources.tables import read_changes, read_table
 
 
 def forum_full_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,3 +124,16 @@ def feed_schema_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
         docs = dedupe_events(events.where(has_document()).select("event_id", *states))
         parts.append(field_completeness(docs, feed.fields).select(F.lit(feed.name).alias("feed"), "*"))
     return union_all(parts)
+
+
+def undeclared_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and week, the fields that documents bring beyond the declared ones, with type and fill.
+
+    The tables are read with the columns of all their files, so new fields show up by themselves.
+    """
+    return union_all(
+        [
+            weekly_undeclared_fields(read_table(spark, data_dir, feed.table), feed).select(F.lit(feed.name).alias("feed"), "*")
+            for feed in FEEDS
+        ]
+    )

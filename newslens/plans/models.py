@@ -11,25 +11,29 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslens.functions.time import utc_day
+from newslens.operators.calibration import calibrated, reliability
 from newslens.operators.changes import all_current_documents
 from newslens.operators.classifier import TextClassifierModel
 from newslens.operators.judgments import consensus
 from newslens.operators.sentiment import lower_result
-from newslens.plans.common import changes_by_feed, union_all, write_table
+from newslens.plans.common import changes_by_feed, lexicon_model, union_all, write_table
 from newslens.plans.judgments import confusion
 from newslens.plans.streams import scored_stream
 from newslens.session import new_work_dir, work_root
 from newslens.sources.feeds import ENGLISH, FORUM, GERMAN, FeedSpec
-from newslens.sources.tables import read_archive, read_table
+from newslens.sources.tables import read_archive, read_table, table_path
 
 # Which feeds train (and are scored by) each language's model.
 MODEL_FEEDS = {"de": (GERMAN,), "en": (ENGLISH, FORUM)}
 MODEL_LIMITS = {"de": GERMAN.token_limit, "en": ENGLISH.token_limit}
 
+# The share of judged documents that are kept for testing, and the seed of that choice.
+TEST_FRACTION, SEED = 0.2, 7
+
 _trained: dict[tuple, dict[str, str]] = {}
 
 
@@ -66,20 +70,22 @@ def load_models(spark: SparkSession, paths: dict[str, str]) -> FeedModels:
 
 def sentiment_models(spark: SparkSession, data_dir: str) -> FeedModels:
     """The German and English models for ``data_dir``, trained again whenever a file of its tables is new."""
-    files = union_all(
-        [
-            read_table(spark, data_dir, table).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-            for table in ("sentiment_judgments", *(feed.table for feeds in MODEL_FEEDS.values() for feed in feeds))
-        ]
-    )
-    state = files.distinct().agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0]
+    tables = ("sentiment_judgments", *(feed.table for feeds in MODEL_FEEDS.values() for feed in feeds))
+    # One row for each file; their contents aren't read.
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([table_path(data_dir, table) for table in tables])
+    state = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
     key = (work_root(spark), data_dir, state)
     if key not in _trained:
         _trained[key] = save_trained_models(spark, data_dir, new_work_dir(spark, "models"))
     return load_models(spark, _trained[key])
 
 
-def train_sentiment_classifier(spark: SparkSession, data_dir: str, test_fraction: float = 0.2, seed: int = 7) -> DataFrame:
+def is_held_out(fraction: float = TEST_FRACTION, seed: int = SEED) -> Column:
+    """Whether a judged document is kept for testing: by document, so that none is on both sides however often its rows are read."""
+    return F.pmod(F.xxhash64(F.lit(seed), "feed", "document_key"), F.lit(1000)) < round(1000 * fraction)
+
+
+def train_sentiment_classifier(spark: SparkSession, data_dir: str, test_fraction: float = TEST_FRACTION, seed: int = SEED) -> DataFrame:
     """Fit a model per language on a training split and report held-out accuracy.
 
     Returns ``model, feeds, train_documents, test_documents, accuracy,
@@ -91,8 +97,7 @@ def train_sentiment_classifier(spark: SparkSession, data_dir: str, test_fraction
     rows = []
     for lang, feeds in MODEL_FEEDS.items():
         docs = judged_documents(spark, data_dir, feeds)
-        # By document, so that no document is on both sides however often its rows are read.
-        held_out = F.pmod(F.xxhash64(F.lit(seed), "feed", "document_key"), F.lit(1000)) < round(1000 * test_fraction)
+        held_out = is_held_out(test_fraction, seed)
         train, test = docs.where(~held_out), docs.where(held_out)
         train = train.cache()
         train_size = train.count()
@@ -166,3 +171,22 @@ def model_accuracy_vs_judgments(spark: SparkSession, data_dir: str) -> DataFrame
     truth = consensus(read_table(spark, data_dir, "sentiment_judgments"))
     predicted = model_scored_current_documents(spark, data_dir).select("feed", "document_key", "result")
     return confusion(truth, predicted)
+
+
+def sentiment_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the lexicon's label is right at each confidence, before and after correcting it against human judgments.
+
+    The correction is fitted to the training examples of ``train_sentiment_classifier`` and reported on its held-out ones.
+    Texts without a score have no confidence and don't count.
+    """
+    model = lexicon_model(spark, data_dir)
+    parts = []
+    for lang, feeds in MODEL_FEEDS.items():
+        scored = lower_result(model.score_feeds(judged_documents(spark, data_dir, feeds), feeds)).where("result is not null")
+        parts.append(
+            scored.select(
+                F.lit(lang).alias("model"), is_held_out().alias("held_out"), (F.col("result") == F.col("label")).alias("hit"),
+                F.round(F.greatest("positive", "negative", "neutral"), 6).alias("confidence"),
+            )
+        )
+    return reliability(calibrated(union_all(parts)))

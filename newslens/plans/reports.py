@@ -22,6 +22,7 @@ from newslens.operators.changes import (
     has_document,
 )
 from newslens.operators.sentiment import lower_result
+from newslens.operators.vocabulary import distinct_words, write_daily_words
 from newslens.operators.words import explode_clean_words, ranked, top_words_per_group, word_counts
 from newslens.plans.common import (
     changes_by_feed,
@@ -30,6 +31,7 @@ from newslens.plans.common import (
     union_all,
     write_work_table,
 )
+from newslens.session import new_work_dir
 from newslens.sources.feeds import FEEDS, FORUM, NEWS_FEEDS, FeedSpec
 from newslens.sources.tables import read_archive
 
@@ -329,6 +331,20 @@ def approx_distinct_words(spark: SparkSession, data_dir: str, rsd: float = 0.01)
     return out.select("feed", "day", "events", F.coalesce("distinct_words", F.lit(0)).cast("long").alias("distinct_words"))
 
 
+def rolling_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different cleaned words of each feed in the last 7 and 28 days, day by day, from stored daily summaries.
+
+    Redelivered copies repeat words already counted, so they need not be removed.
+    """
+    docs = [
+        events.where(has_document()).select(F.lit(feed.name).alias("feed"), utc_day("cluster_time").alias("day"), "full_document.text")
+        for feed, events in changes_by_feed(spark, data_dir).items()
+    ]
+    path = new_work_dir(spark, "daily_words")
+    write_daily_words(union_all(docs), path, stopwords(spark, data_dir))
+    return distinct_words(spark.read.schema("feed string, words binary, day date").parquet(path), (7, 28))
+
+
 def approx_heavy_hitter_words(spark: SparkSession, data_dir: str, support: float = 0.005) -> DataFrame:
     """Forum words making up at least ``support`` of all cleaned forum words.
 

@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from newslens.functions.text import clean_label
 from newslens.operators.changes import has_document
 from newslens.operators.sentiment import SentimentModel
 from newslens.plans.common import lexicon_model, stopwords, union_all
 from newslens.session import new_work_dir
 from newslens.sources.feeds import ENGLISH, FEEDS, FORUM, GERMAN, FeedSpec
+from newslens.streaming.batches import DELETED, newest_rows, read_batches
 from newslens.streaming.jobs import (
     current_rows,
     daily_word_counts,
@@ -31,10 +33,11 @@ from newslens.streaming.jobs import (
     start_batches,
     start_current_state,
     start_exactly_once_scores,
-    start_reactions,
+    start_appending,
     start_sentiment_stream,
 )
-from newslens.streaming.batches import DELETED, newest_rows, read_batches
+from newslens.streaming.shifts import level_shifts
+from newslens.streaming.state import state_size
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -85,14 +88,45 @@ def forum_lexicon_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFr
 
 def exactly_once_forum_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forum events scored once each despite redeliveries; returns the file sink's table."""
-    _, out, checkpoint = _paths(spark, "exactly_once_forum_scores")
+    return exactly_once_run(spark, data_dir, "exactly_once_forum_scores")[0]
+
+
+def exactly_once_run(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, str]:
+    """The table of exactly-once forum scores, and the checkpoint of the stream that wrote it."""
+    _, out, checkpoint = _paths(spark, name)
     query = start_exactly_once_scores(
         table_stream(spark, data_dir, FORUM), FORUM, lexicon_model(spark, data_dir), out, checkpoint,
         trigger=AVAILABLE_NOW, state_partitions=state_partitions(spark),
     )
     query.awaitTermination()
     schema = "event_id bigint, cluster_time timestamp, operation_type string, document_key string, result string, positive double, negative double, neutral double"
-    return spark.read.schema(schema).parquet(out)
+    return spark.read.schema(schema).parquet(out), checkpoint
+
+
+def stream_state_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event ids that the exactly-once forum stream keeps, per operator and partition, after it has read its whole table."""
+    return state_size(spark, exactly_once_run(spark, data_dir, "stream_state_size")[1])
+
+
+def toned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New documents of all feeds as one stream, with tone 1, -1 or 0 by their lexicon label; redeliveries count once."""
+    model = lexicon_model(spark, data_dir)
+    parts = []
+    for feed in FEEDS:
+        inserts = table_stream(spark, data_dir, feed).where((F.col("operation_type") == "insert") & has_document())
+        docs = inserts.select("event_id", "received_at", clean_label("full_document.category").alias("category"), "full_document.text")
+        result = F.lower("sentiment.result")
+        tone = F.when(result == "positive", 1.0).when(result == "negative", -1.0).when(result == "neutral", 0.0)
+        parts.append(model.score(docs, feed).select(F.lit(feed.name).alias("feed"), "category", "event_id", "received_at", tone.alias("x")))
+    return union_all(parts).where("x is not null").dropDuplicates(["feed", "event_id"])
+
+
+def tone_shift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lasting turns of the tone of every news section and forum board, each reported once; returns the table of alerts."""
+    _, out, checkpoint = _paths(spark, "tone_shift_alerts")
+    shifts = level_shifts(toned_documents(spark, data_dir))
+    start_appending(shifts, out, checkpoint, AVAILABLE_NOW, state_partitions(spark)).awaitTermination()
+    return spark.read.schema(shifts.schema).parquet(out)
 
 
 def current_state(spark: SparkSession, data_dir: str, feed: FeedSpec, name: str) -> DataFrame:
@@ -202,5 +236,5 @@ def forum_reactions_within_day(spark: SparkSession, data_dir: str) -> DataFrame:
         "event_id",
     )
     pairs = reactions_within(articles, posts)
-    start_reactions(pairs, out, checkpoint, AVAILABLE_NOW, state_partitions(spark)).awaitTermination()
+    start_appending(pairs, out, checkpoint, AVAILABLE_NOW, state_partitions(spark)).awaitTermination()
     return spark.read.schema(pairs.schema).parquet(out)

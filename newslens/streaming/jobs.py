@@ -330,13 +330,13 @@ def reactions_within(
     )
 
 
-def start_reactions(
-    pairs: DataFrame,
+def start_appending(
+    rows: DataFrame,
     sink: str,
     checkpoint: str,
     trigger: dict | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Append joined article/post pairs to files (exactly-once file sink)."""
-    writer = pairs.writeStream.format("parquet").outputMode("append")
-    return _start(writer, checkpoint, trigger, sink, pairs.sparkSession, state_partitions)
+    """Append the rows of a stateful stream to files, each exactly once."""
+    writer = rows.writeStream.format("parquet").outputMode("append")
+    return _start(writer, checkpoint, trigger, sink, rows.sparkSession, state_partitions)
