@@ -30,12 +30,12 @@ from newslens.functions.text import head_tokens
 from newslens.sources.feeds import FeedSpec
 
 CLASSES = ("positive", "negative", "neutral")
-_TOKENS, _TF, _FEATURES = "__nl_tokens", "__nl_tf", "__nl_features"
-_RAW, _PROB, _PRED = "__nl_raw", "__nl_probability", "__nl_prediction"
+TOKENS, _TF, FEATURES = "__nl_tokens", "__nl_tf", "__nl_features"
+_RAW, PROBABILITY, _PRED = "__nl_raw", "__nl_probability", "__nl_prediction"
 _LABEL = "__nl_label"
 
 
-def _label_index(label: F.Column) -> F.Column:
+def label_index(label: F.Column) -> F.Column:
     index = F.when(label == "positive", 0.0).when(label == "negative", 1.0).when(label == "neutral", 2.0)
     # Declare three classes even if a split lacks one, so probabilities always have three entries.
     return index.alias(_LABEL, metadata={"ml_attr": {"type": "nominal", "num_vals": 3, "name": _LABEL}})
@@ -61,28 +61,28 @@ class TextClassifierModel:
     ) -> "TextClassifierModel":
         """Fit on rows with ``text`` and a lower-case ``label`` (positive, negative or neutral)."""
         staged = docs.select(
-            head_tokens(F.col(text), token_limit).alias(_TOKENS), _label_index(F.col(label))
-        ).where(F.col(_LABEL).isNotNull() & (F.size(_TOKENS) > 0))
-        outputs = {"rawPredictionCol": _RAW, "probabilityCol": _PROB, "predictionCol": _PRED}
+            head_tokens(F.col(text), token_limit).alias(TOKENS), label_index(F.col(label))
+        ).where(F.col(_LABEL).isNotNull() & (F.size(TOKENS) > 0))
+        outputs = {"rawPredictionCol": _RAW, "probabilityCol": PROBABILITY, "predictionCol": _PRED}
         if method == "naive_bayes":
             stages = [
-                HashingTF(inputCol=_TOKENS, outputCol=_FEATURES, numFeatures=num_features),
-                NaiveBayes(featuresCol=_FEATURES, labelCol=_LABEL, modelType="multinomial", smoothing=smoothing, **outputs),
+                HashingTF(inputCol=TOKENS, outputCol=FEATURES, numFeatures=num_features),
+                NaiveBayes(featuresCol=FEATURES, labelCol=_LABEL, modelType="multinomial", smoothing=smoothing, **outputs),
             ]
         elif method == "logistic":
             stages = [
-                HashingTF(inputCol=_TOKENS, outputCol=_TF, numFeatures=num_features),
-                IDF(inputCol=_TF, outputCol=_FEATURES),
+                HashingTF(inputCol=TOKENS, outputCol=_TF, numFeatures=num_features),
+                IDF(inputCol=_TF, outputCol=FEATURES),
                 LogisticRegression(
-                    featuresCol=_FEATURES, labelCol=_LABEL, family="multinomial", regParam=reg_param,
+                    featuresCol=FEATURES, labelCol=_LABEL, family="multinomial", regParam=reg_param,
                     maxIter=max_iter, **outputs,
                 ),
             ]
         else:
             raise ValueError(f"unknown method {method!r}")
         # One empty word for each class: learners only know the classes that they have seen.
-        every_class = docs.sparkSession.createDataFrame([([""], name) for name in CLASSES], f"{_TOKENS} array<string>, name string")
-        seen = staged.unionByName(every_class.select(_TOKENS, _label_index(F.col("name"))))
+        every_class = docs.sparkSession.createDataFrame([([""], name) for name in CLASSES], f"{TOKENS} array<string>, name string")
+        seen = staged.unionByName(every_class.select(TOKENS, label_index(F.col("name"))))
         return cls(Pipeline(stages=stages).fit(seen), token_limit)
 
     def save(self, path: str) -> None:
@@ -101,10 +101,10 @@ class TextClassifierModel:
         """Add the sentiment struct of ``text``; works on batch and streaming frames."""
         names = labels or feed.labels
         cols = df.columns
-        staged = df.withColumn(_TOKENS, head_tokens(F.col(text), self.token_limit))
+        staged = df.withColumn(TOKENS, head_tokens(F.col(text), self.token_limit))
         predicted = self.pipeline.transform(staged)
-        prob = vector_to_array(F.col(_PROB))
-        with_prob = predicted.select(*cols, _TOKENS, prob.alias("__nl_p"))
+        prob = vector_to_array(F.col(PROBABILITY))
+        with_prob = predicted.select(*cols, TOKENS, prob.alias("__nl_p"))
         p, n, u = (F.col("__nl_p")[i] for i in range(3))
-        sentiment = sentiment_struct(F.size(_TOKENS) > 0, choose_label(p, n, u, names), p, n, u)
+        sentiment = sentiment_struct(F.size(TOKENS) > 0, choose_label(p, n, u, names), p, n, u)
         return with_prob.select(*cols, sentiment.alias(out))

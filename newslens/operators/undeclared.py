@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newslens.functions.time import utc_week_start
-from newslens.operators.changes import document_fields, has_document
+from newslens.operators.changes import has_document
 from newslens.sources.feeds import FeedSpec
 
 
@@ -28,8 +28,17 @@ def undeclared(events: DataFrame, feed: FeedSpec) -> Column:
 
 
 def documents_with_undeclared(events: DataFrame, feed: FeedSpec, keep: tuple[str, ...] = ("event_id",)) -> DataFrame:
-    """The conformed documents of a change feed, with all other fields and their values in ``undeclared``."""
-    return events.where(has_document()).select(*keep, *document_fields(feed), undeclared(events, feed).alias("undeclared"))
+    """The conformed documents of a change feed, with all other fields and their values in ``undeclared``.
+
+    Declared fields are strings, and null where the documents lack them.
+    """
+    docs = events.where(has_document())
+    if isinstance(events.schema["full_document"].dataType, T.VariantType):
+        declared = [F.try_variant_get("full_document", f"$.{f}", "string").alias(f) for f in feed.fields]
+        return docs.select(*keep, *declared, F.col("full_document").alias("undeclared"))
+    names = docs.select("full_document.*").columns
+    declared = [F.col("full_document")[f].cast("string").alias(f) if f in names else F.lit(None).cast("string").alias(f) for f in feed.fields]
+    return docs.select(*keep, *declared, undeclared(events, feed).alias("undeclared"))
 
 
 def value_type(value: Column) -> Column:

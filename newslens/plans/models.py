@@ -10,6 +10,7 @@ exactly as they would with any saved model location.
 from __future__ import annotations
 
 import posixpath
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from newslens.operators.changes import all_current_documents
 from newslens.operators.classifier import TextClassifierModel
 from newslens.operators.judgments import consensus
 from newslens.operators.sentiment import lower_result
+from newslens.operators.unjudged import learn, share_right, word_features
 from newslens.plans.common import changes_by_feed, lexicon_model, union_all, write_table
 from newslens.plans.judgments import confusion
 from newslens.plans.streams import scored_stream
@@ -190,3 +192,46 @@ def sentiment_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame
             )
         )
     return reliability(calibrated(union_all(parts)))
+
+
+def learning_examples(spark: SparkSession, data_dir: str, lang: str) -> DataFrame:
+    """Word counts of all texts that the model of ``lang`` may learn from or be tested on.
+
+    ``label`` and ``held_out`` are those of judged documents, and ``digit`` deals them into sixteenths. The texts without a label
+    are the other current documents and the archive's articles of the language, but none that equals a held-out text.
+    """
+    feeds = MODEL_FEEDS[lang]
+    judged = judged_documents(spark, data_dir, feeds).select("feed", "document_key", "label")
+    current = all_current_documents(changes_by_feed(spark, data_dir, feeds), fields=["text"]).select("feed", "document_key", "text")
+    docs = current.join(judged, ["feed", "document_key"], "left").withColumn("held_out", F.col("label").isNotNull() & is_held_out())
+    english = F.coalesce(F.col("crawl.lang") == "en", F.lit(False))
+    archive = read_archive(spark, data_dir).where(english if lang == "en" else ~english).select("text")
+    digit = F.conv(F.substring("document_key", -2, 1), 16, 10).cast("int").alias("digit")
+    docs = docs.select("text", "label", "held_out", digit).unionByName(archive.withColumn("held_out", F.lit(False)), allowMissingColumns=True)
+    docs = docs.withColumn("text_hash", F.xxhash64("text"))
+    tested = docs.where("held_out").select("text_hash").distinct().withColumn("tested", F.lit(True))
+    docs = docs.join(tested, "text_hash", "left").where("held_out or label is not null or tested is null")
+    return word_features(docs.drop("text_hash", "tested"), MODEL_LIMITS[lang])
+
+
+def judging_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of each language's model by the share of judged documents it learns from, with and without unjudged texts."""
+    work_root(spark)
+    examples = {lang: learning_examples(spark, data_dir, lang).checkpoint() for lang in MODEL_FEEDS}
+
+    def measure(case: tuple[str, int, int]) -> tuple:
+        lang, percent, digits = case
+        docs, test = examples[lang].where("not held_out"), examples[lang].where("held_out")
+        used = F.col("label").isNotNull() & (F.col("digit") < digits)
+        judged, others = docs.where(used), docs.where(~used)
+        n, tests = judged.count(), test.count()
+        right = [share_right(learn(judged, texts), test) if n and tests else None for texts in (None, others)]
+        return lang, percent, n, tests, *right
+
+    cases = [(lang, percent, digits) for lang in MODEL_FEEDS for percent, digits in ((12, 2), (25, 4), (50, 8), (100, 16))]
+    # The cases don't depend on each other, and each runs many small jobs.
+    with ThreadPoolExecutor(len(cases)) as pool:
+        rows = [row for row in pool.map(measure, cases)]
+    learnable = {row[0] for row in rows if row[1] == 100 and row[2]}
+    schema = "model string, percent int, train_documents bigint, test_documents bigint, accuracy_judged double, accuracy_with_unjudged double"
+    return spark.createDataFrame([row for row in rows if row[0] in learnable], schema)
