@@ -2,6 +2,8 @@
 
 * ``sentiment``     - follow a feed's change stream, score each full document,
                       append labelled rows (one job per feed).
+* ``sentiment-all`` - the same for all feeds, with every location and login taken
+                      from one settings file (see ``newslens.settings``).
 * ``current-state`` - keep a feed's current-state table from its change stream.
 * ``score``         - score a whole collection in one batch run and append the rows.
 * ``word-count``    - the most common cleaned words of a collection.
@@ -26,10 +28,11 @@ from newslens.operators.sentiment import LexiconModel, SentimentModel, score_tab
 from newslens.plans.models import save_trained_models
 from newslens.plans.words import most_common_words
 from newslens.session import build_session
+from newslens.settings import read_settings
 from newslens.sources.feeds import NEWS_FEEDS, FeedSpec, feed_by_name
 from newslens.sources.stopwords import default_stopwords, load_stopwords, read_stopword_file
 from newslens.sources.tables import read_change_stream, read_collection
-from newslens.streaming.jobs import sentiment_rows, start_current_state
+from newslens.streaming.jobs import sentiment_rows, start_current_state, start_sentiment_jobs
 from newslens.streaming.sinks import append_rows, append_stream
 
 
@@ -77,6 +80,11 @@ def run_sentiment(args) -> None:
     _wait(spark, queries)
 
 
+def run_all_sentiment(args) -> None:
+    spark = build_session(app_name="newslens-sentiment-all")
+    _wait(spark, start_sentiment_jobs(spark, read_settings(args.settings), _trigger(args)))
+
+
 def run_current_state(args) -> None:
     spark = build_session(app_name=f"newslens-current-{args.feed}")
     feed = feed_by_name(args.feed)
@@ -134,6 +142,11 @@ def parser() -> argparse.ArgumentParser:
     s.add_argument("--quarantine", help="folder for events that break the feed's rules; without it they are scored too")
     s.set_defaults(run=run_sentiment)
 
+    a = sub.add_parser("sentiment-all")
+    a.add_argument("--settings", required=True, help="TOML file with the connection, the model and each feed's tables")
+    a.add_argument("--available-now", action="store_true", help="process what is there, then stop")
+    a.set_defaults(run=run_all_sentiment)
+
     b = sub.add_parser("score")
     b.add_argument("--feed", required=True, choices=["german", "english", "forum"], help="whose fields, language and output the collection has")
     b.add_argument("--source", required=True)

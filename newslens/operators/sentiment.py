@@ -25,7 +25,7 @@ from newslens.functions.sentiment import (
     sentiment_struct,
     softmax3,
 )
-from newslens.functions.text import head_tokens
+from newslens.functions.text import head_tokens, tokenize
 from newslens.sources.feeds import FeedSpec
 from newslens.sources.lexicon import Lexicon, load_lexicons
 
@@ -118,6 +118,28 @@ def score_by_language(df: DataFrame, models: dict[str, SentimentModel], feeds: d
     return out.select(*df.columns, "model", *[F.coalesce(*[F.col(f"{score}.{c}") for score in found]).alias(c) for c in SENTIMENT_FIELDS])
 
 
+def score_whole_texts(docs: DataFrame, model: LexiconModel, feeds: tuple[FeedSpec, ...]) -> DataFrame:
+    """Score texts to their end, in passages of the model's input limit, and average the scores by passage length.
+
+    ``docs`` has ``feed, document_key, text, cut_result``. Returns these but the text, with ``passages``, the mean scores and the
+    ``result`` of the highest after rounding to six decimals.
+    """
+    limit = None
+    for feed in feeds:
+        own = F.col("feed") == feed.name
+        limit = F.when(own, feed.token_limit) if limit is None else limit.when(own, feed.token_limit)
+    docs = docs.select("feed", "document_key", "cut_result", tokenize(F.col("text")).alias("tokens"), limit.alias("limit")).where(F.size("tokens") > 0)
+    starts = F.explode(F.sequence(F.lit(1), F.size("tokens"), F.col("limit")))
+    passages = docs.select("*", starts.alias("start")).select("feed", "document_key", "cut_result", F.slice("tokens", F.col("start"), F.col("limit")).alias("passage"))
+    # Tokens joined by spaces give the same tokens again.
+    passages = passages.select("feed", "document_key", "cut_result", F.size("passage").alias("length"), F.array_join("passage", " ").alias("text"))
+    scored = lower_result(model.score_feeds(passages, feeds))
+    means = [(F.sum(F.col(c) * F.col("length")) / F.sum("length")).alias(c) for c in ("positive", "negative", "neutral")]
+    found = scored.groupBy("feed", "document_key", "cut_result").agg(F.count(F.lit(1)).alias("passages"), *means)
+    label = choose_label(*[F.round(c, 6) for c in ("positive", "negative", "neutral")], ("positive", "negative", "neutral"))
+    return found.select("feed", "document_key", "passages", "positive", "negative", "neutral", label.alias("result"), "cut_result")
+
+
 def lower_result(df: DataFrame, sentiment: str = "sentiment") -> DataFrame:
     """Flatten a sentiment struct with the result lower-cased."""
     return df.select(

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from newslens.functions.text import tokenize
 from newslens.functions.time import utc_day_number
 
 _DAY = "__day"
@@ -47,6 +52,28 @@ def version_history(events: DataFrame) -> DataFrame:
     )
 
 
+@F.arrow_udf(T.ArrayType(T.StringType()))
+def more_often(tokens: pa.Array, others: pa.Array) -> pa.Array:
+    """Tokens that the first text has more often than the second, as many times as it has more, in code-point order."""
+    pairs = zip(tokens.to_pylist(), others.to_pylist(), strict=True)
+    return pa.array([sorted((Counter(a) - Counter(b)).elements()) for a, b in pairs], pa.list_(pa.string()))
+
+
+def edits(versions: DataFrame) -> DataFrame:
+    """Every version from the second on, with the tokens ``added`` and ``removed`` since the one before and ``title_changed``.
+
+    ``versions`` is a ``version_history`` with ``text`` and ``title``. Moved words and changed white space are no edit.
+    Each version meets its forerunner by number, so the many versions of a live thread spread over all tasks.
+    """
+    before = versions.select("feed", "document_key", (F.col("version") + 1).alias("version"), F.col("text").alias("_text"), F.col("title").alias("_title"))
+    pairs = versions.join(before, ["feed", "document_key", "version"])
+    # Equal texts need no comparison.
+    same = F.col("text").eqNullSafe(F.col("_text"))
+    new, old = (tokenize(F.when(~same, F.col(text))) for text in ("text", "_text"))
+    pairs = pairs.withColumns({"_new": new, "_old": old, "title_changed": ~F.col("title").eqNullSafe(F.col("_title"))})
+    return pairs.withColumns({"added": more_often("_new", "_old"), "removed": more_often("_old", "_new")}).drop("_new", "_old", "_text", "_title")
+
+
 def live_at_day_ends(versions: DataFrame, last_day: int, groups: list[str]) -> DataFrame:
     """How many versions of each group were valid at the end of each UTC day up to ``last_day``.
 

@@ -21,7 +21,7 @@ from newslens.operators.changes import (
     dedupe_events,
     has_document,
 )
-from newslens.operators.sentiment import lower_result
+from newslens.operators.sentiment import lower_result, score_whole_texts
 from newslens.operators.vocabulary import distinct_words, write_daily_words
 from newslens.operators.words import explode_clean_words, ranked, top_words_per_group, word_counts
 from newslens.plans.common import (
@@ -67,6 +67,13 @@ def current_document_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_work_table(spark, scored, "current_document_sentiment")
 
 
+def whole_text_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentiment of every current document's whole text, beside that of the part that the model reads."""
+    docs = scored_current_documents(spark, data_dir).where("result is not null")
+    docs = docs.select("feed", "document_key", "text", F.col("result").alias("cut_result"))
+    return score_whole_texts(docs, lexicon_model(spark, data_dir), FEEDS)
+
+
 def label_counts(result: str = "result") -> list:
     """``scored`` and per-label counts of a lower-case result column."""
     r = F.col(result)

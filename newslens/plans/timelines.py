@@ -9,7 +9,7 @@ from newslens.functions.dates import published_at
 from newslens.functions.text import clean_words, is_blank
 from newslens.functions.time import seconds_between, utc_day_number, utc_week_start
 from newslens.operators.changes import all_current_documents, has_document, is_delete
-from newslens.operators.versions import live_at_day_ends, version_history
+from newslens.operators.versions import edits, live_at_day_ends, version_history
 from newslens.plans.common import changes_by_feed, lexicon_model, stopwords, union_all, write_work_table
 from newslens.plans.reports import scored_current_documents
 
@@ -41,6 +41,22 @@ def document_sentiment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_work_table(spark, history, "document_sentiment_history")
 
 
+def article_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each new version of a document added, removed and renamed against the version before it."""
+    parts = []
+    for feed, events in changes_by_feed(spark, data_dir).items():
+        considered = events.where(is_delete() | has_document())
+        parts.append(
+            considered.select(
+                F.lit(feed.name).alias("feed"), "document_key", "event_id", "cluster_time", is_delete().alias("deleted"),
+                "full_document.text", "full_document.title",
+            ).dropDuplicates(["event_id"])
+        )
+    # Written, as versions are numbered from it, and then each is read beside the one before.
+    versions = write_work_table(spark, version_history(union_all(parts)), "document_versions")
+    return edits(versions).select("feed", "document_key", "version", "event_id", "added", "removed", "title_changed")
+
+
 def daily_live_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents online at the end of each UTC day per feed and label, as they read that day."""
     times = union_all([events.select("cluster_time") for events in changes_by_feed(spark, data_dir).values()])

@@ -30,10 +30,13 @@ from newslens.functions.sentiment import SENTIMENT_FIELDS
 from newslens.functions.text import clean_words
 from newslens.functions.time import utc_day
 from newslens.operators.changes import current_versions, document_fields, full_documents, has_document, is_delete
-from newslens.operators.sentiment import SentimentModel, project_scored
-from newslens.sources.feeds import FeedSpec
-from newslens.sources.tables import read_change_stream
+from newslens.operators.sentiment import LexiconModel, SentimentModel, project_scored
+from newslens.session import work_root
+from newslens.settings import Settings
+from newslens.sources.feeds import FEEDS, FeedSpec
+from newslens.sources.tables import read_change_stream, read_collection
 from newslens.streaming.batches import DELETED, newest_rows, write_batch
+from newslens.streaming.sinks import append_once
 
 # Events may reach the reader up to this long after they happened.
 DEFAULT_LATENESS = "48 hours"
@@ -96,6 +99,29 @@ def start_sentiment_stream(
     return _start(writer, checkpoint, trigger, sink)
 
 
+def start_sentiment_jobs(spark: SparkSession, settings: Settings, trigger: dict | None = None) -> list[StreamingQuery]:
+    """Start the sentiment jobs of all feeds as a settings file says, each with its own results table and checkpoint.
+
+    Every change with a full document gives a row, also when it was delivered again; a micro-batch that is repeated adds none.
+    """
+    # Spark writes the options of sources and sinks into its logs, except those that this pattern names.
+    spark.conf.set("spark.sql.redaction.options.regex", "(?i)url|uri|user|password")
+    work_root(spark)
+    model = LexiconModel.from_entries(read_collection(spark, settings.lexicon))
+    queries = []
+    for feed in FEEDS:
+        places = settings.feeds[feed.name]
+        events = feed_stream(spark, places["source"], feed, settings.format, options=settings.options)
+        docs = events.where(has_document()).select("event_id", *document_fields(feed))
+        rows = model.score(docs, feed).select("event_id", *feed.output_fields, "sentiment.*")
+
+        def write(batch: DataFrame, batch_id: int, table: str = places["results"]) -> None:
+            append_once(batch, batch_id, table, settings.format, settings.options)
+
+        queries.append(_start(rows.writeStream.foreachBatch(write), places["checkpoint"], trigger))
+    return queries
+
+
 def watermarked(feeds: Sequence[DataFrame], time: str, lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """The union of several feeds, each with its own watermark.
 
