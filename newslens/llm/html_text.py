@@ -2,18 +2,18 @@
 
 The first pass decides blocks by length, by how many of their words are stop words, and by how
 much of them is link text. Blocks too short to tell are then labelled like their nearest decided
-neighbours. Pages in other languages have hardly any of the stop words; there, length and links
+neighbours. Where the page marks its article, only blocks inside it are looked at, and links there don't
+speak against a block. Pages in other languages have hardly any of the stop words; there, length and links
 decide. Elements that never hold an article (menus, forms, scripts, comments and so on) are
-left out before, by element name or by the words of their class, id and role.
+left out before, by element name or, for block elements, by the words of their class, id and role.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable
 from html import unescape
-from itertools import groupby
 from typing import NamedTuple
 
 import pandas as pd
@@ -27,9 +27,6 @@ from newslens.sources.tables import read_table
 SHORT, LONG = 70, 200
 #: Share of stop words in prose, and of link text in menus.
 STOP_DENSITY, LINK_DENSITY = 0.15, 0.5
-#: Successive blocks of link text that make a menu inside an article.
-MENU = 3
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 #: Common words of English, German, French and Spanish prose.
 STOP_WORDS = frozenset(
@@ -40,13 +37,16 @@ STOP_WORDS = frozenset(
     "pas plus pour qu que qui sa se ses son sont sur un une vous al como con cuando del desde donde el ella entre era esta este "
     "fue ha hasta la las lo los más me muy no nos o para pero por porque que se sin sobre su sus también tiene todo una y ya".split()
 )
-NEVER_TEXT = frozenset("script style template noscript svg math canvas iframe object audio video head title select option textarea button".split())
+NEVER_TEXT = frozenset("script style template noscript svg annotation canvas iframe object audio video head title select option textarea button".split())
 LEFT_OUT = frozenset("nav footer aside form menu dialog fieldset".split()) | NEVER_TEXT
 CONTAINERS = frozenset("div section article main header body html ul ol dl table tbody thead tfoot tr figure details".split()) | LEFT_OUT
 #: Elements that the start of another one ends, if no element of SCOPES stands between.
 ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",)}
 SCOPES = frozenset("ul ol dl menu table".split())
-INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr img".split())
+INLINE = frozenset(
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr img "
+    "math semantics mfrac mi mn mo mover mrow msqrt mroot mspace mstyle msub msubsup msup mtext munder munderover".split()
+)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in a class, id or role that name a part of the page beside its article.
 ROLES = frozenset(
@@ -57,7 +57,7 @@ ROLES = frozenset(
 )
 
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|title|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*+)>|<(/?)([a-z][^\s/>]*)([^>]*)>|<[!?/][^>]*>""",
+    r"""<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|title|svg|iframe|annotation)\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*+)>|<(/?)([a-z][^\s/>]*)([^>]*)>|<[!?/][^>]*>""",
     re.DOTALL | re.IGNORECASE,
 )
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -75,7 +75,6 @@ class Block(NamedTuple):
     article: bool
     #: The elements around it, from the outermost, whose class, id or role names a part beside the article.
     marks: tuple[int, ...]
-    heading: bool
 
 
 class Element(NamedTuple):
@@ -95,15 +94,31 @@ def _named_beside(attributes: str) -> bool:
     return not words.isdisjoint(ROLES)
 
 
-def _close_implied(open_: list[Element], name: str) -> None:
-    """Close the paragraph, list item or table cell that the start of the block element ``name`` ends."""
-    for closed, scope in ((("p",), CONTAINERS), (ENDED_BY.get(name, ()), SCOPES)):
-        for i in range(len(open_) - 1, -1, -1):
-            if open_[i].name in closed:
-                del open_[i:]
-                break
-            if open_[i].name in scope:
-                break
+class Open:
+    """The elements around a place in the page, from the outermost, with the depths at which each name is open."""
+
+    def __init__(self) -> None:
+        self.elements = [Element("")]
+        self.depths: dict[str, list[int]] = {}
+
+    def add(self, element: Element) -> None:
+        self.depths.setdefault(element.name, []).append(len(self.elements))
+        self.elements.append(element)
+
+    def innermost(self, names: Iterable[str]) -> int:
+        return max((self.depths[name][-1] for name in names if self.depths.get(name)), default=0)
+
+    def close(self, depth: int) -> None:
+        """Close the element at ``depth``, if that isn't the page, and all in it."""
+        while 0 < depth < len(self.elements):
+            self.depths[self.elements.pop().name].pop()
+
+    def close_implied(self, name: str) -> None:
+        """Close the paragraph, list item or table cell that the start of the block element ``name`` ends."""
+        for closed, scope in ((("p",), CONTAINERS), (ENDED_BY.get(name, ()), SCOPES)):
+            depth = self.innermost(closed)
+            if depth and depth > self.innermost(scope):
+                self.close(depth)
 
 
 def blocks(html: str) -> tuple[list[Block], set[int]]:
@@ -113,20 +128,20 @@ def blocks(html: str) -> tuple[list[Block], set[int]]:
     text: list[str] = []
     linked = 0
     in_link = False
-    open_ = [Element("")]
-    begun = ""  # the block element that started last, until one ends
+    open_ = Open()
     at = 0
 
     def close() -> None:
         nonlocal linked
         block = " ".join(unescape("".join(text)).split())
         if block:
-            found.append(Block(block, linked / max(1, len("".join(text))), open_[-1].inside, open_[-1].article, open_[-1].marks, begun in HEADINGS))
+            around = open_.elements[-1]
+            found.append(Block(block, linked / max(1, len("".join(text))), around.inside, around.article, around.marks))
         text.clear()
         linked = 0
 
     for match in _MARKUP.finditer(html + "<end>"):
-        if match.start() > at and not open_[-1].left_out:
+        if match.start() > at and not open_.elements[-1].left_out:
             text.append(html[at : match.start()])
             linked += in_link * (match.start() - at)
         at = match.end()
@@ -141,25 +156,21 @@ def blocks(html: str) -> tuple[list[Block], set[int]]:
         inside_line = not name or name == "br" or name in INLINE
         if starts and not inside_line:
             close()
-            begun = name
-            _close_implied(open_, name)
-        around = open_[-1]
+            open_.close_implied(name)
+        around = open_.elements[-1]
         never = starts and _never_article(name, attributes, around.inside)
         # An article in another one is a comment or a teaser, if its class says so.
-        named = starts and name not in ("html", "body", "main") and (name != "article" or around.article) and _named_beside(attributes)
-        if inside_line and not never and not named and not (ends and any(name == o.name for o in open_)):
+        named = starts and not inside_line and name not in ("html", "body", "main") and (name != "article" or around.article) and _named_beside(attributes)
+        if inside_line and not never and not named and not (ends and open_.depths.get(name)):
             continue
         close()
         if ends:
-            begun = begun if inside_line else ""
-            depth = next((i for i in range(len(open_) - 1, 0, -1) if open_[i].name == name), None)
-            if depth is not None:
-                del open_[depth:]
+            open_.close(open_.innermost((name,)))
         elif name not in VOID and (name in CONTAINERS or never or named) and not attributes.endswith("/"):
             if name in ("article", "main"):
                 holders.update(around.marks)
             marks = (*around.marks, at) if named else around.marks
-            open_.append(Element(name, around.left_out or never, around.inside or name in ("article", "main"), around.article or name == "article", marks))
+            open_.add(Element(name, around.left_out or never, around.inside or name in ("article", "main"), around.article or name == "article", marks))
     close()
     return found, holders
 
@@ -203,27 +214,18 @@ def _without_marked(page: list[Block], holders: set[int], prose: set[Block]) ->
         wrappers.add(size.most_common(1)[0][0])
 
 
-def _without_menus(article: list[Block]) -> Iterator[Block]:
-    """Drop runs of blocks that are mostly links; headings and single linked blocks stay."""
-    for linked, run in groupby(article, lambda b: b.links > LINK_DENSITY and not b.heading):
-        found = list(run)
-        if not linked or len(found) < MENU:
-            yield from found
-
-
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, one to a line.
 
     White space inside a block becomes one space and character references are decoded. Where the page
-    marks an article, only blocks inside it count, and they are kept but for runs of links.
+    marks an article, only blocks inside it count.
     An element that holds the article is never left out for the words of its class, id or role.
     """
     page, holders = blocks(html or "")
     prose = _prose(page)
     page = _without_marked(page, holders, prose)
-    if any(b.inside for b in page):
-        return "\n".join(b.text for b in _without_menus([b for b in page if b.inside]))
-    labels = [False if b.links > LINK_DENSITY else b in prose or None for b in page]
+    page = [b for b in page if b.inside] or page
+    labels = [False if b.links > LINK_DENSITY and not b.inside else b in prose or None for b in page]
     decided = [i for i, label in enumerate(labels) if label is not None]
     kept = []
     before, after = None, 0

@@ -2,6 +2,7 @@
 
 import re
 from html import unescape
+from time import perf_counter
 
 import pytest
 
@@ -38,7 +39,11 @@ FOREIGN = [
         ("<div class=ad>Buy</div><nav>Home</nav>", ""),
         (f"<article><h1><a>Title</a></h1><figure><img><figcaption>A cat</figcaption></figure><p>{PROSE}<ul><li><a>Source</a><li>Book</ul></article>",
          f"Title\nA cat\n{PROSE}\nSource\nBook"),
-        (f"<article><p>{PROSE}</p><ul><li><a>One</a><li><a>Two</a><li><a>Three</a></ul><h2><a>More</a></h2></article>", f"{PROSE}\nMore"),
+        (f"<article><p>{PROSE}</p><ul><li><a>One</a><li><a>Two</a><li><a>Three</a></ul><ul class=menu><li><a>Home</a></ul><h2><a>More</a></h2></article>",
+         f"{PROSE}\nOne\nTwo\nThree\nMore"),
+        ("<article><p>x = 1 <span class='comment'># set x</span> y <a class='social-link'>find</a> it</p></article>", "x = 1 # set x y find it"),
+        ("<article><p>So <math><mi>x</mi><mo>=</mo><msup><mi>y</mi><mn>2</mn></msup><annotation>x=y^2</annotation></math> holds.</p></article>", "So x=y2 holds."),
+        (f"<article><ul class=x><li class=ad>Buy<ul><li>or sell</ul><li>One</ul><p>{PROSE}</article>", f"One\n{PROSE}"),
         *[(f"<ul><li><a>{PROSE}</a></li></ul><div><h1>1</h1><p>{text}</p><p>{text}</p></div>", f"1\n{text}\n{text}") for text in FOREIGN],
     ],
 )
@@ -59,3 +64,10 @@ def test_other_columns_stay(table):
     got = extract_text(table([(None, "old", None), (1, "old", "<p>new</p>")], "page_id long, text string, html string")).collect()
     assert sorted((r.page_id or 0, r.text) for r in got) == [(0, ""), (1, "new")]
     assert extract_text(table([], "page_id long, html string")).count() == 0
+
+
+@pytest.mark.parametrize("start", ["<div>", "<li class=ad><ul><div>", "<table><tr><td>"])
+def test_deeply_nested_pages_take_no_longer_for_it(start):
+    began = perf_counter()
+    assert main_text(start + "<div>" * 50_000 + "<b>" * 25_000 + "<li>" * 25_000 + "End" + "</b>" * 25_000 + "</p>" * 25_000 + "</div>" * 50_000) in ("End", "")
+    assert perf_counter() - began < 5
