@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newslens.functions.text import clean_words
+from newslens.operators.words import explode_clean_words
 
 #: Base-2 logarithm of a sketch's registers. With 14 the standard error is 0.8 %, in about 8 kB a day.
 PRECISION = 14
@@ -20,9 +20,12 @@ PRECISION = 14
 
 def write_daily_words(docs: DataFrame, path: str, stopwords: Sequence[str]) -> None:
     """Store a sketch of the cleaned words for each ``feed`` and ``day`` of ``docs``, in place of earlier ones of these days."""
-    words = docs.select("feed", "day", F.explode_outer(clean_words(F.col("text"), stopwords)).alias("word"))
+    # A day whose texts have no words has an empty sketch.
+    days = docs.select("feed", "day", F.lit(None).cast("string").alias("word"))
+    # Repeats go first, as a sketch takes longer over a word than a hash table does.
+    words = explode_clean_words(docs, stopwords, keep=["feed", "day"]).unionByName(days).distinct()
     sketches = words.groupBy("day", "feed").agg(F.hll_sketch_agg("word", PRECISION).alias("words"))
-    sketches.write.partitionBy("day").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    sketches.repartition("day").write.partitionBy("day").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 def distinct_words(sketches: DataFrame, spans: Sequence[int]) -> DataFrame:

@@ -115,10 +115,12 @@ def toned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     for feed in FEEDS:
         inserts = table_stream(spark, data_dir, feed).where((F.col("operation_type") == "insert") & has_document())
         docs = inserts.select("event_id", "received_at", clean_label("full_document.category").alias("category"), "full_document.text")
-        result = F.lower("sentiment.result")
-        tone = F.when(result == "positive", 1.0).when(result == "negative", -1.0).when(result == "neutral", 0.0)
-        parts.append(model.score(docs, feed).select(F.lit(feed.name).alias("feed"), "category", "event_id", "received_at", tone.alias("x")))
-    return union_all(parts).where("x is not null").dropDuplicates(["feed", "event_id"])
+        scored = model.score(docs, feed, labels=("positive", "negative", "neutral"))
+        parts.append(scored.select(F.lit(feed.name).alias("feed"), "category", "event_id", "received_at", F.col("sentiment.result").alias("result")))
+    # The tone is taken after the shuffle, as each use of the label before it would score the text once more.
+    distinct = union_all(parts).dropDuplicates(["feed", "event_id"])
+    tone = F.when(F.col("result") == "positive", 1.0).when(F.col("result") == "negative", -1.0).when(F.col("result") == "neutral", 0.0)
+    return distinct.select("feed", "category", "event_id", "received_at", tone.alias("x")).where("x is not null")
 
 
 def tone_shift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
