@@ -109,7 +109,7 @@ def test_sentiment_job_with_lexicon(spark, sf001):
 
 
 def test_current_state_job_end_to_end(spark, sf001):
-    from newslens.streaming.jobs import current_state_table
+    from newslens.streaming.jobs import current_rows
 
     work = tempfile.mkdtemp(prefix="newslens-job-")
     table_path, ckpt = os.path.join(work, "table"), os.path.join(work, "ckpt")
@@ -120,4 +120,4 @@ def test_current_state_job_end_to_end(spark, sf001):
     from newslens.sources.tables import read_changes
 
     want = current_versions(read_changes(spark, sf001, FORUM), FORUM).count()
-    assert current_state_table(spark, table_path).snapshot().count() == want
+    assert current_rows(spark.read.parquet(table_path)).count() == want
