@@ -22,12 +22,13 @@ from newslens.operators.classifier import TextClassifierModel
 from newslens.operators.judgments import consensus
 from newslens.operators.sentiment import lower_result
 from newslens.operators.unjudged import learn, share_right, word_features
-from newslens.plans.common import changes_by_feed, lexicon_model, union_all, write_table
+from newslens.plans.common import changes_by_feed, lexicon_model, union_all
 from newslens.plans.judgments import confusion
 from newslens.plans.streams import scored_stream
 from newslens.session import new_work_dir, work_root
 from newslens.sources.feeds import ENGLISH, FORUM, GERMAN, FeedSpec
 from newslens.sources.tables import read_archive, read_table, table_path
+from newslens.streaming.batches import BATCH, read_batches, write_batch
 
 # Which feeds train (and are scored by) each language's model.
 MODEL_FEEDS = {"de": (GERMAN,), "en": (ENGLISH, FORUM)}
@@ -138,15 +139,22 @@ def forum_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_archive(spark: SparkSession, archive: DataFrame, model, path: str) -> DataFrame:
-    """Score every archive article with the German model and replace the label table at ``path``."""
+    """Score every archive article with the German model as a new run of the label table at ``path``, and return that run.
+
+    Each run has its own partition. So the run before stays readable until this one is complete, and after a crash.
+    """
     scored = lower_result(model.score(archive.select("doc_oid", "text"), GERMAN))
-    return write_table(scored.select("doc_oid", "result", "positive", "negative", "neutral"), path, mode="overwrite")
+    labels = scored.select("doc_oid", "result", "positive", "negative", "neutral")
+    runs = read_batches(spark, path, labels.schema)
+    run = (runs.agg(F.max(BATCH)).first()[0] or 0) + 1
+    write_batch(labels, path, run)
+    return read_batches(spark, path, labels.schema).where(F.col(BATCH) == run).drop(BATCH)
 
 
 def archive_sentiment_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch-score the archive with the German model into a label table keyed by ``doc_oid``.
 
-    The table has one place in the work folder, so a rerun replaces it.
+    The table has one place in the work folder, and the latest run counts.
     """
     path = posixpath.join(work_root(spark), "newslens", "archive_sentiment")
     return backfill_archive(spark, read_archive(spark, data_dir), sentiment_models(spark, data_dir), path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 # Settings every job benefits from: adaptive execution re-plans joins and
@@ -48,12 +49,17 @@ def build_session(
     return builder.getOrCreate()
 
 
+def _default_file_system(context: SparkContext) -> str:
+    return context._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///")
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Uses ``spark.checkpoint.dir`` as the cluster names it. Where no folder is configured,
-    it takes a new one under ``/tmp`` of the session's default file system, which all
-    executors of a cluster share, and sets it for the rest of the session.
+    it takes a new one under ``/tmp`` of the session's default file system and sets it for the rest of the
+    session. On a cluster whose default file system is each machine's own disk there is no such
+    folder, and the setting is required.
     """
     try:
         context = spark.sparkContext
@@ -63,6 +69,8 @@ def work_root(spark: SparkSession) -> str:
     if not root and context is not None:
         root = context.getCheckpointDir()
     if not root:
+        if context is not None and not context.master.startswith("local") and _default_file_system(context).startswith("file:"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = f"/tmp/newslens-{uuid.uuid4().hex[:12]}"
         spark.conf.set("spark.checkpoint.dir", root)
     if context is not None and not context.getCheckpointDir():

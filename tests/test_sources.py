@@ -5,7 +5,10 @@ import tempfile
 
 import pytest
 
+from newslens.operators.sentiment import LexiconModel
+from newslens.plans.models import backfill_archive
 from newslens.plans.words import most_common_words
+from newslens.sources.lexicon import Lexicon
 from newslens.sources.tables import fields_by_part, read_archive, read_collection, read_table
 
 
@@ -40,3 +43,13 @@ def test_fields_by_part(spark, folder):
     assert got["2026 01", "text"] == (True, 2, 1) and got["2026 01", "section"] == (False, 2, 0)
     assert got["2026 02", "read.count"] == (True, 1, 1) and got["2026 03", "author"] == (True, 0, 0)
     assert got["2026 03", "text"] == (False, 0, 0)
+
+
+def test_a_backfill_keeps_the_run_before_readable(spark, folder):
+    articles = spark.createDataFrame([("a", "gut"), ("b", None)], "doc_oid string, text string")
+    model = LexiconModel({"de": Lexicon("de", {"gut": (5, 0, 0)})})
+    path = os.path.join(os.path.dirname(folder), "labels")
+    first = backfill_archive(spark, articles, model, path)
+    again = backfill_archive(spark, articles.where("doc_oid = 'a'"), model, path)
+    assert {(r.doc_oid, r.result) for r in first.collect()} == {("a", "positive"), ("b", None)}
+    assert [(r.doc_oid, r.result) for r in again.collect()] == [("a", "positive")]

@@ -6,6 +6,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from newslens.operators.changes import current_versions, dedupe_events, full_documents, has_document
 from newslens.plans.common import lexicon_model, stopwords
@@ -22,7 +23,7 @@ from newslens.streaming.jobs import (
     start_exactly_once_scores,
     start_sentiment_stream,
 )
-from newslens.streaming.batches import BATCH, DELETED, newest_rows, write_batch
+from newslens.streaming.batches import BATCH, DELETED, newest_rows, read_batches, write_batch
 from tests.compare import assert_same, rows_of_spark
 
 NOW = {"availableNow": True}
@@ -141,6 +142,7 @@ def test_late_older_event_never_overwrites_and_deletes_stick(spark, work):
 
 def test_latest_batch_decides_without_an_order(spark, work):
     table = os.path.join(work, "t")
+    assert read_batches(spark, table, T.StructType.fromDDL("k string, n long")).count() == 0
     for batch, rows in enumerate([[("a", 1), (None, 5)], [("a", 3)], [("b", 2), (None, 6)]]):
         write_batch(spark.createDataFrame(rows, "k string, n long"), table, batch)
     assert {tuple(r) for r in newest_rows(spark.read.parquet(table), ["k"]).collect()} == {("a", 3), ("b", 2), (None, 6)}
