@@ -18,10 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from newslens.llm.sequences import text_chunks
 from newslens.session import work_root
 from newslens.sources.tables import read_table
 
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: Terms are runs of ASCII letters and of all characters beyond ASCII. For each byte its lower case, or 0 between terms.
+_TERM_BYTES = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 0 for b in range(256)], np.uint8)
+#: Bytes of text whose terms are counted at once.
+COUNTED_TOGETHER = 1 << 23
 #: A term counts where at least so many documents of its language use it.
 MIN_DOCUMENTS = 30
 #: Added to each count, so that absent terms have a share too. Shares are in units of 1 / SCALE.
@@ -32,31 +36,52 @@ TOP_TERMS = 50
 BLOCK_BITS, TILE = 16, 32
 
 
-def lower_ascii(text: Column) -> Column:
-    """A-Z lower-cased and all else unchanged. ``lower`` does just that, and fast, where all characters are ASCII."""
-    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(F.translate(text, upper, upper.lower()))
-
-
 def share(count: Column, total: Column, terms: Column) -> Column:
     """1 + SCALE * (count + ADDED) / (total + ADDED * terms) rounded down, in decimals that hold every product exactly."""
     upper = (count + F.lit(ADDED)).cast("decimal(20,0)") * F.lit(SCALE).cast("decimal(10,0)")
     return F.lit(1) + F.call_function("div", upper, (total + F.lit(ADDED) * terms).cast("decimal(20,0)"))
 
 
+def _terms(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
+    """The row and the term number of every occurrence, and the terms, for some rows after the other."""
+    for row, data, at in text_chunks(column, COUNTED_TOGETHER):
+        data = _TERM_BYTES[data]
+        inside = np.concatenate(([False], data != 0))
+        first = inside[1:] & ~inside[:-1]
+        begins = at[:-1][at[:-1] < len(data)]
+        first[begins] = inside[begins + 1]
+        start = np.flatnonzero(first)
+        # Without the bytes between terms, each term ends where the next begins.
+        letters = data[inside[1:]]
+        offsets = np.append(np.cumsum(inside[1:])[start] - 1, len(letters))
+        terms = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(letters)]).dictionary_encode()
+        yield row + np.searchsorted(at, start, side="right") - 1, terms.indices.to_numpy().astype(np.int64), terms.dictionary
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts from lang, source and text."""
+    for batch in batches:
+        groups = pa.StructArray.from_arrays([batch.column(0), batch.column(1)], ["lang", "source"]).to_pylist()
+        number = {key: i for i, key in enumerate(dict.fromkeys((g["lang"], g["source"]) for g in groups))}
+        group = np.array([number[g["lang"], g["source"]] for g in groups], np.int64)
+        langs, sources = (pa.array([key[i] for key in number], pa.string()) for i in (0, 1))
+        for row, term, terms in _terms(batch.column(2)):
+            if not len(row):
+                continue
+            in_doc, n = np.unique(row * len(terms) + term, return_counts=True)
+            pair = group[in_doc // len(terms)] * len(terms) + in_doc % len(terms)
+            pairs, place = np.unique(pair, return_inverse=True)
+            of = pa.array(pairs // len(terms))
+            yield pa.record_batch({
+                "lang": langs.take(of), "source": sources.take(of), "term": terms.take(pa.array(pairs % len(terms))).cast(pa.large_string()).cast(pa.string()),
+                "n": pa.array(np.bincount(place, n).astype(np.int64)), "docs": pa.array(np.bincount(place)),
+            })
+
+
 def term_counts(docs: DataFrame) -> DataFrame:
     """lang, source, term, n (occurrences) and docs (documents that hold it). Only partial sums are shuffled."""
-    terms = F.transform(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)), lower_ascii)
-    found = docs.select("lang", "source", terms.alias("terms"))
-    # Each occurrence counts once, and each different term of a document once more, as a document.
-    marked = F.concat(
-        F.transform("terms", lambda t: F.struct(t.alias("term"), F.lit(1).alias("n"))),
-        F.transform(F.array_distinct("terms"), lambda t: F.struct(t.alias("term"), F.lit(0).alias("n"))),
-    )
-    return (
-        found.select("lang", "source", F.explode(marked).alias("t")).groupBy("lang", "source", "t.term")
-        .agg(F.sum("t.n").alias("n"), F.count_if(F.col("t.n") == 0).alias("docs"))
-    )
+    found = docs.select("lang", "source", "text").mapInArrow(_count, "lang string, source string, term string, n long, docs long")
+    return found.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
 
 
 def merge_pair(a: tuple[np.ndarray, np.ndarray, int], b: tuple[np.ndarray, np.ndarray, int]) -> tuple[int, int]:
