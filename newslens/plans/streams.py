@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newslens.functions.text import clean_label
-from newslens.operators.changes import has_document
+from newslens.operators.changes import has_document, is_delete
 from newslens.operators.sentiment import SentimentModel
 from newslens.plans.common import lexicon_model, stopwords, union_all
 from newslens.session import new_work_dir
 from newslens.sources.feeds import ENGLISH, FEEDS, FORUM, GERMAN, FeedSpec
+from newslens.sources.tables import read_changes
 from newslens.streaming.batches import DELETED, newest_rows, read_batches
 from newslens.streaming.jobs import (
     current_rows,
@@ -36,6 +37,7 @@ from newslens.streaming.jobs import (
     start_appending,
     start_sentiment_stream,
 )
+from newslens.streaming.purge import purge_deleted, purgeable_rows, start_purgeable
 from newslens.streaming.shifts import level_shifts
 from newslens.streaming.state import state_size
 
@@ -108,6 +110,18 @@ def stream_state_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return state_size(spark, exactly_once_run(spark, data_dir, "stream_state_size")[1])
 
 
+def purge_deleted_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append every version of every forum post with its lexicon label, then purge the table of posts deleted since; returns what it holds."""
+    _, table, checkpoint = _paths(spark, "purge_deleted_posts")
+    versions = table_stream(spark, data_dir, FORUM).where(has_document() & ~is_delete())
+    docs = versions.select("event_id", "cluster_time", "document_key", "full_document.text")
+    scored = lexicon_model(spark, data_dir).score(docs, FORUM).select(*docs.columns, F.col("sentiment.result").alias("result"))
+    rows = scored.dropDuplicates(["event_id"])
+    start_purgeable(rows, table, checkpoint, AVAILABLE_NOW, state_partitions(spark)).awaitTermination()
+    purge_deleted(spark, table, rows.schema, read_changes(spark, data_dir, FORUM).where(is_delete()))
+    return purgeable_rows(spark, table, rows.schema)
+
+
 def toned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """New documents of all feeds as one stream, with tone 1, -1 or 0 by their lexicon label; redeliveries count once."""
     model = lexicon_model(spark, data_dir)

@@ -19,10 +19,13 @@ BATCH = "batch"
 DELETED = "deleted"
 
 
-def write_batch(rows: DataFrame, path: str, batch: int) -> None:
-    """Write the rows of one micro-batch in place of any that the same batch wrote before."""
+def write_batch(rows: DataFrame, path: str, batch: int, within: Sequence[str] = ()) -> None:
+    """Write the rows of one micro-batch in place of any that the same batch wrote before.
+
+    The columns ``within`` part the batch further.
+    """
     numbered = rows.withColumn(BATCH, F.lit(batch).cast("long"))
-    numbered.write.partitionBy(BATCH).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    numbered.write.partitionBy(BATCH, *within).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -227,13 +227,15 @@ def start_batches(
     mode: str = "append",
     trigger: dict | None = None,
     state_partitions: int | None = None,
+    within: Sequence[str] = (),
 ) -> StreamingQuery:
     """Write each micro-batch to its own partition of ``table``, reduced with ``updates`` where given.
 
-    With ``mode="update"`` a streaming aggregate writes the rows that a batch changed.
+    With ``mode="update"`` a streaming aggregate writes the rows that a batch changed. The columns ``within``
+    part each batch further.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(updates(batch) if updates else batch, table, batch_id)
+        write_batch(updates(batch) if updates else batch, table, batch_id, within)
 
     return _start(rows.writeStream.outputMode(mode).foreachBatch(write), checkpoint, trigger, None, rows.sparkSession, state_partitions)
 

@@ -50,6 +50,7 @@ QUERIES = {
     "english_news_lexicon_sentiment_stream": streams.english_news_lexicon_sentiment_stream,
     "forum_lexicon_sentiment_stream": streams.forum_lexicon_sentiment_stream,
     "exactly_once_forum_scores": streams.exactly_once_forum_scores,
+    "purge_deleted_posts": streams.purge_deleted_posts,
     "forum_current_posts": streams.forum_current_posts,
     "german_current_articles": streams.german_current_articles,
     "english_news_current_articles": streams.english_news_current_articles,
