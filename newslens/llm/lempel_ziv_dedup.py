@@ -3,8 +3,11 @@
 A relative Lempel-Ziv parse writes a document as factors: stretches copied from a reference,
 and words of its own. The reference of a document is all text before it, indexed in blocks
 (``passages``). Whole blocks are looked up first. Where a factor begins or ends inside a
-block, that block's windows are looked up one by one. Found windows are then joined greedily:
-a factor goes on as long as the next window continues the same place of the reference.
+block, that block's windows are looked up one by one.
+
+The parse goes from left to right. A factor goes on as long as the next window continues the same
+place of the reference. Where it ends, the windows across the boundary are checked as well: if one
+is copied from elsewhere, the next factor begins right there. The words of all factors are removed.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslens.llm.passages import PASSAGE, beside_passages, by_document, combined, compared, covered, found_rows
+from newslens.llm.passages import PASSAGE, beside_passages, by_document, combined, compared, found_rows
 from newslens.llm.sequences import hash_at, spans_of, text_chunks, word_sequence
 from newslens.sources.tables import read_table
 
@@ -47,20 +50,40 @@ def _window_hashes(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
             yield combined(content[order], content[order], ids[row + where][order], start[order], np.ones_like(start))
 
 
+def greedy_factors(at: np.ndarray, row: np.ndarray, found: dict[str, np.ndarray], window: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and end of each factor, in order, for documents with words from at[i] to at[i + 1].
+
+    ``found`` holds runs of ``n`` copied windows in the documents ``row``. Every word is in one factor at most: one that begins
+    with windows across the end of the factor before takes only the words after it.
+    """
+    begin, n, end_of_text = at[row] + found["start"], found["n"], at[row + 1]
+    order = np.argsort(begin, kind="stable")
+    order = order[begin[order] + window <= end_of_text[order]]
+    begin, end = begin[order], np.minimum(begin + n + window - 1, end_of_text)[order]
+    place = np.stack([x[order] for x in (row, found["ref_doc"], found["start"] - found["ref_start"])])
+    goes_on = (place[:, 1:] == place[:, :-1]).all(axis=0) & (begin[1:] + window - 1 <= end[:-1])
+    first = np.flatnonzero(np.concatenate(([True], ~goes_on))[: len(order)])
+    if not len(first):
+        return begin, end
+    begin, end = begin[first], np.maximum.reduceat(end, first)
+    reached = np.concatenate(([0], np.maximum.accumulate(end)[:-1]))
+    begin = np.maximum(begin, reached)
+    return begin[begin < end], end[begin < end]
+
+
 def _parse(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Factors and remaining words of each document."""
     for batch in batches:
         for row, data, at in text_chunks(batch.column(1)):
             words = word_sequence(data, at)
             where, found = found_rows(batch.columns[2:], row, row + len(at) - 1)
-            where, found = where[copy := found["ref_start"] >= 0], {k: v[copy] for k, v in found.items()}
-            start, n = found["start"], found["n"]
-            removed = covered(words.at, where, start, n, window)
-            # A factor ends where the next found window doesn't continue its place in the reference.
-            order = np.lexsort((start, where))
-            place = np.stack([x[order] for x in (where, found["ref_doc"], start - found["ref_start"])])
-            goes_on = (place[:, 1:] == place[:, :-1]).all(axis=0) & ((start + n)[order[:-1]] == start[order[1:]])
-            factors = np.bincount(where[order[np.concatenate(([True], ~goes_on))[: len(order)]]], minlength=len(at) - 1)
+            copy = found["ref_start"] >= 0
+            begin, end = greedy_factors(words.at, where[copy], {k: v[copy] for k, v in found.items()}, window)
+            factors = np.diff(np.searchsorted(begin, words.at))
+            change = np.zeros(int(words.at[-1]) + 1, np.int64)
+            change[begin] += 1
+            np.add.at(change, end, -1)
+            removed = np.cumsum(change[:-1]) > 0
             n_removed = np.diff(np.concatenate(([0], np.cumsum(removed)))[words.at])
             kept = np.flatnonzero(~removed)
             text, ends = _joined_words(data, words.start[kept], words.end[kept], np.searchsorted(kept, words.at))

@@ -221,6 +221,8 @@ def found_rows(columns: list[pa.Array], first: int, last: int) -> tuple[np.ndarr
 def covered(at: np.ndarray, row: np.ndarray, start: np.ndarray, n: np.ndarray, window: int) -> np.ndarray:
     """Which symbols lie in a found window, for documents with symbols from at[i] to at[i + 1]."""
     change = np.zeros(int(at[-1]) + 1, np.int64)
-    np.add.at(change, at[row] + start, 1)
-    np.add.at(change, np.minimum(at[row] + start + n + window - 1, at[row + 1]), -1)
+    begin, end = at[row] + start, np.minimum(at[row] + start + n + window - 1, at[row + 1])
+    inside = begin < end  # rows of one doc_id may differ in length
+    np.add.at(change, begin[inside], 1)
+    np.add.at(change, end[inside], -1)
     return np.cumsum(change[:-1]) > 0

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -27,21 +28,25 @@ from newslens.sources.tables import read_table
 WINDOW = 100
 #: Bytes whose hash picks a window's key. Longer grams leave fewer chance meetings, shorter ones fewer passages.
 GRAM = 32
-#: Passages that are sorted together in one task. A key with more is split by the content of its windows.
+#: Passages that are sorted together in one task, or fewer where windows are long. A key with more is split by the content of its windows.
 SORTED_TOGETHER = 10_000
 
 _BITS = 21  # three names fit a 64-bit sort key
+#: Symbols that can be sorted together, as each may need a name of its own.
+MOST_SYMBOLS = (1 << _BITS) - 2
 _CUT = "key long, doc long, start int, bytes binary"
 _KEPT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
 
 
-def suffix_order(symbols: np.ndarray, levels: int = 5) -> np.ndarray:
+def suffix_order(symbols: np.ndarray, levels: int) -> np.ndarray:
     """Starts of all suffixes in sorted order.
 
-    Symbols are whole numbers from 1 to below 2**21. Suffixes equal in their first
-    3**levels symbols may stand in any order.
+    Symbols are whole numbers from 1 to below 2**21, and no more than ``MOST_SYMBOLS`` of them. Suffixes
+    equal in their first 3**levels symbols may stand in any order.
     """
     n = len(symbols)
+    if n > MOST_SYMBOLS:
+        raise ValueError(f"{n} symbols are too many to sort together")
     if n < 3:
         return np.array(sorted(range(n), key=lambda i: tuple(symbols[i:])), np.int64)
     s = np.concatenate((symbols, np.zeros(3, np.int64))).astype(np.int64)
@@ -72,7 +77,8 @@ def repeated_windows(data: np.ndarray, window_starts: np.ndarray, window: int) -
     """Those of the given places whose ``window`` bytes also begin at an earlier given place."""
     is_start = np.zeros(len(data), bool)
     is_start[window_starts] = True
-    order = suffix_order(data.astype(np.int64) + 1)
+    levels = next(i for i in count(1) if 3**i >= window)
+    order = suffix_order(data.astype(np.int64) + 1, levels)
     order = order[is_start[order]]
     step = min(8, window)
     parts = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, step))
@@ -155,6 +161,9 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW, gram: int = GRA
     one with the smallest ``doc_id`` stays; a row without ``doc_id`` stays whole; other
     columns are ignored.
     """
+    together = min(together, MOST_SYMBOLS // (2 * window))  # a passage is shorter than two windows
+    if not together:
+        raise ValueError(f"a window of {window} bytes is too long")
     texts = beside_passages(docs, byte_sequence, window, gram)
     mixed = texts.mapInArrow(partial(_cut_out, window=window), _CUT).repartition("key").sortWithinPartitions("key", "doc", "start")
     found = compared(mixed.mapInArrow(partial(_sort_passages, window=window, together=together), PASSAGE))

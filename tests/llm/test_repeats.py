@@ -7,8 +7,8 @@ import re
 import numpy as np
 import pytest
 
-from newslens.llm.lempel_ziv_dedup import remove_repeated_passages
-from newslens.llm.suffix_dedup import remove_repeated_bytes, repeated_windows, suffix_order
+from newslens.llm.lempel_ziv_dedup import greedy_factors, remove_repeated_passages
+from newslens.llm.suffix_dedup import MOST_SYMBOLS, remove_repeated_bytes, repeated_windows, suffix_order
 
 DOCS = "doc_id long, text string, found string"
 
@@ -66,6 +66,74 @@ def test_passages_match_a_look_at_every_window(table):
         assert (got[doc].n_factors > 0) == (sum(gone[doc]) > 0)
 
 
+def greedy_parse(docs, size):
+    """Which words go by a plain parse: from the left, take the longest stretch that also begins earlier, if it is long enough.
+
+    A factor may begin up to ``size - 1`` words before the end of the one before.
+    """
+    order = sorted(docs)
+    places, gone = {}, {}
+    for doc in order:
+        words = docs[doc]
+        own, gone[doc], i, parsed = [tuple(words[j : j + size]) for j in range(len(words) - size + 1)], [False] * len(words), 0, 0
+        for j, window in enumerate(own):
+            places.setdefault(window, []).append((doc, j))
+        while i < len(own):
+            length = 0
+            for other, j in places[own[i]]:
+                if (other, j) >= (doc, i):
+                    break
+                n = size
+                while i + n < len(words) and j + n < len(docs[other]) and words[i + n] == docs[other][j + n]:
+                    n += 1
+                length = max(length, n)
+            if length:
+                gone[doc][i : i + length] = [True] * length
+                parsed = i + length
+            i = max(i + 1, parsed - size + 1)
+    return gone
+
+
+def test_passages_match_a_plain_greedy_parse(table):
+    docs = texts()
+    words = {k: re.findall(r"[^\x20\x09-\x0D]+", v or "") for k, v in docs.items()}
+    gone = greedy_parse(words, 20)
+    for r in remove_repeated_passages(table([(k, v, "") for k, v in docs.items()], DOCS)).collect():
+        assert r.kept == " ".join(w for w, g in zip(words[r.doc_id], gone[r.doc_id], strict=True) if not g), r.doc_id
+
+
+def test_factors_share_no_word_and_long_ones_stay_whole():
+    at = np.array([0, 50, 50, 120])
+    runs = [  # document, first window, windows, reference
+        (0, 0, 5, 7, 0), (0, 5, 6, 7, 5), (0, 12, 3, 8, 40), (2, 1, 1, 0, 3), (2, 30, 9, 0, 3), (2, 69, 4, 0, 3),
+    ]
+    row, start, n, ref_doc, ref_start = np.array(runs).T
+    begin, end = greedy_factors(at, row, {"start": start, "n": n, "ref_doc": ref_doc, "ref_start": ref_start}, 10)
+    assert list(zip(begin, end)) == [(0, 20), (20, 24), (51, 61), (80, 98)]
+
+
+@pytest.mark.parametrize("window", [320, 1000])
+def test_long_windows_that_differ_near_their_end(table, window):
+    rng = random.Random(window)
+    start = "".join(rng.choices("abcdefgh", k=window - 3))
+    docs = {i: f"{start}{i % 7:03d}{'tail' * (i % 3)}" for i in range(30)}
+    gone = plain_rule({k: v.encode() for k, v in docs.items()}, window)
+    got = {r.doc_id: r.n_removed for r in remove_repeated_bytes(table([(k, v, "") for k, v in docs.items()], DOCS), window=window).collect()}
+    assert got == {k: sum(v) for k, v in gone.items()}
+
+
+def test_too_many_symbols_are_refused():
+    with pytest.raises(ValueError, match="too many"):
+        suffix_order(np.ones(MOST_SYMBOLS + 1, np.int64), 1)
+
+
+def test_texts_of_one_id_that_differ_in_length(table):
+    text = " ".join(f"made{i}" for i in range(90))
+    rows = [(1, text, None), (2, text, None), (2, "short", None), (2, None, None)]
+    assert sorted(r.n_words for r in remove_repeated_passages(table(rows, DOCS)).collect()) == [0, 1, 90, 90]
+    assert remove_repeated_bytes(table(rows, DOCS)).count() == 4
+
+
 def test_rows_without_an_id_and_rows_given_twice_keep_their_text(table):
     text = "made up for this test " * 1 + " ".join(map(str, range(200)))
     rows = [(None, text, None), (5, text, None), (5, text, None), (9, text, None)]
