@@ -9,100 +9,86 @@ other (self-pairs ignored). A word's score is its weighted PageRank:
 with damping ``d = 0.85``, iterated until no score moves more than ``tol``
 (at most ``max_iter`` rounds). Words are ranked by score, ties by word.
 
-Spark cleans the text and builds the neighbour pairs of every document with
-native array functions; the per-document power iteration is a small numpy
-helper run through ``mapInPandas`` on Arrow batches. Documents are
-independent, so there is no shuffle: each task ranks the documents of its
-own partition, and a document's graph is bounded by the document's length.
+Spark cleans the text with native functions. Each task then ranks the documents of its own partition,
+with no shuffle: the graphs of many documents are laid side by side in arrays, so one step of the iteration
+serves them all. A document whose scores have settled takes no part in further steps.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newslens.functions.text import clean_words
 
 DAMPING = 0.85
-
-
-def textrank(
-    pairs: Sequence[tuple[str, str]] | None = None,
-    damping: float = DAMPING,
-    max_iter: int = 300,
-    tol: float = 1e-8,
-    words: Sequence[str] | None = None,
-    k: int | None = None,
-) -> list[tuple[str, float]]:
-    """Weighted PageRank of a document's words, best first (the first ``k`` when given).
-
-    Pass neighbour ``pairs``, or the document's cleaned ``words`` whose
-    neighbours form the pairs. Works on integer edge arrays, so one round
-    costs O(edges).
-    """
-    if words is not None:
-        if len(set(words)) == 1:  # a word without neighbours keeps what the formula gives any word
-            return [(str(words[0]), 1.0 - damping)]
-        w = np.asarray(words, dtype=object)
-        a, b = w[:-1], w[1:]
-    else:
-        a = np.asarray([p[0] for p in pairs or []], dtype=object)
-        b = np.asarray([p[1] for p in pairs or []], dtype=object)
-    if len(a) == 0:
-        return []
-    codes, vocab = pd.factorize(np.concatenate([a, b]))
-    src, dst = codes[: len(a)], codes[len(a):]
-    keep = src != dst
-    src, dst = src[keep], dst[keep]
-    if len(src) == 0:
-        return []
-    n = len(vocab)
-    lo, hi = np.minimum(src, dst), np.maximum(src, dst)
-    edge, weight = np.unique(lo.astype(np.int64) * n + hi, return_counts=True)
-    u, v = edge // n, edge % n
-    # Both directions of every undirected edge.
-    frm = np.concatenate([u, v])
-    to = np.concatenate([v, u])
-    wt = np.concatenate([weight, weight]).astype(float)
-    out_weight = np.bincount(frm, weights=wt, minlength=n)
-    share = wt / out_weight[frm]
-    score = np.ones(n)
-    for _ in range(max_iter):
-        new = (1.0 - damping) + damping * np.bincount(to, weights=share * score[frm], minlength=n)
-        done = np.max(np.abs(new - score)) < tol
+#: Words that are ranked together, which bounds the memory of a task unless one document is longer.
+RANKED_TOGETHER = 1 << 18
+
+
+def textrank(texts: pa.ListArray, k: int, damping: float = DAMPING, max_iter: int = 300, tol: float = 1e-8) -> pa.RecordBatch:
+    """The ``k`` best words of each list of words: text (its number), rank, word and score."""
+    length = texts.value_lengths().to_numpy(zero_copy_only=False)
+    encoded = texts.flatten().dictionary_encode()
+    vocabulary, by_name = encoded.dictionary, pc.sort_indices(encoded.dictionary).to_numpy()
+    place = np.empty(len(by_name), np.int64)
+    place[by_name] = np.arange(len(by_name))
+    text = np.repeat(np.arange(len(texts)), length)
+    # A node is a word of one text. Nodes stand in order of text, then word.
+    node, at = np.unique(text * len(place) + place[encoded.indices.to_numpy(zero_copy_only=False)], return_inverse=True)
+    n, owner = len(node), node // max(len(place), 1)
+    first = np.flatnonzero(np.concatenate(([True], np.diff(owner) != 0))[:n])
+    size = np.diff(np.append(first, n))
+
+    linked = (text[1:] == text[:-1]) & (at[1:] != at[:-1])
+    low, high = np.minimum(at[1:], at[:-1])[linked], np.maximum(at[1:], at[:-1])[linked]
+    edge, weight = np.unique(low * n + high, return_counts=True)
+    source, target = np.concatenate((edge // max(n, 1), edge % max(n, 1))), np.concatenate((edge % max(n, 1), edge // max(n, 1)))
+    weight = np.tile(weight, 2).astype(float)
+    share = weight / np.bincount(source, weight, n)[source]
+
+    score, unsettled = np.ones(n), np.ones(n, bool)
+    for _ in range(max_iter if n else 0):
+        new = np.where(unsettled, 1 - damping + damping * np.bincount(target, share * score[source], n), score)
+        moves = np.maximum.reduceat(np.abs(new - score), first) >= tol
         score = new
-        if done:
+        if not moves.any():
             break
-    nodes = np.flatnonzero(np.bincount(frm, minlength=n) > 0)
-    rounded = np.round(score[nodes], 12)
-    if k is not None and len(nodes) > k:
-        cut = np.partition(rounded, len(rounded) - k)[len(rounded) - k]
-        nodes, rounded = nodes[rounded >= cut], rounded[rounded >= cut]
-    order = sorted(range(len(nodes)), key=lambda i: (-rounded[i], vocab[nodes[i]]))
-    if k is not None:
-        order = order[:k]
-    return [(str(vocab[nodes[i]]), float(score[nodes[i]])) for i in order]
-
-
-def _rank_batches(keys: Sequence[str], k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows = []
-            for rec in pdf.itertuples(index=False):
-                for rank, (word, score) in enumerate(textrank(words=rec.words, k=k), start=1):
-                    rows.append((*[getattr(rec, c) for c in keys], rank, word, score))
-            yield pd.DataFrame(rows, columns=[*keys, "rank", "word", "score"])
-
-    return run
+        still = np.repeat(moves, size)
+        if (still != unsettled).any():
+            unsettled, kept = still, still[source]
+            source, target, share = source[kept], target[kept], share[kept]
+
+    order = np.lexsort((node, -np.round(score, 12), owner))
+    rank = np.arange(n) - np.repeat(first, size) + 1
+    order, rank = order[rank <= k], rank[rank <= k]
+    words = vocabulary.take(pa.array(by_name[node[order] % max(len(place), 1)]))
+    return pa.record_batch({"text": pa.array(owner[order]), "rank": pa.array(rank, pa.int32()), "word": words, "score": pa.array(score[order])})
+
+
+def _rank_batches(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Ranked words beside the keys, from batches whose last column holds the words."""
+    for batch in batches:
+        texts = batch.column(batch.num_columns - 1)
+        ends = np.cumsum(texts.value_lengths().to_numpy(zero_copy_only=False))
+        start = 0
+        while start < len(texts):
+            before = ends[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(ends, before + RANKED_TOGETHER, side="right")))
+            ranked = textrank(texts.slice(start, end - start), k)
+            keys = batch.slice(start, end - start).take(ranked.column("text"))
+            yield pa.record_batch([*keys.columns[:-1], *ranked.columns[1:]], names=[*batch.schema.names[:-1], *ranked.schema.names[1:]])
+            start = end
 
 
 def textrank_keywords(docs: DataFrame, stopwords: Sequence[str], keys: Sequence[str], k: int = 10, text: str = "text") -> DataFrame:
     """Top ``k`` TextRank keywords of every document: ``keys..., rank, word, score``."""
     words = docs.select(*keys, clean_words(F.col(text), stopwords).alias("words")).where(F.size("words") > 0)
     key_fields = ", ".join(f"{c} {docs.schema[c].dataType.simpleString()}" for c in keys)
-    schema = f"{key_fields}, rank int, word string, score double"
-    return words.mapInPandas(_rank_batches(list(keys), k), schema)
+    return words.mapInArrow(partial(_rank_batches, k=k), f"{key_fields}, rank int, word string, score double")

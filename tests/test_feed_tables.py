@@ -3,6 +3,7 @@
 import os
 from datetime import datetime, timedelta
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -134,4 +135,4 @@ def test_failing_events_go_to_quarantine_and_valid_ones_are_scored(spark, tmp_pa
 
 
 def test_one_word_is_its_own_keyword():
-    assert textrank(words=["only", "only"]) == [("only", pytest.approx(0.15))]
+    assert textrank(pa.array([["only", "only"]]), k=5).to_pylist() == [{"text": 0, "rank": 1, "word": "only", "score": pytest.approx(0.15)}]

@@ -2,8 +2,10 @@
 
 import math
 import os
+import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -175,13 +177,17 @@ def dense_textrank(pairs, d=0.85, rounds=200):
 
 
 def test_textrank_matches_plain_pagerank():
-    words = "alpha beta gamma alpha delta beta beta epsilon alpha gamma zeta".split()
-    pairs = list(zip(words, words[1:]))
-    got = dict(textrank(pairs))
-    want = dense_textrank(pairs)
-    assert set(got) == set(want)
-    for k, v in want.items():
-        assert abs(got[k] - v) < 1e-6
+    # Made-up texts of several lengths, which settle after different numbers of steps.
+    rng = random.Random(7)
+    texts = ["alpha beta gamma alpha delta beta beta epsilon alpha gamma zeta".split(), [], ["one", "two"], ["same", "same"]]
+    texts += [rng.choices([f"w{i}" for i in range(rng.randint(2, 40))], k=rng.randint(2, 200)) for _ in range(30)]
+    got = textrank(pa.array(texts, pa.list_(pa.string())), k=6).to_pylist()
+    for i, words in enumerate(texts):
+        want = dense_textrank(list(zip(words, words[1:]))) or dict.fromkeys(words, 0.15)
+        best = sorted(want, key=lambda w: (-round(want[w], 7), w))[:6]
+        found = [r for r in got if r["text"] == i]
+        assert [r["rank"] for r in found] == list(range(1, len(best) + 1))
+        assert all(abs(r["score"] - want[w]) < 1e-6 and abs(want[r["word"]] - r["score"]) < 1e-6 for r, w in zip(found, best, strict=True))
 
 
 def test_topic_clusters_separate_planted_topics(spark):
