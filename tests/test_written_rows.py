@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from newslens.plans import feeds, reports
+from newslens.plans import feeds, reports, streams
 from newslens.sources.feeds import ENGLISH, FORUM, GERMAN
 
 NOON = datetime(2026, 3, 20, 12)
@@ -74,3 +74,71 @@ def test_trending_words_at_the_edges_of_their_weeks(spark, folder):
     assert [tuple(r) for r in reports.trending_words(spark, folder(german, english)).orderBy("rank").collect()] == [
         (1, "rain", 41, 1, 21.0), (2, "windy", 20, 0, 21.0), (3, "storm", 20, 2, 7.0),
     ]
+
+
+def test_life_of_documents(spark, folder):
+    doc = {"text": "gut"}
+    german = [
+        event(2, "insert", "a", doc), event(2, "insert", "a", doc), event(3, "update", "a", time=NOON + DAY), event(1, "update", "a", doc, NOON - DAY),
+        event(4, "insert", "b", doc), event(5, "delete", "b"), event(7, "insert", "c", doc), event(6, "delete", "c"), event(8, "update", "d"),
+        event(9, "delete", "e", time=NOON - DAY), event(10, "update", "e"),
+    ]
+    english = [event(2, "delete", "a")]
+    assert rows(feeds.document_lifecycle(spark, folder(german, english))) == [
+        ("english", "a", 1, 0, NOON, NOON, True), ("german", "a", 3, 2, NOON - DAY, NOON + DAY, False), ("german", "b", 2, 1, NOON, NOON, True),
+        ("german", "c", 2, 1, NOON, NOON, False), ("german", "d", 1, 0, NOON, NOON, False), ("german", "e", 2, 0, NOON - DAY, NOON, True),
+    ]
+
+
+def test_labels_that_flip_between_first_and_latest_version(spark, folder):
+    good, bad, plain, silent = ({"text": t} for t in ("good", "bad", "word", None))
+    forum = [
+        event(1, "insert", "turned", good), event(2, "update", "turned", plain), event(3, "update", "turned", bad), event(4, "delete", "turned"),
+        event(5, "insert", "back again", good), event(6, "update", "back again", bad), event(7, "update", "back again", good),
+        event(8, "insert", "fell silent", good), event(9, "update", "fell silent", silent), event(10, "update", "fell silent", time=NOON + DAY),
+        event(11, "insert", "once", good), event(11, "insert", "once", good), event(12, "insert", "late", bad), event(13, "update", "late", good, NOON - DAY),
+    ]
+    assert rows(reports.sentiment_flips_on_update(spark, folder(forum=forum))) == [
+        ("forum", "fell silent", 2, "positive", None), ("forum", "late", 2, "positive", "negative"), ("forum", "turned", 3, "positive", "negative"),
+    ]
+
+
+def test_late_events_by_day(spark, folder):
+    hour = timedelta(hours=1)
+    late = event(2, "update", "a", received=NOON + hour + timedelta(microseconds=1))
+    german = [event(1, "insert", "a", received=NOON + hour), late, late, event(3, "delete", "a", time=NOON + DAY / 2), event(4, "delete", "b", time=NOON - DAY, received=NOON - DAY - hour)]
+    assert rows(feeds.late_events_report(spark, folder(german))) == [
+        ("german", (NOON - DAY).date(), 1, 0, -3600.0), ("german", NOON.date(), 2, 1, 3600.000001), ("german", (NOON + DAY).date(), 1, 0, 0.0),
+    ]
+
+
+def test_documents_that_change_most(spark, folder):
+    german = [event(i, "update", "live") for i in (1, 2, 3, 3, 3)] + [event(4, "delete", "b")]
+    english = [event(i, "update", key) for i, key in enumerate(["z", "z", "a", "a"])]
+    forum = [event(i, "insert", f"{i:02d}") for i in range(9)]
+    hot = feeds.hot_documents(spark, folder(german, english, forum)).orderBy("rank").collect()
+    assert [tuple(r) for r in hot[:5]] == [
+        (1, "german", "live", 3, 0.75), (2, "english", "a", 2, 0.5), (3, "english", "z", 2, 0.5), (4, "forum", "00", 1, 1 / 9), (5, "forum", "01", 1, 1 / 9),
+    ]
+    assert [r.document_key for r in hot[5:]] == ["02", "03", "04", "05", "06"]
+
+
+def test_first_sight_of_each_url(spark, folder):
+    german = [event(9, "insert", "a", {"url": "u"}), event(8, "insert", "b", {"url": "U"}), event(1, "update", "c"), event(2, "insert", "d", {"text": "gut"})]
+    english = [event(9, "insert", "late copy", {"url": "u"}), event(7, "insert", "e", {"url": "u"}), event(6, "insert", "f", {"url": ""})]
+    forum = [event(3, "insert", "p", {"url": "U"}, NOON - DAY), event(4, "insert", "q", {"url": "u"}, NOON + DAY), event(5, "delete", "p", time=NOON + DAY)]
+    assert rows(streams.first_seen_urls_stream(spark, folder(german, english, forum))) == [
+        ("", "english", "f", 6, NOON), ("U", "forum", "p", 3, NOON - DAY), ("u", "english", "e", 7, NOON),
+    ]
+
+
+def test_labels_by_category(spark, folder):
+    german = [
+        event(1, "insert", "a", {"text": "gut", "category": " Inland\n"}), event(2, "insert", "b", {"text": "schlecht", "category": "inland"}),
+        event(3, "insert", "c", {"text": "Gut", "category": "INLAND"}), event(4, "insert", "d", {"text": " ", "category": "inland"}),
+        event(5, "insert", "e", {"category": "\t"}), event(6, "insert", "f", {"text": "gut", "category": "sport"}), event(7, "delete", "f"),
+    ]
+    forum = [event(1, "insert", "a", {"text": "good bad bad"})]
+    assert rows(reports.category_sentiment_share(spark, folder(german, forum=forum))) == [
+        ("forum", "unknown", 1, 1, 0, 1, 0, 1.0), ("german", "inland", 4, 3, 1, 1, 1, 1 / 3), ("german", "unknown", 1, 0, 0, 0, 0, None),
+    ]
