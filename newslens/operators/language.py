@@ -14,12 +14,15 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LANGUAGES = ("de", "en", "es", "fr")
 #: Groups are counted in so many slots, chosen by a hash.
 SLOTS = 1 << 16
+#: Bytes of text that are counted or judged at once: every byte needs some fifty more while it is worked on.
+TOGETHER = 1 << 20
 
 
 def letters(text: Column) -> Column:
@@ -46,9 +49,20 @@ def slots(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return group, at
 
 
+def pieces(column: pa.Array) -> Iterator[slice]:
+    """Successive rows with about ``TOGETHER`` bytes of text; a longer text has a piece of its own."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    start = 0
+    while start < len(ends):
+        before = ends[start - 1] if start else 0
+        end = max(int(np.searchsorted(ends, before + TOGETHER, side="right")), start + 1)
+        yield slice(start, end)
+        start = end
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Slot counts for each half and language of a batch, from half, lang and words."""
-    for batch in batches:
+    for batch in (whole[some] for whole in batches for some in pieces(whole.column(2))):
         group, at = slots(batch.column(2))
         owner = np.repeat(batch.column(0).to_numpy() * len(LANGUAGES) + batch.column(1).to_numpy(), np.diff(at))
         place, n = np.unique(owner.astype(np.int64) * SLOTS + group, return_counts=True)
@@ -81,8 +95,7 @@ class LanguageProfiles:
         """The language of each text, by the profiles of the half that the text isn't in; null for text without a letter."""
         weights, names = self.weights, self.languages
 
-        @F.arrow_udf("string")
-        def likeliest(words: pa.Array, half: pa.Array) -> pa.Array:
+        def judged(words: pa.Array, half: pa.Array) -> pa.Array:
             group, at = slots(words)
             held = np.flatnonzero(np.diff(at))
             best = np.zeros(len(words), np.int64)
@@ -92,5 +105,9 @@ class LanguageProfiles:
                 best[held] = np.argmax(scores, axis=0)
             return pa.array(names).take(pa.array(best, mask=np.diff(at) == 0))
 
+        @F.arrow_udf("string")
+        def likeliest(words: pa.Array, half: pa.Array) -> pa.Array:
+            return pa.concat_arrays([pa.array([], pa.string()), *(judged(words[some], half[some]) for some in pieces(words))])
+
         words = letters(text)
         return likeliest(words, half_of(words))

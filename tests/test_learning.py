@@ -1,11 +1,14 @@
 """Models on planted signals: unjudged texts help, corrected scores are honest, languages are named."""
 
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from newslens.operators.calibration import calibrated, reliability
+from newslens.operators import language
 from newslens.operators.language import LanguageProfiles
 from newslens.operators.unjudged import as_classifier, learn, share_right, word_features
 from newslens.plans.languages import documents_language
@@ -101,3 +104,15 @@ def test_language_depends_on_letters_only(spark, sf001):
     got = names(F.col("text"))
     assert got[:2] == ["de", "en"] and got[2:5] == [None] * 3 and got[5] in ("de", "en", "es", "fr") and got[6] == "de"
     assert names(F.lower("text")) == got == names(F.concat(F.lit("\n\t  "), "text", F.lit("  ")))
+
+
+def test_memory_for_languages_does_not_grow_with_the_batch():
+    words = pa.array([" some made up words", None, ""] * 2000 + [" a longer text" * 200] * 4000)
+    zeros = pa.array([0] * len(words), pa.int32())
+    batch = pa.record_batch({"half": zeros, "lang": zeros, "words": words})
+    tracemalloc.start()
+    n = sum(sum(counted["n"].to_pylist()) for counted in language._count([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n == sum(len(w) for w in words.to_pylist() if w)
+    assert peak < 100e6
