@@ -207,6 +207,15 @@ def test_topic_clusters_separate_planted_topics(spark):
     assert all(len(kinds) == 1 for kinds in by_topic.values())
 
 
+def test_topics_do_not_depend_on_how_documents_are_dealt(spark):
+    # Made-up documents; some come several times, one has no words.
+    rows = [(i, " ".join(f"word{(i % 40) * j % 23}x" for j in range(1, 15))) for i in range(120)] + [(120, "")]
+    docs = spark.createDataFrame(rows, "id int, text string")
+    one, many = ({r.id: (r.topic, round(r.weight or 0, 4)) for r in topic_clusters(d, [], ["id"], k=3).collect()} for d in (docs.coalesce(1), docs.repartition(7)))
+    assert one == many and one[120] == (None, 0)
+    assert all(one[i] == one[i % 40] for i in range(120))
+
+
 def test_train_sentiment_classifier_reports_held_out_accuracy(spark, sf001):
     rows = models.train_sentiment_classifier(spark, sf001).collect()
     assert {r.model for r in rows} == {"de", "en"}
