article_edits: read each change and each version's text once

Symptom: article_edits scanned the three feeds twice, removed redelivered events twice, and read the table of versions twice to join each version to the one before.
Evidence: over 0.09 GB (142,036 events) it read 567,560 rows and shuffled 688 MB; all texts went through four shuffles.
Fix: The distinct events are written once and numbered from that table. Each version then takes the text before it from a window over at most 33 neighbouring versions, and documents that never changed are left out before their texts are moved.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1733 -> 697 s, shuffle 7.03 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 2.33 GB, longest task 25 -> 30 s, peak JVM execution memory of a task 171 -> 171 MB; at 6 GB of input CPU 8596 -> 2582 s, shuffle 41.89 -> 25.32 GB, spill 0.00 -> 0.00 GB, read 23.43 -> 13.91 GB, longest task 56 -> 32 s, peak JVM execution memory of a task 271 -> 271 MB; with hot keys, at 1 GB of input CPU 1725 -> 618 s, shuffle 7.03 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 2.33 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 171 -> 171 MB.

@@ -13,6 +13,8 @@ from newslens.functions.text import tokenize
 from newslens.functions.time import utc_day_number
 
 _DAY = "__day"
+#: Versions of a document that are compared in one group, which bounds the texts held together.
+RUN = 32
 
 
 def version_history(events: DataFrame) -> DataFrame:
@@ -63,15 +65,21 @@ def edits(versions: DataFrame) -> DataFrame:
     """Every version from the second on, with the tokens ``added`` and ``removed`` since the one before and ``title_changed``.
 
     ``versions`` is a ``version_history`` with ``text`` and ``title``. Moved words and changed white space are no edit.
-    Each version meets its forerunner by number, so the many versions of a live thread spread over all tasks.
+    Each version stands beside its forerunner in a run of neighbouring ones, so the many versions of a live thread
+    spread over all tasks. The last of a run also opens the next one, as forerunner only.
     """
-    before = versions.select("feed", "document_key", (F.col("version") + 1).alias("version"), F.col("text").alias("_text"), F.col("title").alias("_title"))
-    pairs = versions.join(before, ["feed", "document_key", "version"])
+    version = F.col("version")
+    runs = F.array_distinct(F.array(F.floor(version / RUN), F.floor((version + 1) / RUN)))
+    in_run = Window.partitionBy("feed", "document_key", "_run").orderBy("version")
+    # A first version that is still valid has none to be compared with.
+    compared = versions.where((version > 1) | F.col("valid_to").isNotNull()).withColumn("_run", F.explode(runs))
+    before = {"_version": "version", "_text": "text", "_title": "title"}
+    pairs = compared.withColumns({name: F.lag(c).over(in_run) for name, c in before.items()}).where(F.col("_version") == version - 1)
     # Equal texts need no comparison.
     same = F.col("text").eqNullSafe(F.col("_text"))
     new, old = (tokenize(F.when(~same, F.col(text))) for text in ("text", "_text"))
     pairs = pairs.withColumns({"_new": new, "_old": old, "title_changed": ~F.col("title").eqNullSafe(F.col("_title"))})
-    return pairs.withColumns({"added": more_often("_new", "_old"), "removed": more_often("_old", "_new")}).drop("_new", "_old", "_text", "_title")
+    return pairs.withColumns({"added": more_often("_new", "_old"), "removed": more_often("_old", "_new")}).drop("_new", "_old", "_run", *before)
 
 
 def live_at_day_ends(versions: DataFrame, last_day: int, groups: list[str]) -> DataFrame:

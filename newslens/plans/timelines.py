@@ -52,9 +52,9 @@ def article_edits(spark: SparkSession, data_dir: str) -> DataFrame:
                 "full_document.text", "full_document.title",
             ).dropDuplicates(["event_id"])
         )
-    # Written, as versions are numbered from it, and then each is read beside the one before.
-    versions = write_work_table(spark, version_history(union_all(parts)), "document_versions")
-    return edits(versions).select("feed", "document_key", "version", "event_id", "added", "removed", "title_changed")
+    # Written first, as the history reads these rows twice.
+    changes = write_work_table(spark, union_all(parts), "document_changes")
+    return edits(version_history(changes)).select("feed", "document_key", "version", "event_id", "added", "removed", "title_changed")
 
 
 def daily_live_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -136,6 +136,20 @@ def test_edits_between_versions(spark):
     }
 
 
+def test_edits_of_many_versions_read_each_text_once(spark, tmp_path):
+    """Made-up versions: a live thread, a document that never changed, and events without a time or a key."""
+    start = datetime(2026, 1, 1)
+    rows = [("f", "thread", i, start + timedelta(hours=i), False, f"w{i}", None) for i in range(100)]
+    rows += [("f", "still", 200, start, False, "a", None), ("f", "untimed", 201, None, False, "a", None), ("f", None, 202, start, False, "a", None)]
+    rows += [("f", "untimed", 203 + i, start + timedelta(days=i), False, "b" * i, None) for i in range(2)] + [("f", None, 205, start, False, "b", None)]
+    events = spark.createDataFrame(rows, "feed string, document_key string, event_id long, cluster_time timestamp, deleted boolean, text string, title string")
+    version_history(events).write.parquet(str(tmp_path / "versions"))
+    found = edits(spark.read.parquet(str(tmp_path / "versions")))
+    assert found._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    got = sorted((r.document_key, r.version, r.event_id, r.added, r.removed, r.title_changed) for r in found.collect())
+    assert got == [("thread", i + 1, i, [f"w{i}"], [f"w{i - 1}"], False) for i in range(1, 100)] + [("untimed", 3, 204, ["b"], [], False)]
+
+
 def test_whole_text_scores_are_probabilities_and_agree_on_short_texts(spark, sf0001):
     rows = whole_text_sentiment(spark, sf0001).collect()
     assert rows and all(abs(r.positive + r.negative + r.neutral - 1) < 1e-9 for r in rows)
