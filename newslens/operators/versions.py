article_edits: count the tokens of many texts at once

Symptom: Comparing the tokens of neighbouring versions took most of the time of article_edits.
Evidence: Every token became a Python string twice, once for the added and once for the removed ones; over 0.09 GB that was 571 of 880 task seconds a GB.
Fix: more_often counts the tokens of 500 texts at a time with Arrow's grouping, and only tokens that differ are sorted and copied.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1733 -> 697 s, shuffle 7.03 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 2.33 GB, longest task 25 -> 30 s, peak JVM execution memory of a task 171 -> 171 MB; at 6 GB of input CPU 8596 -> 2582 s, shuffle 41.89 -> 25.32 GB, spill 0.00 -> 0.00 GB, read 23.43 -> 13.91 GB, longest task 56 -> 32 s, peak JVM execution memory of a task 271 -> 271 MB; with hot keys, at 1 GB of input CPU 1725 -> 618 s, shuffle 7.03 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 2.33 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 171 -> 171 MB.

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections import Counter
-
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +15,8 @@ from newslens.functions.time import utc_day_number
 _DAY = "__day"
 #: Versions of a document that are compared in one group, which bounds the texts held together.
 RUN = 32
+#: Texts whose tokens are counted together, which bounds the memory that takes.
+COMPARED_TOGETHER = 500
 
 
 def version_history(events: DataFrame) -> DataFrame:
@@ -57,8 +59,21 @@ def version_history(events: DataFrame) -> DataFrame:
 @F.arrow_udf(T.ArrayType(T.StringType()))
 def more_often(tokens: pa.Array, others: pa.Array) -> pa.Array:
     """Tokens that the first text has more often than the second, as many times as it has more, in code-point order."""
-    pairs = zip(tokens.to_pylist(), others.to_pylist(), strict=True)
-    return pa.array([sorted((Counter(a) - Counter(b)).elements()) for a, b in pairs], pa.list_(pa.string()))
+    starts = range(0, len(tokens), COMPARED_TOGETHER)
+    return pa.concat_arrays([_more_often(tokens.slice(i, COMPARED_TOGETHER), others.slice(i, COMPARED_TOGETHER)) for i in starts])
+
+
+def _more_often(tokens: pa.ListArray, others: pa.ListArray) -> pa.ListArray:
+    """All texts at once: every token counts 1 for its text in ``tokens`` and -1 in ``others``."""
+    uses = pa.concat_tables(
+        pa.table({"text": pc.list_parent_indices(side), "token": side.flatten(), "use": np.full(len(side.flatten()), use)})
+        for side, use in ((tokens, 1), (others, -1))
+    )
+    more = uses.group_by(["text", "token"], use_threads=False).aggregate([("use", "sum")]).filter(pc.field("use_sum") > 0)
+    more = more.sort_by([("text", "ascending"), ("token", "ascending")])
+    more = more.take(np.repeat(np.arange(len(more)), more["use_sum"].to_numpy())).combine_chunks()
+    ends = np.searchsorted(more["text"].to_numpy(), np.arange(len(tokens) + 1))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.concat_arrays(more["token"].chunks))
 
 
 def edits(versions: DataFrame) -> DataFrame:

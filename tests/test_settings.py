@@ -3,15 +3,17 @@
 import glob
 import json
 import os
+import random
 import tempfile
 import uuid
 from collections import Counter
 from datetime import datetime, timedelta
 
+import pyarrow as pa
 import pytest
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, InputPartition, WriterCommitMessage
 
-from newslens.operators.versions import edits, version_history
+from newslens.operators.versions import edits, more_often, version_history
 from newslens.plans.reports import whole_text_sentiment
 from newslens.settings import MissingSetting, read_settings
 from newslens.streaming.sinks import append_once
@@ -136,6 +138,16 @@ def test_edits_between_versions(spark):
     }
 
 
+def test_tokens_of_all_texts_are_counted_at_once():
+    """Random texts against plain counters, with empty ones and letters that sort differently by language."""
+    rng = random.Random(5)
+    lists = [[rng.choices(["a", "B", "é", "z", "\U0001f600", "\uffee", "-", ""], k=rng.choice([0, 1, 9])) for _ in range(1201)] for _ in range(2)]
+    for new, old in (lists, lists[::-1], ([[], []], [[], []]), ([["a", "a"]], [[]])):
+        expected = [sorted((Counter(a) - Counter(b)).elements()) for a, b in zip(new, old, strict=True)]
+        tokens, others = (pa.array([["unused"], *side], pa.list_(pa.string())).slice(1) for side in (new, old))
+        assert more_often.func(tokens, others).to_pylist() == expected
+
+
 def test_edits_of_many_versions_read_each_text_once(spark, tmp_path):
     """Made-up versions: a live thread, a document that never changed, and events without a time or a key."""
     start = datetime(2026, 1, 1)
