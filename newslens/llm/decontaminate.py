op7_prefix_filter_decontamination: search for benchmark passages without shuffling texts

Symptom: The search for benchmark passages shuffled 2.6 times its input.
Evidence: over 0.51 GB it wrote 1,329 MB to shuffles, 1,268 MB of it the words of all documents, though few documents have a candidate. Every text was read and cut into words twice.
Fix: Texts are read once. Only places with a shingle of the benchmark are kept, with the words there, and candidates are compared word by word with these. The first place of each document also carries its number of words.
Effect: at 0.6 GB of input CPU 905 -> 439 s, shuffle 1.52 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.65 GB, longest task 45 -> 24 s, peak JVM execution memory of a task 168 -> 103 MB; at 6 GB of input CPU 7327 -> 2879 s, shuffle 15.31 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 6.46 GB, longest task 108 -> 68 s, peak JVM execution memory of a task 202 -> 252 MB; with hot keys, at 0.6 GB of input CPU 390 -> 324 s, shuffle 0.53 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.21 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 135 -> 103 MB.

@@ -46,11 +46,25 @@ def item_windows(benchmark: DataFrame, window: int, shingle: int) -> DataFrame:
     )
 
 
-def _shingles(df: DataFrame, words: str, grain: Column | str, *keep: str) -> DataFrame:
-    """One row for each shingle of ``grain`` words: its hash, and its first word's place from 1."""
-    grain = F.col(grain) if isinstance(grain, str) else grain
-    rows = df.where(F.size(words) >= grain).withColumn("at", F.explode(F.sequence(F.lit(1), F.size(words) - grain + 1)))
-    return rows.select(*keep, "at", F.xxhash64(F.slice(words, F.col("at"), grain)).alias("shingle"))
+def _shingles(df: DataFrame, words: str, grain: str, *keep: Column | str) -> DataFrame:
+    """One row for each shingle of ``grain`` words: its hash, and its first word's place from 1.
+
+    Fewer words than that have one row, without a hash.
+    """
+    last = F.greatest(F.size(words) - F.col(grain) + 1, F.lit(1))
+    shingle = F.when(F.size(words) >= F.col(grain), F.xxhash64(F.slice(words, F.col("at"), F.col(grain))))
+    return df.withColumn("at", F.explode(F.sequence(F.lit(1), last))).select(*keep, "at", shingle.alias("shingle"))
+
+
+def _heard_words(places: str) -> Column:
+    """The words of a document from its sorted ``places``, each with the words spoken there; null where no place tells."""
+
+    def up_to_next(place: Column, i: Column) -> Column:
+        spoken = F.split(place["spoken"], " ")
+        length = F.coalesce(F.get(places, i + 1)["at"] - place["at"], F.size(spoken))
+        return F.slice(F.concat(spoken, F.array_repeat(F.lit(None).cast("string"), length)), F.lit(1), length)
+
+    return F.flatten(F.transform(places, up_to_next))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, shingle: int = SHINGLE) -> DataFrame:
@@ -70,31 +84,39 @@ def _judged(docs: DataFrame, benchmark: DataFrame, window: int, shingle: int) ->
     windows = write_work_table(spark, item_windows(benchmark, window, shingle), "benchmark-windows")
     known = _shingles(windows, "window", "grain", "window")
     used = write_work_table(spark, known.select("shingle").distinct(), "benchmark-shingles")
+    grains = sorted(r.grain for r in windows.select("grain").distinct().collect()) or [shingle]  # at most SHINGLE of them
+
+    # Texts are read once. What is kept of a document is its first place, with the number of words, and every place where
+    # it has a shingle of the benchmark. A window is made of such shingles only, so it can be compared with the words there.
     words = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), spoken_words(F.col("text")).alias("words"))
-    grains = sorted(r.grain for r in windows.select("grain").distinct().collect())  # at most SHINGLE of them
-    places = [_shingles(words, "words", F.lit(g), "doc_id") for g in grains or [shingle]]
-    places = write_work_table(spark, reduce(DataFrame.union, places).join(used, "shingle"), "shingle-places")
+    n_words = F.when((F.col("at") == 1) & (F.col("grain") == grains[0]), F.size("words")).alias("n_words")
+    spoken = F.array_join(F.slice("words", F.col("at"), F.lit(shingle)), " ").alias("spoken")
+    places = _shingles(words.withColumn("grain", F.explode(F.lit(grains))), "words", "grain", "doc_id", "text_hash", n_words, spoken)
+    places = places.join(used.withColumn("known", F.lit(True)), "shingle", "left").where("known or n_words is not null")
+    places = write_work_table(spark, places, "shingle-places").withColumn("row", F.struct("doc_id", "text_hash"))
 
-    uses = places.groupBy("shingle").count()
+    uses = places.where("known").groupBy("shingle").count()
     ranked = known.join(uses, "shingle", "left").withColumn("rank", F.struct(F.coalesce("count", F.lit(0)), "shingle", "at"))
     rarest = ranked.groupBy("window").agg(F.min("rank").alias("rank")).select("window", "rank.shingle", F.col("rank.at").alias("offset"))
     candidates = (
-        places.join(rarest, "shingle").where("at >= offset")
-        .select(F.col("doc_id").alias("_doc"), F.struct((F.col("at") - F.col("offset") + 1).alias("at"), "window").alias("candidate"))
+        places.where("known").join(rarest, "shingle").where("at >= offset")
+        .select("row", (F.col("at") - F.col("offset") + 1).alias("at"), "window")
+        .join(windows.select("window", "items"), "window")
     )
-    named = windows.select("window", "items")
-    candidates = candidates.join(named, F.col("candidate.window") == F.col("window")).select("_doc", F.struct("candidate.at", "window", "items").alias("candidate"))
-    by_doc = candidates.groupBy("_doc").agg(F.collect_list("candidate").alias("candidates"))
-
-    joined = words.join(by_doc, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
-    found = F.filter(
-        F.coalesce("candidates", F.array().cast(by_doc.schema["candidates"].dataType)),
+    by_row = candidates.groupBy("row").agg(F.collect_set(F.struct("at", "window", "items")).alias("candidates"))
+    heard = places.groupBy("row").agg(F.array_sort(F.collect_set(F.struct("at", "spoken"))).alias("places"))
+    found = by_row.join(heard, "row").select("row", "candidates", _heard_words("places").alias("words")).select("row", F.filter(
+        "candidates",
         lambda c: (c["at"] + F.size(c["window"]) - 1 <= F.size("words")) & (F.slice("words", c["at"], F.size(c["window"])) == c["window"]),
-    )
+    ).alias("found"))
+
+    found = places.where("n_words is not null").select("row", F.col("n_words").cast("long").alias("n_words")).join(found, "row", "left")
+    none = F.array()
     hit = F.array_distinct(F.flatten(F.transform("found", lambda c: F.sequence(c["at"], c["at"] + F.size(c["window"]) - 1))))
     items = F.array_sort(F.array_distinct(F.flatten(F.transform("found", lambda c: c["items"]))))
-    return joined.withColumn("found", found).select(
-        "doc_id", F.size("words").cast("long").alias("n_words"), F.size(hit).cast("long").alias("n_hit"), items.alias("items"), "text_hash"
+    return found.select(
+        "row.doc_id", "n_words", F.size(F.coalesce(hit, none.cast("array<int>"))).cast("long").alias("n_hit"),
+        F.coalesce(items, none.cast("array<string>")).alias("items"), "row.text_hash",
     )
 
 

@@ -45,6 +45,17 @@ def test_matches_a_plain_search(table):
     assert sorted((str(r.doc_id), r.n_words, r.n_hit, r["items"]) for r in got) == expected
 
 
+def test_each_copy_of_a_row_is_judged_from_its_known_places(table):
+    """Made-up texts: the item whole, with a word in its midst, cut at both ends, and copies of a row."""
+    item = [f"w{i}" for i in range(15)]
+    texts = [" ".join(words) for words in (["x", *item, "y"], [*item[:7], "x", *item[7:]], item[1:14], item[:12], ["w3", "w4", "w5", "x", *item])]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(0, texts[0]), (0, texts[3]), (None, texts[2]), (None, texts[2]), (None, None)]
+    found = find_contamination(table(rows, "doc_id long, text string"), table([(7, " ".join(item))], "item_id long, text string"))
+    assert "regexp_extract_all" not in found._jdf.queryExecution().executedPlan().toString()  # texts stay where they were read
+    got = sorted((str(r.doc_id), r.n_words, r.n_hit, r["items"]) for r in found.collect())
+    assert got == sorted((str(i), *plain(t, [(7, " ".join(item))])) for i, t in rows)
+
+
 def test_empty_tables(table):
     docs, none = table([(1, "some words")], "doc_id long, text string"), table([], "item_id long, text string")
     assert [tuple(r) for r in find_contamination(docs, none).collect()] == [(1, 2, 0, [])]
